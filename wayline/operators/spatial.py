@@ -1,0 +1,206 @@
+"""Exact neighbour searches between two tables of positions.
+
+*Probes* ask about the *sites* around them; both have valid ``latitude`` and ``longitude``.
+Positions become points in space and are matched through a grid of cubes, by equi-joins, which
+makes the poles and the date line no special case.
+
+A grid alone would still pair every probe of a crowded city with every site there. So crowded
+cubes are divided again and again, and a probe opens a cube only if it has to: one that lies
+wholly inside its circle is counted by its total, and one that cannot hold its nearest site is
+passed over. A probe then meets about the square root of the sites in its circle.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wayline.functions.geo import EARTH_RADIUS_KM, arc_to_chord, cartesian, chord_to_arc
+from wayline.operators.joins import join_skewed, union_all
+from wayline.storage.scratch import materialize
+
+# A cube with more distinct positions than this is divided, each side into this many parts,
+# unless its side is already down to a millimetre.
+CUBE_CAPACITY = 128
+DIVISIONS = 4
+SMALLEST_SIDE_KM = 1e-6
+
+# Distances that agree to this many decimals of a kilometre count as tied.
+TIE_DECIMALS = 9
+
+_AXES = ("x", "y", "z")
+_PROBE_AXES = tuple(f"probe_{axis}" for axis in _AXES)
+
+
+def _squared(component: str) -> Column:
+    """Add up the squares of a SQL expression over the axes, which it names as ``{0}``."""
+    return F.expr(" + ".join(f"({component}) * ({component})".format(axis) for axis in _AXES))
+
+
+def _gap_to_site() -> Column:
+    return _squared("probe_{0} - {0}")
+
+
+def _gap_to_nearest_corner() -> Column:
+    return _squared("greatest(min_{0} - probe_{0}, probe_{0} - max_{0}, 0D)")
+
+
+def _gap_to_farthest_corner() -> Column:
+    return _squared("greatest(probe_{0} - min_{0}, max_{0} - probe_{0})")
+
+
+def _kilometres(gap: Column) -> Column:
+    """Turn a *gap*, the squared straight-line distance in which all comparing is done, into km."""
+    return chord_to_arc(F.sqrt(gap))
+
+
+def _cube(side: float) -> Column:
+    return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
+
+
+@dataclass(frozen=True)
+class _Reach:
+    """How far a search looks, as a straight-line distance."""
+
+    chord_km: float
+
+    @classmethod
+    def of(cls, radius_km: float) -> _Reach:
+        if radius_km < 0:
+            raise ValueError("the radius must not be negative")
+        whole_globe = radius_km >= math.pi * EARTH_RADIUS_KM
+        return cls(math.inf if whole_globe else arc_to_chord(radius_km))
+
+    @property
+    def gap(self) -> float:
+        return self.chord_km**2
+
+    @property
+    def side(self) -> float:
+        """The side of the largest cubes, such that a probe's reach spans two of them each way."""
+        return min(2 * (self.chord_km + SMALLEST_SIDE_KM), EARTH_RADIUS_KM + 1)
+
+    def visits(self, probes: DataFrame) -> DataFrame:
+        """Repeat each probe for every largest ``cube`` that it may reach into."""
+        margin = self.chord_km + SMALLEST_SIDE_KM
+        visits = probes.withColumns(dict(zip(_PROBE_AXES, cartesian().values())))
+        for axis, position in zip(_AXES, map(F.col, _PROBE_AXES)):
+            low = F.floor(F.greatest(position - margin, F.lit(-EARTH_RADIUS_KM)) / self.side)
+            high = F.floor(F.least(position + margin, F.lit(EARTH_RADIUS_KM)) / self.side)
+            visits = visits.withColumn(axis, F.explode(F.sequence(low, high)))
+        return visits.withColumn("cube", F.struct(*_AXES)).drop("latitude", "longitude", *_AXES)
+
+
+def pairs_within(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Pair every probe with each site at most ``radius_km`` away, adding ``distance_km``.
+
+    The coordinates in the result are the site's. This suits a short list of probes; where both
+    sides grow, so does the square of them, and :func:`count_within` is the tool.
+    """
+    reach = _Reach.of(radius_km)
+    placed = sites.withColumns(cartesian()).withColumn("cube", _cube(reach.side))
+    return (
+        join_skewed(placed, reach.visits(probes), ["cube"])
+        .where(_gap_to_site() <= reach.gap)
+        .withColumn("distance_km", _kilometres(_gap_to_site()))
+        .drop("cube", *_AXES, *_PROBE_AXES)
+    )
+
+
+def count_within(probes: DataFrame, key: str, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Count the sites at most ``radius_km`` from each probe, which ``key`` identifies.
+
+    Returns ``key``, ``sites`` and ``nearest_km``, which is null where ``sites`` is 0.
+    """
+    positions = sites.groupBy("latitude", "longitude").agg(F.count("*").alias("weight"))
+    finds = _search(probes, key, positions, _Reach.of(radius_km), count=True)
+    return finds.groupBy(key).agg(
+        F.zeroifnull(F.sum("weight")).alias("sites"), _kilometres(F.min("gap")).alias("nearest_km")
+    )
+
+
+def nearest(probes: DataFrame, key: str, sites: DataFrame, label: str) -> DataFrame:
+    """Find the closest site to each probe, however far; ties go to the smallest ``label``.
+
+    Returns ``key``, ``label`` and ``distance_km``; the last two are null without sites.
+    """
+    positions = sites.groupBy("latitude", "longitude").agg(
+        F.count("*").alias("weight"), F.min(label).alias(label)
+    )
+    finds = _search(probes, key, positions, _Reach.of(math.inf), count=False)
+    distance = _kilometres(F.col("gap"))
+    ranked = F.struct(F.rint(distance * 10**TIE_DECIMALS), label, distance.alias("distance_km"))
+    closest = finds.groupBy(key).agg(F.min(F.when(F.col("gap").isNotNull(), ranked)).alias("site"))
+    return closest.select(key, f"site.{label}", "site.distance_km")
+
+
+def _levels(positions: DataFrame, side: float) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield ever smaller cubes and their sites, each level covering the crowded cubes of the last.
+
+    A cube carries its ``parent``, its total ``weight`` and the box that just holds its sites.
+    """
+    sites = positions.withColumns(cartesian()).drop("latitude", "longitude")
+    while True:
+        sites = materialize(sites.withColumn("cube", _cube(side))).frame
+        crowded = (F.count("*") > CUBE_CAPACITY) & F.lit(side > SMALLEST_SIDE_KM)
+        cubes = materialize(
+            sites.groupBy("cube", _cube(side * DIVISIONS).alias("parent")).agg(
+                crowded.alias("crowded"),
+                F.sum("weight").alias("weight"),
+                *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
+                *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+            ),
+            crowded=F.count_if("crowded"),
+        )
+        yield cubes.frame, sites
+        if not cubes.metrics["crowded"]:
+            return
+        sites = join_skewed(sites, cubes.frame.where("crowded").select("cube"), ["cube"])
+        side /= DIVISIONS
+
+
+def _search(
+    probes: DataFrame, key: str, positions: DataFrame, reach: _Reach, count: bool
+) -> DataFrame:
+    """Walk every probe down the levels and return its finds, and an empty row for each probe.
+
+    A probe's nearest site within reach is the find with the smallest ``gap``. With ``count``, the
+    ``weight`` of its finds adds up to that of all sites within reach.
+
+    On the way, ``bound`` is a gap within which the probe is sure to have a site (or the reach),
+    and ``counted`` marks a cube that is opened only in search of the nearest one.
+    """
+    near, far, bound, counted = map(F.col, ("near", "far", "bound", "counted"))
+    worth_opening = ~counted | (near <= bound)
+    inside = far <= reach.gap
+    probe = [key, *_PROBE_AXES, "bound", "counted"]
+
+    finds = [probes.select(key)]
+    visits = reach.visits(probes.select(key, "latitude", "longitude")).withColumns(
+        {"bound": F.lit(reach.gap), "counted": F.lit(not count)}
+    )
+    for depth, (cubes, sites) in enumerate(_levels(positions, reach.side)):
+        met = materialize(
+            join_skewed(visits, cubes, ["parent" if depth else "cube"])
+            .withColumns({"near": _gap_to_nearest_corner(), "far": _gap_to_farthest_corner()})
+            .where(near <= reach.gap)
+            .withColumn("bound", F.least(bound, F.min(far).over(Window.partitionBy(key))))
+            .where(worth_opening)
+            .select(*probe, "cube", "crowded", "weight", "near", "far")
+        ).frame
+        finds.append(met.where(inside & ~counted).select(key, "weight"))
+
+        opened = met.withColumn("counted", counted | inside).where(worth_opening)
+        finds.append(
+            join_skewed(opened.where("NOT crowded").select(*probe, "cube"), sites, ["cube"])
+            .withColumn("gap", _gap_to_site())
+            .where(F.col("gap") <= F.when(counted, bound).otherwise(reach.gap))
+            .withColumn("weight", F.when(~counted, F.col("weight")))
+            .drop(*probe[1:], "cube", *_AXES)
+        )
+        visits = opened.where("crowded").select(*probe, F.col("cube").alias("parent"))
+    return union_all(finds)

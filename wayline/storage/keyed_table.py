@@ -1,0 +1,99 @@
+"""A Parquet table that a stream updates by key, batch after batch."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayline.operators.joins import join_null_safe
+from wayline.operators.upsert import latest_per_key
+from wayline.storage.files import (
+    OwnedFolder,
+    exists,
+    is_complete,
+    join_path,
+    list_names,
+    mark_complete,
+)
+
+BATCH = "batch_id"
+CHANGES, SNAPSHOTS = "changes", "snapshots"
+
+
+class KeyedTable:
+    """One current row per key, stored as an occasional snapshot plus the changes since.
+
+    A batch writes only the rows it changes, into a folder named after it. Its cost therefore
+    follows the batch and not the table, and a batch that is replayed after a failure replaces
+    its own first attempt. Among the rows of a key, the one greatest in ``order`` is current;
+    by default that of the latest batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (BATCH,),
+        snapshot_every: int = 16,
+    ):
+        self._spark = spark
+        self._path = path
+        self._schema = f"{schema}, {BATCH} bigint"
+        self._keys = keys
+        self._order = order
+        self._snapshot_every = snapshot_every
+        self._written: list[tuple[int, OwnedFolder]] = []
+
+    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+        """Return the current rows as of the batches before ``before``, or only those of ``keys``."""
+        rows = self._history(before)
+        if keys is not None:
+            rows = join_null_safe(rows, keys.select(*self._keys).distinct(), self._keys, "left_semi")
+        return latest_per_key(rows, self._keys, self._order).drop(BATCH)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's new and changed rows, at most one per key, and return them as stored."""
+        self._write(changes.withColumn(BATCH, F.lit(batch_id).cast("bigint")), CHANGES, batch_id)
+        if batch_id > 0 and batch_id % self._snapshot_every == 0:
+            # The running batch may still be replayed, so the snapshot stops short of it.
+            settled = latest_per_key(self._history(batch_id), self._keys, self._order)
+            self._write(settled, SNAPSHOTS, batch_id - 1)
+            # One generation stays for readers that began before the new snapshot.
+            self._drop_written(before=batch_id - 1 - self._snapshot_every)
+        return self._read_folders([self._folder(CHANGES, batch_id)]).drop(BATCH)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return join_path(self._path, kind, f"{batch_id:010d}")
+
+    def _complete(self, kind: str, after: int, before: float) -> list[int]:
+        names = list_names(self._spark, join_path(self._path, kind))
+        batches = (int(name) for name in names if name.isdigit() and after < int(name) < before)
+        return [batch for batch in batches if is_complete(self._spark, self._folder(kind, batch))]
+
+    def _history(self, before: float) -> DataFrame:
+        snapshot = max(self._complete(SNAPSHOTS, -1, before), default=-1)
+        folders = [self._folder(CHANGES, n) for n in self._complete(CHANGES, snapshot, before)]
+        if snapshot >= 0:
+            folders.append(self._folder(SNAPSHOTS, snapshot))
+        return self._read_folders(folders)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        folder = self._folder(kind, batch_id)
+        if not exists(self._spark, folder):
+            self._written.append((batch_id, OwnedFolder(self._spark, folder)))
+        rows.write.mode("overwrite").parquet(folder)
+        mark_complete(self._spark, folder)
+
+    def _drop_written(self, before: int) -> None:
+        for batch_id, folder in self._written:
+            if batch_id < before:
+                folder.remove()
+        self._written = [entry for entry in self._written if entry[0] >= before]
