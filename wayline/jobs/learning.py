@@ -53,7 +53,7 @@ def predict_subscribers(
     prediction; malformed ones go to ``rejected``.
     """
     require_apart(spark, output, players_path)
-    lines = read_lines(spark, players_path, ordered=True)
+    lines = read_lines(spark, players_path, number_by="delivery")
     delivery = load_lines(lines, feeds.PLAYERS, join_path(output, "rejected"), MODEL_FIELDS)
     players = delivery.numbered.withColumn("split", train_test_split("line_id", test_share, seed))
 

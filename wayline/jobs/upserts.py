@@ -24,7 +24,7 @@ FLIGHT_IDENTITY = (*FLIGHT_DATE, "unique_carrier", "flight_num", "origin")
 
 
 def _delivered(spark: SparkSession, path: str, line_format: LineFormat, output: str) -> DataFrame:
-    lines = read_lines(spark, path, ordered=True)
+    lines = read_lines(spark, path, number_by="delivery")
     return load_lines(lines, line_format, join_path(output, "rejected")).numbered.drop("file_name")
 
 

@@ -37,7 +37,7 @@ def validate_feeds(spark: SparkSession, paths: Mapping[str, str], quarantine: st
     """
     require_apart(spark, quarantine, *paths.values())
     classified = union_all(
-        _classify(feed, read_lines(spark, path, ordered=True)).withColumn("feed", F.lit(feed))
+        _classify(feed, read_lines(spark, path, number_by="file")).withColumn("feed", F.lit(feed))
         for feed, path in paths.items()
     )
 

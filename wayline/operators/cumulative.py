@@ -73,11 +73,14 @@ def running_totals(
     return joined.withColumns(running).drop("_band")
 
 
-def number_rows(df: DataFrame, output: str, runs: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, output: str, runs: Sequence[str] = (), restart: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows of ``df`` from 0, without gaps, in the order in which it gives them.
 
     With ``runs``, rows are ordered by those columns first. The rows that agree in them must then
-    follow each other within one partition, as the lines of a file split do.
+    follow each other within one partition, as the lines of a file split do. The count begins anew
+    wherever one of the ``restart`` columns, which are among the ``runs``, changes.
     """
     stamped = materialize(
         df.withColumn(output, F.monotonically_increasing_id()), last=F.max(output)
@@ -89,8 +92,8 @@ def number_rows(df: DataFrame, output: str, runs: Sequence[str] = ()) -> DataFra
         rows, runs = rows.withColumn("_task", F.shiftright(output, _ROW_ID_BITS)), ["_task"]
 
     # The window sees one row per task or split.
-    earlier = Window.orderBy(*runs).rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.zeroifnull(F.sum("_length").over(earlier)) - F.col("_first")
+    end = F.sum("_length").over(Window.partitionBy(*restart).orderBy(*runs))
+    shift = end - F.col("_length") - F.col("_first")
     shifts = (
         rows.groupBy(*runs)
         .agg(F.count("*").alias("_length"), F.min(output).alias("_first"))

@@ -54,7 +54,7 @@ def evaluate_binary(
         return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
 
     true_pos, false_pos = sum_or_zero(F.when(odds > 0, pos)), sum_or_zero(F.when(odds > 0, neg))
-    positives, negatives = sum_or_zero(pos), sum_or_zero(neg)
+    positives, negatives = F.zeroifnull(F.max("pos_total")), F.zeroifnull(F.max("neg_total"))
     true_neg = negatives - false_pos
     pairs_in_order = F.sum(neg * (F.col("pos_running") - pos / 2))
     loss = sum_or_zero(F.when(pos > 0, pos * surprise(-odds))) + sum_or_zero(

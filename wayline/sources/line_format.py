@@ -97,9 +97,9 @@ class LineFormat:
             skipped |= F.col("line_text").rlike(self.skip)
         if not self.header:
             return lines.withColumn("_skipped", skipped)
-        headers = lines.groupBy("file_name").agg(F.min("line_id").alias("_header"))
+        headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
         return (
-            lines.join(headers.select("_header"), F.col("line_id") == F.col("_header"), "left")
+            lines.join(headers.withColumn("_header", F.lit(True)), ["file_name", "line_id"], "left")
             .withColumn("_skipped", skipped | F.col("_header").isNotNull())
             .drop("_header")
         )

@@ -6,6 +6,8 @@ Parquet data with those three columns, at a path that ends in ``.parquet``.
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,21 @@ def is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, number_by: Literal["file", "delivery"] | None = None
+) -> DataFrame:
     """Read a delivery.
 
-    Numbering the lines of text files costs a copy of them, so their ``line_id`` is null unless
-    the caller needs them ``ordered``. Files then follow each other by path.
+    A line table brings its own ids. Numbering the lines of text files costs a copy of them, so
+    their ``line_id`` is null unless the caller asks to ``number_by`` each ``"file"`` or through
+    the whole ``"delivery"``, in which files follow each other by path.
     """
     if is_line_table(path):
         return spark.read.schema(schemas.ddl(schemas.LINES)).parquet(path)
     lines = with_file_position(spark.read.text(path))
-    if ordered:
-        return number_lines(lines)
-    return lines.withColumn("line_id", F.lit(None).cast("bigint")).select(*schemas.LINES)
+    if number_by:
+        return number_lines(lines, each_file=number_by == "file")
+    return without_line_ids(lines)
 
 
 def with_file_position(text: DataFrame) -> DataFrame:
@@ -42,7 +47,13 @@ def with_file_position(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(positioned: DataFrame, first: int = 1) -> DataFrame:
+def number_lines(positioned: DataFrame, first: int = 1, each_file: bool = False) -> DataFrame:
     """Give the output of :func:`with_file_position` consecutive ids, from ``first`` on."""
-    numbered = number_rows(positioned, "line_id", runs=["file_path", "file_block_start"])
+    restart = ["file_path"] if each_file else []
+    numbered = number_rows(positioned, "line_id", ["file_path", "file_block_start"], restart)
     return numbered.withColumn("line_id", F.col("line_id") + first).select(*schemas.LINES)
+
+
+def without_line_ids(positioned: DataFrame) -> DataFrame:
+    """Give the output of :func:`with_file_position` null ids, where order does not matter."""
+    return positioned.withColumn("line_id", F.lit(None).cast("bigint")).select(*schemas.LINES)

@@ -83,7 +83,7 @@ def load_lookup(
 
     A line table may hold several files, of which only the lookup's own is used.
     """
-    lines = read_lines(spark, path, ordered=True)
+    lines = read_lines(spark, path, number_by="file")
     if is_line_table(path):
         lines = lines.where(F.col("file_name") == feeds.LOOKUP_FILES[table])
     delivery = load_lines(lines, feeds.LOOKUPS[table], quarantine, strict=strict)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayline.session import scoped_settings
 from wayline.sources.line_format import LineFormat
-from wayline.sources.lines import number_lines
+from wayline.sources.lines import number_lines, without_line_ids
 from wayline.storage.files import exists, join_path
 from wayline.storage.output import write_table
 
@@ -124,4 +124,4 @@ class LineStreamJob(StreamJob):
             return batch
         if self.needs_line_order:
             return number_lines(batch, first=batch_id * LINE_IDS_PER_BATCH + 1)
-        return batch.selectExpr("CAST(NULL AS bigint) AS line_id", "file_name", "line_text")
+        return without_line_ids(batch)
