@@ -87,7 +87,7 @@ def test_ranks_converge_where_rank_circles_and_is_slow_to_settle(spark):
 def test_unfinished_ranks_are_an_error(spark):
     chain = links_frame(spark, [(n, n + 1) for n in range(40)])
     with pytest.raises(NotConvergedError):
-        pagerank(social.social_edges(chain), max_steps=8)
+        pagerank(social.social_edges(chain), max_steps=10)
 
 
 def test_graph_report_names_the_leading_users(spark, data_dirs):

@@ -115,7 +115,7 @@ def test_a_dump_file_counts_once_despite_reruns_and_stops(spark, tmp_path, monke
 
 
 def test_a_stopped_rank_refresh_keeps_the_old_ranks_and_resumes(spark, tmp_path, monkeypatch):
-    old_links, new_links = [(0, 1), (1, 0), (1, 2)], [(n, n + 1) for n in range(2, 20)]
+    old_links, new_links = [(0, 1), (1, 0), (1, 2)], [(n, n + 1) for n in range(2, 25)]
     stored = frame(spark, schemas.SOCIAL_LINKS, old_links)
     dump = write_text(tmp_path / "dump.dat", [f"{src}|{dst}" for src, dst in new_links])
     store = str(tmp_path / "store")

@@ -62,7 +62,7 @@ def test_leaders_are_picked_before_the_shuffle(plan_of, name):
     "name", ["hotels_near_towns", "hotels_near_airports", "nearest_airport_to_hotels"]
 )
 def test_neighbours_meet_through_equi_joins(plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_of(name))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
 
 
 @pytest.mark.parametrize("name", ["subscriber_predict", "player_train_test_split"])

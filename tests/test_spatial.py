@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import distances_km
 from tests.support import frame, tuples
 from wayline.functions.geo import Point, is_within
 from wayline.operators import spatial
+from wayline.operators.joins import union_all
+from wayline.operators.spatial import grid, search
+from wayline.session import scoped_settings
 
 COLUMNS = "id bigint, latitude double, longitude double"
 
 
+@pytest.fixture(autouse=True)
+def small_cubes(spark, monkeypatch):
+    """Let a few thousand sites fill several levels, and blocks span several Arrow batches."""
+    monkeypatch.setattr(grid, "CUBE_CAPACITY", 128)
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        yield
+
+
 def scatter(seed: int, city: int) -> np.ndarray:
     """A dense city with a denser core, the date line, a pole, repeats, and the rest of the globe."""
     rng = np.random.default_rng(seed)
@@ -58,11 +70,12 @@ def test_counts_are_exact_when_nothing_can_be_broadcast(spark, beyond_broadcast)
 def test_a_probe_in_a_dense_city_meets_few_of_its_sites(spark):
     rng = np.random.default_rng(4)
     probes, sites = (rng.normal((48.0, 11.0), 0.04, (n, 2)) for n in (50, 40_000))
-    positions = points_frame(spark, sites).selectExpr("latitude", "longitude", "1L AS weight")
-    finds = spatial._search(points_frame(spark, probes), "id", positions, spatial._Reach.of(10), True)
-    rows, counted = finds.selectExpr("count(*)", "sum(weight)").first()
-    assert counted == (distances_km(probes, sites) <= 10).sum()
-    assert rows < counted / 20
+    _, rows = search._walk(
+        points_frame(spark, probes), "id", points_frame(spark, sites), [], grid.Reach.of(10)
+    )
+    pairs = F.expr("count_if(is_probe) * count_if(NOT is_probe)").alias("pairs")
+    measured = sum(row.pairs for row in union_all(rows).groupBy("depth", "cube").agg(pairs).collect())
+    assert measured < (distances_km(probes, sites) <= 10).sum() / 10
 
 
 def test_the_nearest_site_is_found_at_any_distance(spark):

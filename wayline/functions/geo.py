@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+POSITION = ("latitude", "longitude")
+AXES = ("x", "y", "z")
 
 
 class Point(NamedTuple):

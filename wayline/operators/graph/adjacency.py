@@ -6,7 +6,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.operators import joins
 from wayline.operators.joins import SALT, Salting
 from wayline.session import child_session, partitions_for
 from wayline.storage.output import WrittenTable
@@ -35,9 +34,8 @@ class Adjacency:
                 "spark.sql.codegen.useIdInClassName": "false",
             },
         )
-        self._salting = Salting()
-        if partitions > 1 and edges.rows > joins.HOT_KEY_ROWS:
-            self._salting = Salting.detect(edges.frame, ["src"], edges.rows // partitions)
+        fair_share = edges.rows // partitions
+        self._salting = Salting.detect(edges.frame, ["src"], fair_share, at_most=edges.rows)
 
         rows = edges.read(self.session)
         self._keys = ["src"]

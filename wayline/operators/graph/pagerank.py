@@ -24,12 +24,12 @@ from wayline.storage.output import WrittenTable, write_table
 from wayline.storage.scratch import materialize, scratch_folder
 from wayline.storage.versions import Versions
 
-STEPS = 8
+STEPS = 10
 _STEP_PAIRS = list(combinations_with_replacement(range(STEPS), 2))
 
-# Summing in another order moves a score by up to this share of itself, which on a huge hub is
-# more than any tolerance.
-ROUNDING_NOISE = 1e-11
+# A score may move by one more tolerance for each time it holds this much. Otherwise the steps
+# needed would grow with the largest hub, and rounding alone could keep a huge one moving for ever.
+HUB_SCORE = 1000
 
 
 class NotConvergedError(RuntimeError):
@@ -47,8 +47,9 @@ def pagerank(
 ) -> DataFrame:
     """Return ``id``, the raw ``score``, and ``pagerank``, scaled to sum to the number of vertices.
 
-    Iteration ends once a step moves no score by more than ``tolerance``. Every score is then
-    within ``tolerance / reset`` of the exact one, relative to it.
+    Iteration ends once a step moves no score by more than ``tolerance``, or a large hub's by a
+    like share of itself. Every score then has a relative error of about ``tolerance / reset`` at
+    most.
 
     ``start`` offers earlier scores (``id``, ``score``) to begin from. Each job's scores are saved
     in the folder ``progress``, and a later call with the same folder carries on from the last of
@@ -161,7 +162,7 @@ def _best_estimate(steps: WrittenTable) -> _Estimate:
         scores.append(F.expr(score))
         figures.append(
             f"array(coalesce(avg({score}), 1D), coalesce(sum(abs({change})), 0D), "
-            f"coalesce(max(abs({change}) - {ROUNDING_NOISE}D * s{STEPS}), 0D))"
+            f"coalesce(max(abs({change}) / (1 + floor(abs(s{STEPS}) / {HUB_SCORE}))), 0D))"
         )
     measured = steps.frame.selectExpr(*figures).first()
     estimates = (_Estimate(score, *values) for score, values in zip(scores, measured))

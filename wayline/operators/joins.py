@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -36,9 +37,17 @@ class Salting:
     parts: int = 1
 
     @classmethod
-    def detect(cls, rows: DataFrame, on: Sequence[str], min_rows: int = 0) -> Salting:
-        """Find the keys that hold more than ``HOT_KEY_ROWS`` rows and more than ``min_rows``."""
-        limit = max(HOT_KEY_ROWS, min_rows) * HOT_KEY_SAMPLE
+    def detect(
+        cls, rows: DataFrame, on: Sequence[str], min_rows: int = 0, at_most: float = math.inf
+    ) -> Salting:
+        """Find the keys that hold more than ``HOT_KEY_ROWS`` rows and more than ``min_rows``.
+
+        The search is spared if there are known to be ``at_most`` too few rows for such a key.
+        """
+        hot_rows = max(HOT_KEY_ROWS, min_rows)
+        if at_most <= hot_rows:
+            return cls()
+        limit = hot_rows * HOT_KEY_SAMPLE
         hot = (
             rows.select(F.xxhash64(*on).alias("key_hash"))
             .sample(fraction=HOT_KEY_SAMPLE, seed=0)
@@ -63,7 +72,7 @@ class Salting:
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def _is_hot(self, on: Sequence[str]) -> Column:
-        return F.xxhash64(*on).isin(*self.hot_hashes)
+        return F.xxhash64(*on).isin(list(self.hot_hashes))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.geo import Point, has_valid_position, is_within
+from wayline.functions.geo import POSITION, Point, has_valid_position, is_within
 from wayline.functions.text import contains_ignoring_case
 from wayline.operators import spatial
 from wayline.storage.scratch import materialize
 
-POSITION = ("latitude", "longitude")
 HOTEL_IDENTITY = ("place_name", *POSITION)
 TOWN_CLASS = "P"
 NEARBY_KM = 10.0

@@ -6,7 +6,7 @@ from wayline.sources import schemas
 from wayline.sources.line_format import Field, LineFormat
 
 # How numbers are written. The digit limits keep every value inside its type.
-INTEGER = "-?[0-9]{1,9}"
+INTEGER = "-?[0-9]{1,9}+"
 DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
 ID = "[0-9]{1,18}"
 
@@ -21,38 +21,23 @@ DATE = f"(?!0000)(?:[0-9]{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
 
 TEXT = Field()
 
-
-def _typed(kind: str, pattern: str | None = None, text: Field = TEXT) -> Field:
-    """A field cast to ``kind``; without a ``pattern``, unreadable text is allowed and gives null."""
-    return Field(pattern, f"try_cast(nullif({text.convert}, '') AS {kind})")
-
-
-_NULLABLE_TEXT = Field(convert="if({0} IN ('', 'NA'), NULL, {0})")
-_NULLABLE_INTEGER = _typed("int", f"{INTEGER}|NA|", Field(convert="nullif({0}, 'NA')"))
-
 # Flight reports: no quoting, NA or nothing for null, and a header wherever files were joined.
 FLIGHTS = LineFormat(
     separator=",",
     fields={
-        name: _NULLABLE_INTEGER if kind == "int" else _NULLABLE_TEXT
+        name: Field(kind, f"{INTEGER}|NA|") if kind == "int" else TEXT
         for name, kind in schemas.FLIGHTS.items()
     },
     skip=r"\AYear,",
+    null_tokens=("", "NA"),
 )
 
-_QUOTED_TEXT = Field(
-    convert="""nullif(replace(regexp_replace({0}, r'\\A"|"\\z', ''), '""', '"'), '')"""
-)
-_QUOTED_COORDINATE = _typed("double", f'{DECIMAL}|"{DECIMAL}"|""|', _QUOTED_TEXT)
-
 
 def _lookup(columns: dict[str, str]) -> LineFormat:
     """Quoted CSV with a header. Empty fields are null, while NA is a code like any other."""
-    fields = {
-        name: _QUOTED_COORDINATE if kind == "double" else _QUOTED_TEXT
-        for name, kind in columns.items()
-    }
-    return LineFormat(separator=",", fields=fields, header=True, quoted=True)
+    coordinate = Field("double", f'{DECIMAL}|"{DECIMAL}"|""|')
+    fields = {name: coordinate if kind == "double" else TEXT for name, kind in columns.items()}
+    return LineFormat(",", fields, header=True, quoted=True, null_tokens=("",))
 
 
 # Each lookup table with the name of the file that delivers it, and that file's format.
@@ -68,24 +53,24 @@ PLACES = LineFormat(
     separator=r"\t",
     fields={
         **dict.fromkeys(schemas.PLACES, TEXT),
-        "place_id": _typed("bigint", ID),
-        "latitude": _typed("double", DECIMAL),
-        "longitude": _typed("double", DECIMAL),
-        "population": _typed("bigint"),
-        "elevation": _typed("int"),
-        "dem": _typed("int", INTEGER),
-        "modified_on": _typed("date", DATE),
+        "place_id": Field("bigint", ID),
+        "latitude": Field("double", DECIMAL),
+        "longitude": Field("double", DECIMAL),
+        "population": Field("bigint"),
+        "elevation": Field("int"),
+        "dem": Field("int", INTEGER),
+        "modified_on": Field("date", DATE),
     },
 )
 
 # Database console dumps of links. Rules and row counts have no bar, and headers an underscore.
 SOCIAL_LINKS = LineFormat(
     separator=r"\|",
-    fields=dict.fromkeys(schemas.SOCIAL_LINKS, _typed("bigint", rf"[ \t]*+{ID}[ \t]*+")),
+    fields=dict.fromkeys(schemas.SOCIAL_LINKS, Field("bigint", rf"[ \t]*+{ID}[ \t]*+")),
     skip=r"\A[^|]*+\z|_",
 )
 
-_PADDED_DECIMAL = _typed("double", f" *+{DECIMAL} *+")
+_PADDED_DECIMAL = Field("double", f" *+{DECIMAL} *+")
 
 # Player accounts: no quoting, and the time of registration in epoch milliseconds.
 PLAYERS = LineFormat(
@@ -93,13 +78,13 @@ PLAYERS = LineFormat(
     fields={
         **dict.fromkeys(schemas.PLAYERS, TEXT),
         "age": _PADDED_DECIMAL,
-        "registered_at": _typed("bigint"),
+        "registered_at": Field("bigint"),
         "friend_count": _PADDED_DECIMAL,
         "lifetime": _PADDED_DECIMAL,
         "game1": _PADDED_DECIMAL,
         "game2": _PADDED_DECIMAL,
         "game3": _PADDED_DECIMAL,
         "game4": _PADDED_DECIMAL,
-        "revenue": _typed("double"),
+        "revenue": Field("double"),
     },
 )

@@ -22,14 +22,21 @@ QUOTED_PATTERN = '"(?:[^"]++|"")*+"'
 
 @dataclass(frozen=True)
 class Field:
-    """What a field may hold and how it becomes a value.
+    """A field's SQL type, and a regular expression for how it must be written.
 
-    ``pattern`` is a regular expression for the field as written, or None for any text.
-    ``convert`` is a SQL expression with ``{0}`` for the field; it must not fail on any text.
+    Without a ``pattern`` any text is allowed, and is null if it cannot be read as ``kind``.
     """
 
+    kind: str = "string"
     pattern: str | None = None
-    convert: str = "{0}"
+
+    def convert(self, text: str) -> str:
+        """Return the SQL that turns the SQL expression ``text`` into the field's value."""
+        if self.kind == "string":
+            return text
+        # A failed cast costs an exception, so the usual case of an empty field is spared one.
+        readable = text if self.pattern else f"nullif({text}, '')"
+        return f"try_cast({readable} AS {self.kind})"
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,7 @@ class LineFormat:
     ``separator`` is one character, written as in a regular expression. Empty lines are skipped,
     as are those in which the pattern ``skip`` is found and, with ``header``, the first line of each
     file. With ``quoted``, a field may be enclosed in double quotes and then hold the separator.
+    A field whose text is one of the ``null_tokens`` is null.
     """
 
     separator: str
@@ -46,6 +54,7 @@ class LineFormat:
     skip: str | None = None
     header: bool = False
     quoted: bool = False
+    null_tokens: Sequence[str] = ()
 
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``status`` and, if it is malformed, the ``reason``."""
@@ -63,11 +72,12 @@ class LineFormat:
 
     def records(self, lines: DataFrame) -> DataFrame:
         """Return the well-formed lines with their typed fields in place of ``line_text``."""
+        # Filters stop at a generator. Pushed further down, each would split the line once more.
         return (
             self._content(lines)
             .where(self._is_record())
-            .withColumn("_pieces", self._pieces())
-            .selectExpr("* EXCEPT (line_text, _pieces)", *self._conversions(self.fields))
+            .withColumn("_texts", F.explode(F.array(self._texts())))
+            .selectExpr("* EXCEPT (line_text, _texts)", *self._conversions(self.fields))
         )
 
     def rejects(self, lines: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ class LineFormat:
                 "line_id",
                 F.when(~is_record, F.col("line_text")).alias("line_text"),
                 F.when(~is_record, self._reason()).alias("reason"),
-                F.when(is_record, self._pieces()).alias("_pieces"),
+                F.when(is_record, self._texts()).alias("_texts"),
             )
             .selectExpr(*REJECT_COLUMNS, *self._conversions(columns))
         )
@@ -122,10 +132,19 @@ class LineFormat:
         field = rf"(?<=\A|{self.separator})({self._any_field()})(?={self.separator}|\z)"
         return F.regexp_extract_all("line_text", F.lit(field), 1)
 
+    def _texts(self) -> Column:
+        """The pieces without their quotes, and with null for the null tokens."""
+        texts = self._pieces()
+        if self.quoted:
+            texts = F.transform(texts, _unquote)
+        if self.null_tokens:
+            texts = F.transform(texts, lambda text: F.when(~text.isin(*self.null_tokens), text))
+        return texts
+
     def _conversions(self, columns: Sequence[str]) -> list[str]:
         position = {name: index for index, name in enumerate(self.fields)}
         return [
-            self.fields[name].convert.format(f"get(_pieces, {position[name]})") + f" AS {name}"
+            self.fields[name].convert(f"get(_texts, {position[name]})") + f" AS {name}"
             for name in columns
         ]
 
@@ -146,6 +165,10 @@ class LineFormat:
         return F.coalesce(*reasons)
 
 
+def _unquote(piece: Column) -> Column:
+    return F.replace(F.regexp_replace(piece, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+
 def _whole(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 

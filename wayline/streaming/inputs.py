@@ -11,7 +11,7 @@ from wayline.session import partitions_for
 from wayline.sources import schemas
 from wayline.sources.lines import is_line_table, with_file_position
 from wayline.sources.tables import read_table
-from wayline.storage.scratch import materialize
+from wayline.storage.scratch import scratch_folder
 from wayline.streaming.job import StreamJob
 
 
@@ -43,9 +43,11 @@ def backfill(job: StreamJob, path: str, name: str, batches: int = 3) -> DataFram
     """
     spark = job.spark
     table = read_table(spark, path, name)
-    rows, files = table.count(), len(table.inputFiles())
-    if files < batches:
-        files = batches * partitions_for(spark, rows // batches)
-        path = materialize(table.repartition(files)).path
-    stream = table_stream(spark, path, name, math.ceil(files / batches))
-    return job.catch_up(stream, partitions_for(spark, rows // batches))
+    batch_rows = max(1, math.ceil(table.count() / batches))
+    partitions = partitions_for(spark, batch_rows)
+    if len(table.inputFiles()) < batches:
+        path = scratch_folder(spark, "arrivals")
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / partitions)).parquet(path)
+        table = read_table(spark, path, name)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return job.catch_up(table_stream(spark, path, name, files_per_batch), partitions)

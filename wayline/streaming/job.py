@@ -17,12 +17,14 @@ from wayline.storage.output import write_table
 logger = logging.getLogger(__name__)
 
 # State that grows with the data is kept in RocksDB, on disk, and checkpointed by its changes.
+# Counting its rows for the progress reports would cost a read for every write.
 _STATE = "spark.sql.streaming.stateStore"
 DISK_STATE_SETTINGS = {
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Lines of text files are numbered within their batch, from the batch number times this.
