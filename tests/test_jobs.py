@@ -60,11 +60,11 @@ def test_the_flight_report_writes_every_answer_and_a_rerun_replaces_it(spark, tm
     summary = run(as_line(cancelled, "flights"), as_line(flight(distance=738), "flights"), "broken")
 
     assert summary == (2, 1, 2, 1, None, 1, 2, 2, 1, 719.0, None, 0.0, 0.0, 1)
-    assert len(list((tmp_path / "out").iterdir())) == 11 + len(["rejected", "summary"])
+    assert len(list((tmp_path / "out").iterdir())) == 11 + 3 + 1, "answers, rejects and summary"
     assert_rows(read("flights_per_aircraft"), [("NEW", 1), (None, 1)])
     assert_rows(read("route_carrier_counts"), [("Able", 2), ("Alias", 2)])
     assert_rows(read("airport_cancellation_rate"), [("Desert, Intl", "Sand", 0.5)])
-    assert read("rejected/flights").count() == 1
+    assert read("rejected_flights").count() == 1
 
 
 def test_the_place_report_takes_any_country_and_centre(spark, tmp_path, read):
@@ -91,7 +91,7 @@ def test_the_graph_report_writes_the_graph_and_its_ranks(spark, tmp_path, read):
     assert_rows(read("vertices"), [(1,), (2,)])
     assert_rows(read("edges"), [(1, 2, 2), (2, 1, 1)])
     assert_rows(read("ranks").select("id", "pagerank"), [(1, 1.0), (2, 1.0)])
-    assert_rows(read("rejected").select("line_text", "reason"), [("2|x", "bad second_user_id")])
+    assert_rows(read("rejected_social_links").select("line_text", "reason"), [("2|x", "bad second_user_id")])
 
 
 def test_a_dump_file_counts_once_despite_reruns_and_stops(spark, tmp_path, monkeypatch):
@@ -180,7 +180,7 @@ def test_merging_a_flight_delivery_again_changes_no_value(spark, tmp_path, read)
         merged.select("flight_num", "origin", "arr_delay", "outcome"),
         [(1, "LAS", None, "updated"), (1, None, None, "inserted"), *[(2, "LAS", None, "kept")] * 2],
     )
-    assert read("rejected").count() == 1
+    assert read("rejected_flights").count() == 1
     assert (tmp_path / "stored.parquet").read_bytes() == before
 
     again = upserts.upsert_flights(spark, f"{tmp_path}/out/flights", delivery, f"{tmp_path}/next")
@@ -232,6 +232,6 @@ def test_redoing_a_month_replaces_that_month_only(spark, tmp_path):
 def test_stored_sketches_answer_for_any_period(spark, tmp_path):
     seen = [(1, "A"), (1, "B"), (2, "B"), (2, ""), (3, "C")]
     flights = frame(spark, schemas.FLIGHTS, [flight(flight_month=m, tail_num=t) for m, t in seen])
-    monthly_tables.write_fleet_sketches(flights, str(tmp_path / "fleets"))
-    sketches = spark.read.parquet(str(tmp_path / "fleets"))
+    monthly_tables.write_fleet_sketches(flights, str(tmp_path))
+    sketches = spark.read.parquet(str(tmp_path / "fleet_sketches"))
     assert_rows(aircraft_per_airport(sketches.where("flight_month <= 2")), [("LAS", 4, 2)])

@@ -44,6 +44,14 @@ def test_taxi_time_counts_untimed_movements_in_the_divisor(reports):
     )
     expected = [(None, None), ("C", None), ("A", 3.0), ("B", 8.0)]
     assert_rows(flights.airport_taxi_time(rows), expected, ordered=True)
+    assert ("A", 4.5) in tuples(flights.airport_taxi_time(rows, timed_only=True))
+
+
+def test_airports_without_cancellations_are_ranked_only_on_request(spark, reports):
+    airports = frame(spark, schemas.AIRPORTS, [("A", "Alder", "X"), ("B", "Birch", "Y")])
+    rows = reports("origin cancelled", ("A", 1), ("A", None), ("B", 0))
+    assert_rows(flights.airport_cancellation_rate(rows, airports), [("Alder", "X", 0.5)])
+    assert flights.airport_cancellation_rate(rows, airports, min_cancellations=0).count() == 2
 
 
 def test_a_null_carrier_hides_no_idle_airline(spark, reports):

@@ -120,7 +120,7 @@ def test_one_account_delivered_many_times_does_not_upset_the_split(spark, tmp_pa
     run = learning.predict_subscribers(spark, path, str(tmp_path / "out"))
     assert run.predictions.where("split = 'test'").count() == pytest.approx(100, abs=47)
     assert run.quality.first().auc == 1
-    assert spark.read.parquet(str(tmp_path / "out" / "rejected")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "rejected_players")).count() == 1
 
 
 def test_the_split_is_fair_and_depends_on_the_id_alone(spark, data_dirs):

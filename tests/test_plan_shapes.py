@@ -28,6 +28,8 @@ def scans(plan: str, table: str) -> list[str]:
         ("carrier_delay_p95", "flights", "carrier_delay"),
         ("airport_taxi_time", "flights", "origin dest taxi_in taxi_out"),
         ("airport_cancellation_rate", "flights", "origin cancelled"),
+        ("approx_flight_percentiles", "flights", "origin distance carrier_delay"),
+        ("approx_frequent_place_words", "places", "place_name"),
         ("unlisted_codes", "flights", "unique_carrier origin dest"),
         ("user_degrees", "social_links", "first_user_id second_user_id"),
         ("subscriber_evaluation", "players", "friend_count lifetime paid_subscriber"),

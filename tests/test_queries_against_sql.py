@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_rows, run_duckdb
+from tests.support import assert_rows, run_duckdb, tuples
 from wayline.queries import duckdb_sql
 from wayline.queries.catalog import QUERIES
 
@@ -33,16 +34,32 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """Run this module's selected queries ahead, a few at a time, since each mostly waits."""
+
+    def run(name: str, tables: str):
+        result = QUERIES[name](spark.newSession(), data_dirs[tables])
+        return result.columns, tuples(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dirs, name, tables):
-    result = QUERIES[name](spark, data_dirs[tables])
-    columns, expected = run_duckdb(duckdb_sql(name), data_dirs[tables])
-    assert result.columns == columns
+def test_query_matches_its_sql(results, data_dirs, name, tables):
+    expected_columns, expected = run_duckdb(duckdb_sql(name), data_dirs[tables])
+    columns, rows = results[name, tables].result()
+    assert columns == expected_columns
     assert expected or tables == "empty"
-    assert_rows(result, expected, ordered=name in SORTED)
+    assert_rows(rows, expected, ordered=name in SORTED)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
-def test_other_queries_cope_with_empty_tables(spark, data_dirs, name):
-    assert len(QUERIES[name](spark, data_dirs["empty"]).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_other_queries_cope_without_data(results, name, tables):
+    _, rows = results[name, tables].result()
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -38,7 +38,7 @@ def test_flight_files_load_with_nulls_and_a_name_for_sql(spark, tmp_path):
     assert delivery.records.dtypes == list(schemas.FLIGHTS.items())
     assert_rows(spark.sql("SELECT * FROM airtraffic"), [FLIGHT.values()] * 2)
     assert_rows(
-        spark.read.parquet(str(tmp_path / "bad")).drop("line_id"),
+        spark.read.parquet(f"{tmp_path}/bad/rejected_flights").drop("line_id"),
         [("a.csv", "1,2,3", "expected 29 fields, found 3"), ("b.csv.gz", bad_number, "bad distance")],
     )
 
@@ -50,8 +50,8 @@ def test_lookup_files_keep_na_and_quoted_commas(spark, tmp_path):
     expected = [('Dunes, "Free" State of', "NA"), (None, None), ("Name", "Code")]
     assert_rows(delivery.records, expected)
     assert_rows(spark.table("country_codes"), expected)
-    rejected = spark.read.parquet(str(tmp_path / "bad")).select("line_id", "reason")
-    assert_rows(rejected, [(4, "misplaced quote")])
+    rejected = spark.read.parquet(f"{tmp_path}/bad/rejected_country_codes")
+    assert_rows(rejected.select("line_id", "reason"), [(4, "misplaced quote")])
 
 
 def test_place_files_keep_text_as_written(spark, tmp_path):

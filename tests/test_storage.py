@@ -12,7 +12,7 @@ from tests.support import assert_rows, frame
 from wayline.session import child_session, partitions_for, scoped_settings
 from wayline.storage.files import OwnedFolder, require_apart
 from wayline.storage.keyed_table import KeyedTable
-from wayline.storage.scratch import materialize, shared_folder
+from wayline.storage.scratch import materialize, scratch_scope, shared_folder
 from wayline.storage.versions import Versions
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -26,6 +26,13 @@ def test_scratch_tables_live_in_the_shared_folder_until_discarded(spark):
     assert not Path(table.path).exists()
 
 
+def test_a_scope_discards_its_own_tables_only(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope():
+        inner = materialize(spark.range(1))
+    assert (Path(outer.path).exists(), Path(inner.path).exists()) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

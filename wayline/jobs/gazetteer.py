@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from wayline.plans import places as questions
 from wayline.plans.hotels import hotels_within_radius
 from wayline.session import run_together
 from wayline.sources.loading import load_lookup, load_places
-from wayline.storage.files import join_path, require_apart
+from wayline.storage.files import require_apart
 from wayline.storage.output import write_table, write_tables
 
 _FIELDS = ("place_name", "latitude", "longitude", "country_code", "dem")
@@ -30,17 +28,14 @@ def gazetteer_report(
     """Write one country's ``elevations`` and all ``word_counts``, and return the headline figures.
 
     These are the country's places and mean height, the most common word and country, and the
-    hotels within 10 km of ``centre``. Malformed lines go to ``rejected/<input>``.
+    hotels within 10 km of ``centre``. Malformed lines go to ``rejected_<table>``.
     """
     require_apart(spark, output, places_path, countries_path)
-    rejected = partial(join_path, output, "rejected")
     delivery, countries = run_together(
         spark,
         {
-            "places": lambda: load_places(spark, places_path, rejected("places"), _FIELDS),
-            "countries": lambda: load_lookup(
-                spark, countries_path, "country_codes", rejected("countries")
-            ),
+            "places": lambda: load_places(spark, places_path, output, _FIELDS),
+            "countries": lambda: load_lookup(spark, countries_path, "country_codes", output),
         },
     ).values()
     places = delivery.records
@@ -51,8 +46,8 @@ def gazetteer_report(
     )
 
     prefix = country_code.lower()
-    heights = written["elevations"].frame.agg(
-        F.count("*").alias(f"{prefix}_places"), F.avg("dem").alias(f"{prefix}_mean_dem")
+    heights = questions.mean_elevation(written["elevations"].frame).toDF(
+        f"{prefix}_places", f"{prefix}_mean_dem"
     )
     top_word = (
         written["word_counts"]
@@ -73,4 +68,4 @@ def gazetteer_report(
             "*",
         )
     )
-    return write_table(summary, join_path(output, "summary")).frame
+    return write_table(summary, output, "summary").frame

@@ -16,8 +16,9 @@ from wayline.plans.subscribers import SubscriberModel
 from wayline.sources import feeds
 from wayline.sources.lines import read_lines
 from wayline.sources.loading import load_lines, load_players
-from wayline.storage.files import join_path, require_apart
+from wayline.storage.files import require_apart
 from wayline.storage.output import write_table
+from wayline.storage.scratch import scratch_scope
 
 LATE_MINUTES = 15
 
@@ -35,7 +36,7 @@ class HoldoutRun:
 
 
 def _report(predictions: DataFrame, held_out: DataFrame, label: str, output: str) -> HoldoutRun:
-    quality = write_table(evaluate_binary(held_out, label), join_path(output, "quality"))
+    quality = write_table(evaluate_binary(held_out, label), output, "quality")
     return HoldoutRun(predictions, quality.frame)
 
 
@@ -50,11 +51,11 @@ def predict_subscribers(
 
     Country numbers, scaling and weights all come from the training rows. Lines are split one by
     one, so the shares hold even where one account is delivered many times. Every line gets a
-    prediction; malformed ones go to ``rejected``.
+    prediction; malformed ones go to ``rejected_players``.
     """
     require_apart(spark, output, players_path)
     lines = read_lines(spark, players_path, number_by="delivery")
-    delivery = load_lines(lines, feeds.PLAYERS, join_path(output, "rejected"), MODEL_FIELDS)
+    delivery = load_lines(lines, feeds.PLAYERS, output, MODEL_FIELDS)
     players = delivery.numbered.withColumn("split", train_test_split("line_id", test_share, seed))
 
     is_test = F.col("split") == "test"
@@ -63,16 +64,17 @@ def predict_subscribers(
     return _report(predictions, scored.where(is_test), LABEL, output)
 
 
+@scratch_scope()
 def score_players(spark: SparkSession, model_path: str, players_path: str, output: str) -> DataFrame:
     """Write and return the ``predictions`` of a saved subscriber model for delivered players.
 
-    Nothing is fitted here. Malformed lines go to ``rejected``.
+    Nothing is fitted here. Malformed lines go to ``rejected_players``.
     """
     require_apart(spark, output, players_path)
     model = SubscriberModel.load(spark, model_path)
-    players = load_players(spark, players_path, join_path(output, "rejected"), MODEL_FIELDS).records
+    players = load_players(spark, players_path, output, MODEL_FIELDS).records
     predictions = model.predict(players).select("player_id", "probability", "prediction")
-    return write_table(predictions, join_path(output, "predictions")).frame
+    return write_table(predictions, output, "predictions").frame
 
 
 def predict_late_arrivals(

@@ -11,18 +11,20 @@ from wayline.storage.output import write_partitioned
 Month = tuple[int | None, int | None]
 
 
-def write_airport_summary(flights: DataFrame, table: str, month: Month | None = None) -> DataFrame:
-    """Write the monthly airport summary, or only its ``(year, month)``, and return the table.
+def write_airport_summary(flights: DataFrame, output: str, month: Month | None = None) -> DataFrame:
+    """Write ``airport_summary``, or only its ``(year, month)``, and return the whole table.
 
     For one month, only that month's flights are read and only its partition is replaced.
     """
-    return write_partitioned(airport_monthly_summary(flights), table, FLIGHT_MONTH, month)
+    summary = airport_monthly_summary(flights)
+    return write_partitioned(summary, output, "airport_summary", FLIGHT_MONTH, month)
 
 
-def write_fleet_sketches(flights: DataFrame, table: str, month: Month | None = None) -> DataFrame:
-    """Write a sketch of the aircraft per airport and month, in the same way, and return the table.
+def write_fleet_sketches(flights: DataFrame, output: str, month: Month | None = None) -> DataFrame:
+    """Write and return ``fleet_sketches`` likewise: a sketch of the aircraft per airport and month.
 
     :func:`wayline.plans.airports.aircraft_per_airport` then answers for any period without the
     flights.
     """
-    return write_partitioned(monthly_fleet_sketches(flights), table, FLIGHT_MONTH, month)
+    sketches = monthly_fleet_sketches(flights)
+    return write_partitioned(sketches, output, "fleet_sketches", FLIGHT_MONTH, month)

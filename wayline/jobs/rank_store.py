@@ -9,8 +9,8 @@ from wayline.operators.graph.pagerank import pagerank
 from wayline.plans.social import social_edges
 from wayline.sources.loading import load_links
 from wayline.storage.files import join_path, require_apart
-from wayline.storage.output import write_table
-from wayline.storage.scratch import materialize
+from wayline.storage.output import create_table
+from wayline.storage.scratch import materialize, scratch_scope
 from wayline.storage.versions import Versions
 
 _SCHEMA = "user_id bigint, old_pagerank double, pagerank double, graph_digest string"
@@ -34,6 +34,7 @@ class RankStore:
         published = self._published()
         return None if published is None else published.drop("graph_digest")
 
+    @scratch_scope()
     def refresh(self, edges: DataFrame) -> DataFrame:
         """Publish and return the ranks of a graph, unless they are the current ones already.
 
@@ -52,8 +53,7 @@ class RankStore:
                 ranks = ranks.join(old, "user_id", "left")
             columns = ("user_id", "old_pagerank", "pagerank", F.lit(digest).alias("graph_digest"))
             with self._versions.draft() as path:
-                write_table(ranks.select(*columns), path)
-        graph.discard()
+                create_table(ranks.select(*columns), path)
         return self.current()
 
     def _published(self) -> DataFrame | None:
@@ -61,16 +61,17 @@ class RankStore:
         return self._spark.read.schema(_SCHEMA).parquet(path) if path else None
 
 
+@scratch_scope()
 def refresh_user_ranks(stored_links: DataFrame, dump_path: str, store: str) -> DataFrame:
     """Rank the stored links together with a new dump, and return each user's old and new rank.
 
     If ``store`` holds no ranks yet, those of the stored links alone are published first. The job
-    may be stopped anywhere and run again. Malformed lines go to ``rejected``.
+    may be stopped anywhere and run again. Malformed lines go to ``rejected_social_links``.
     """
     spark = stored_links.sparkSession
     require_apart(spark, store, dump_path)
     ranks = RankStore(spark, store)
     if ranks.current() is None:
         ranks.refresh(social_edges(stored_links))
-    delivered = load_links(spark, dump_path, join_path(store, "rejected")).records
+    delivered = load_links(spark, dump_path, store).records
     return ranks.refresh(social_edges(stored_links.unionByName(delivered)))

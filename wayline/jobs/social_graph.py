@@ -17,6 +17,7 @@ from wayline.sources.lines import read_lines
 from wayline.sources.loading import load_lines, load_links
 from wayline.storage.files import join_path, require_apart
 from wayline.storage.output import WrittenTable, write_table, write_tables
+from wayline.storage.scratch import scratch_scope
 from wayline.storage.versions import Versions
 
 
@@ -30,28 +31,31 @@ class LoadedGraph:
     rejected: int
 
 
+@scratch_scope()
 def load_social_graph(spark: SparkSession, dump_path: str, output: str) -> LoadedGraph:
-    """Turn link dumps into the tables ``edges``, ``vertices`` and ``rejected``."""
+    """Turn link dumps into the tables ``edges``, ``vertices`` and ``rejected_social_links``."""
     require_apart(spark, output, dump_path)
-    delivery = load_links(spark, dump_path, join_path(output, "rejected"))
-    edges = write_table(social_edges(delivery.records), join_path(output, "edges"))
-    users = write_table(vertices(edges.frame), join_path(output, "vertices"))
+    delivery = load_links(spark, dump_path, output)
+    edges = write_table(social_edges(delivery.records), output, "edges")
+    users = write_table(vertices(edges.frame), output, "vertices")
     return LoadedGraph(users, edges, delivery.accepted, delivery.rejected)
 
 
+@scratch_scope()
 def social_graph_report(spark: SparkSession, dump_path: str, output: str) -> DataFrame:
     """Write the graph and its ``ranks``; return its size and its most active and top-ranked user."""
     graph = load_social_graph(spark, dump_path, output)
     edges = graph.edges.frame
-    ranks = write_table(pagerank(edges), join_path(output, "ranks")).frame
+    ranks = write_table(pagerank(edges), output, "ranks").frame
     sizes = {"links": graph.links, "edges": graph.edges.rows, "users": graph.vertices.rows}
     summary = side_by_side(
         top_out_degree(edges).toDF("most_active_user", "out_degree"),
         top_pagerank(ranks).toDF("top_ranked_user", "top_pagerank"),
     ).select(*(F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()), "*")
-    return write_table(summary, join_path(output, "summary")).frame
+    return write_table(summary, output, "summary").frame
 
 
+@scratch_scope()
 def merge_link_dump(initial_links: DataFrame, dump_path: str, store: str) -> DataFrame:
     """Add the files of a dump to the graph in ``store``, which starts from ``initial_links``.
 
@@ -76,7 +80,7 @@ def merge_link_dump(initial_links: DataFrame, dump_path: str, store: str) -> Dat
         applied = lines.select("file_name").limit(0)
 
     with versions.draft() as folder:
-        links = load_lines(lines, feeds.SOCIAL_LINKS, join_path(folder, "rejected")).records
+        links = load_lines(lines, feeds.SOCIAL_LINKS, folder).records
         before = edges.withColumn("old_weight", F.col("weight"))
         added = links.select(*LINK_ENDS, F.lit(1)).toDF("src", "dst", "weight")
         merged = (
@@ -84,7 +88,7 @@ def merge_link_dump(initial_links: DataFrame, dump_path: str, store: str) -> Dat
             .groupBy("src", "dst")
             .agg(sum_or_zero("old_weight").alias("old_weight"), F.sum("weight").alias("weight"))
         )
-        edges = write_table(merged, join_path(folder, "edges")).frame
+        edges = write_table(merged, folder, "edges").frame
         write_tables(
             folder,
             vertices=vertices(edges),

@@ -16,35 +16,35 @@ from wayline.sources.line_format import LineFormat
 from wayline.sources.lines import read_lines
 from wayline.sources.loading import load_lines
 from wayline.sources.tables import read_table
-from wayline.storage.files import join_path, require_apart
+from wayline.storage.files import require_apart
 from wayline.storage.output import write_table
-from wayline.storage.scratch import materialize
+from wayline.storage.scratch import materialize, scratch_scope
 
 FLIGHT_IDENTITY = (*FLIGHT_DATE, "unique_carrier", "flight_num", "origin")
 
 
 def _delivered(spark: SparkSession, path: str, line_format: LineFormat, output: str) -> DataFrame:
     lines = read_lines(spark, path, number_by="delivery")
-    return load_lines(lines, line_format, join_path(output, "rejected")).numbered.drop("file_name")
+    return load_lines(lines, line_format, output).numbered.drop("file_name")
 
 
+@scratch_scope()
 def upsert_flights(
     spark: SparkSession, stored_path: str, delivery_path: str, output: str
 ) -> DataFrame:
     """Write and return ``flights``: the stored reports merged with a delivery, with ``outcome``.
 
     The last delivered report of a flight replaces every stored one of the same date, airline,
-    number and origin. Malformed lines go to ``rejected``.
+    number and origin. Malformed lines go to ``rejected_flights``.
     """
     require_apart(spark, output, stored_path, delivery_path)
     reports = _delivered(spark, delivery_path, feeds.FLIGHTS, output)
     latest = materialize(latest_per_key(reports, FLIGHT_IDENTITY, ["line_id"]).drop("line_id"))
     merged = upsert(read_table(spark, stored_path, "flights"), latest.frame, FLIGHT_IDENTITY)
-    written = write_table(merged, join_path(output, "flights"))
-    latest.discard()
-    return written.frame
+    return write_table(merged, output, "flights").frame
 
 
+@scratch_scope()
 def upsert_places(
     spark: SparkSession, stored_path: str, delivery_path: str, output: str
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def upsert_places(
 
     The version modified last wins whole. On equal dates a delivered version beats the stored one
     and a later line an earlier one; a stored row without a date always loses. Malformed lines go
-    to ``rejected``.
+    to ``rejected_places``.
     """
     require_apart(spark, output, stored_path, delivery_path)
     stored = read_table(spark, stored_path, "places")
@@ -64,6 +64,4 @@ def upsert_places(
         .where(stored_on.isNull() | (F.col("modified_on") >= stored_on))
         .select(*stored.columns)
     )
-    written = write_table(upsert(stored, fresh.frame, ["place_id"]), join_path(output, "places"))
-    fresh.discard()
-    return written.frame
+    return write_table(upsert(stored, fresh.frame, ["place_id"]), output, "places").frame

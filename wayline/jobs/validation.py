@@ -13,7 +13,7 @@ from wayline.plans.quality import offending_flights, violations_per_rule
 from wayline.sources import feeds
 from wayline.sources.line_format import MALFORMED, REJECT_COLUMNS, SKIPPED, WELL_FORMED
 from wayline.sources.lines import read_lines
-from wayline.storage.files import exists, join_path, require_apart
+from wayline.storage.files import exists, require_apart
 from wayline.storage.output import write_table
 from wayline.storage.scratch import materialize
 
@@ -87,5 +87,5 @@ def audit_flights(flights: DataFrame, output: str) -> DataFrame:
     Each is written once, with its number of ``copies`` and its ``broken_rules``. Returns the
     ``violations`` of every ``rule_name``.
     """
-    offenders = write_table(offending_flights(flights), join_path(output, "offenders"))
+    offenders = write_table(offending_flights(flights), output, "offenders")
     return violations_per_rule(offenders.frame)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out
 from wayline.operators.graph.adjacency import Adjacency
-from wayline.storage.output import WrittenTable, write_table
+from wayline.storage.output import WrittenTable, create_table
 from wayline.storage.scratch import materialize, scratch_folder
 from wayline.storage.versions import Versions
 
@@ -66,7 +66,7 @@ def pagerank(
         for _ in range(0, max_steps, STEPS):
             with saved.draft() as path:
                 scores = _take_steps(adjacency, state, reset)
-                steps = write_table(scores, path, products=_products())
+                steps = create_table(scores, path, products=_products())
             saved.drop_superseded()
             estimate = _best_estimate(steps)
             if estimate.largest_change <= tolerance:

@@ -3,13 +3,42 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.rows import sum_or_zero
+
 # How many tasks' summaries one task merges, before those results are merged in turn.
 MERGE_FAN_IN = 512
 
+# A KLL sketch of this size takes about 50 kB and is off by about 0.15% of the rows in rank.
+QUANTILE_SKETCH_SIZE = 2000
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / MERGE_FAN_IN)
+
+
+def quantile_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Return ``by``, its ``rows``, and in place of each integer column a sketch of its values."""
+    sketches = (F.kll_sketch_agg_bigint(c, QUANTILE_SKETCH_SIZE).alias(c) for c in columns)
+    partial = df.groupBy(*by, _merge_group()).agg(F.count("*").alias("rows"), *sketches)
+    return merge_quantile_sketches(partial, columns, by)
+
+
+def merge_quantile_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Combine :func:`quantile_sketches` into those of coarser groups."""
+    merged = (F.kll_merge_agg_bigint(c, QUANTILE_SKETCH_SIZE).alias(c) for c in columns)
+    return df.groupBy(*by).agg(sum_or_zero("rows").alias("rows"), *merged)
+
+
+def sketched_percentile(sketch: str, p: float) -> Column:
+    """One of the sketched values that lies at about the share ``p`` of them; null without any."""
+    value = F.kll_sketch_get_quantile_bigint(sketch, F.lit(float(p)))
+    return F.when(F.kll_sketch_get_n_bigint(sketch) > 0, value).cast("double")
+
 
 def frequent_items(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """Return ``column`` and ``estimate`` for the values that make up over ``support`` of the rows.
@@ -24,7 +53,7 @@ def frequent_items(df: DataFrame, column: str, support: float, error: float) ->
     tracked = max(reported, math.ceil(8 / error))
     summaries = (
         df.where(F.col(column).isNotNull())
-        .groupBy(F.floor(F.spark_partition_id() / MERGE_FAN_IN))
+        .groupBy(_merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("summary"),
             F.count("*").alias("rows"),

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from wayline.functions.rows import fan_out, sum_or_zero
 from wayline.operators.graph.edges import weighted_edges
 from wayline.operators.graph.pagerank import pagerank
+from wayline.operators.joins import union_all
 from wayline.operators.moving_average import centered_moving_average, daily_totals
 from wayline.operators.ranking import top_per_group
+from wayline.operators.sketches import (
+    merge_quantile_sketches,
+    quantile_sketches,
+    sketched_percentile,
+)
 from wayline.plans.flights import (
     FLIGHT_DATE,
     FLIGHT_MONTH,
@@ -104,21 +110,23 @@ def airport_pagerank(flights: DataFrame) -> DataFrame:
     )
 
 
-def approx_flight_percentiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def approx_flight_percentiles(flights: DataFrame) -> DataFrame:
     """Estimate median distance and 95th-percentile carrier delay per origin and overall.
 
-    ``scope`` is ``origin`` or ``all``. An estimate is a true value whose position is off by at
-    most ``rank_error`` of the group. Only summaries of bounded size are shuffled.
+    ``scope`` is ``origin`` or ``all``. The flights are read once, only sketches of bounded size
+    are shuffled, and the overall figures come from merging the airports' sketches.
     """
-    estimates = (
-        F.percentile_approx(column, p, round(1 / rank_error)).cast("double").alias(name)
-        for name, (column, p) in (MEDIAN_DISTANCE | P95_CARRIER_DELAY).items()
-    )
-    figures = [F.count("*").alias("flights"), *estimates]
-    by_origin = _departures(flights).groupBy("origin").agg(*figures)
-    return by_origin.select(F.lit("origin").alias("scope"), "*").unionByName(
-        flights.agg(F.lit("all").alias("scope"), *figures), allowMissingColumns=True
-    )
+    wanted = MEDIAN_DISTANCE | P95_CARRIER_DELAY
+    columns = [column for column, _ in wanted.values()]
+    by_origin = quantile_sketches(flights.select("origin", *columns), columns, ["origin"])
+    # Naming an aggregate keeps this filter above the shuffle, which both scopes then share.
+    has_origin = F.when(F.col("origin").isNotNull(), F.col("rows")) > 0
+    scopes = [
+        by_origin.where(has_origin).withColumn("scope", F.lit("origin")),
+        merge_quantile_sketches(by_origin, columns, []).withColumn("scope", F.lit("all")),
+    ]
+    estimates = (sketched_percentile(*figure).alias(name) for name, figure in wanted.items())
+    return union_all(scopes).select("scope", "origin", F.col("rows").alias("flights"), *estimates)
 
 
 def monthly_fleet_sketches(flights: DataFrame) -> DataFrame:

@@ -67,11 +67,11 @@ def route_carrier_counts(
     return named.orderBy(F.desc("num"), "description")
 
 
-def airport_taxi_time(flights: DataFrame) -> DataFrame:
+def airport_taxi_time(flights: DataFrame, timed_only: bool = False) -> DataFrame:
     """Return the mean ``taxi`` minutes per ``airport`` over all its movements, shortest first.
 
     These reports book ``taxi_in`` to the origin and ``taxi_out`` to the destination. A movement
-    without a time still counts in the divisor. The null airport has no mean.
+    without a time counts in the divisor unless ``timed_only``. The null airport has no mean.
     """
     movements = flights.select(
         fan_out(
@@ -79,7 +79,8 @@ def airport_taxi_time(flights: DataFrame) -> DataFrame:
             {"airport": F.col("dest"), "minutes": F.col("taxi_out")},
         )
     )
-    mean = F.try_divide(F.sum("minutes"), F.count("airport"))
+    divisor = F.count("minutes" if timed_only else "*")
+    mean = F.when(F.col("airport").isNotNull(), F.try_divide(F.sum("minutes"), divisor))
     return movements.groupBy("airport").agg(mean.alias("taxi")).orderBy("taxi", "airport")
 
 
@@ -93,8 +94,10 @@ def carrier_delay_p95(flights: DataFrame) -> DataFrame:
     return exact_percentiles(flights, P95_CARRIER_DELAY)
 
 
-def airport_cancellation_rate(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Rank the listed airports with a cancellation by the cancelled share of their departures.
+def airport_cancellation_rate(
+    flights: DataFrame, airports: DataFrame, min_cancellations: int = 1
+) -> DataFrame:
+    """Rank the listed airports with ``min_cancellations`` by the cancelled share of departures.
 
     Returns ``airport``, ``city`` and ``percentage``, which is a fraction from 0 to 1.
     """
@@ -102,7 +105,7 @@ def airport_cancellation_rate(flights: DataFrame, airports: DataFrame) -> DataFr
     return (
         airports.select("iata", "airport", "city")
         .distinct()
-        .join(departures.where(F.col("cancellations") > 0), "iata")
+        .join(departures.where(F.col("cancellations") >= min_cancellations), "iata")
         .select("airport", "city", (F.col("cancellations") / F.col("flights")).alias("percentage"))
         .orderBy(F.desc("percentage"), F.desc("airport"), F.desc("city"))
     )

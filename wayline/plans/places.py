@@ -26,9 +26,9 @@ def country_elevations(places: DataFrame, country_code: str) -> DataFrame:
     return places.where(in_country & F.col("dem").isNotNull()).select("dem")
 
 
-def country_mean_elevation(places: DataFrame) -> DataFrame:
-    """Return the number of ``measured`` places and their ``mean_dem`` for every country code."""
-    return places.groupBy("country_code").agg(
+def mean_elevation(places: DataFrame, *by: str) -> DataFrame:
+    """Return the number of ``measured`` places and their ``mean_dem``, overall or per group."""
+    return places.groupBy(*by).agg(
         F.count("dem").alias("measured"), F.avg("dem").alias("mean_dem")
     )
 

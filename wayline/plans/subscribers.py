@@ -22,10 +22,9 @@ from wayline.plans.players import (
     usable_players,
     with_flags,
 )
-from wayline.session import partitions_for
 from wayline.sources.tables import literal_table
 from wayline.storage.files import join_path
-from wayline.storage.scratch import materialize
+from wayline.storage.scratch import materialize, materialize_for
 from wayline.storage.versions import Versions
 
 DEFAULT_PENALTY = Penalty(strength=0.3, l1_share=0.8)
@@ -134,18 +133,10 @@ def tune_subscriber_model(
     """Cross-validate the ``candidates``; return their figures and the best, refitted on all."""
     usable = usable_players(players)
     encoder = FeatureEncoder.fit(usable)
-    table = materialize(
-        encoder.transform(usable).select(
-            *FEATURES, LABEL, fold("player_id", folds, seed).alias("fold")
-        )
+    rows = encoder.transform(usable).select(
+        *FEATURES, LABEL, fold("player_id", folds, seed).alias("fold")
     )
-    rows = table.frame
-    # Every row is worked on by many models, so a small table needs more tasks than its size says.
-    tasks = partitions_for(players.sparkSession, table.rows * len(candidates) * (folds - 1))
-    if tasks > rows.rdd.getNumPartitions():
-        rows = materialize(rows.repartition(tasks)).frame
-        table.discard()
-
+    rows = materialize_for(rows, uses_per_row=len(candidates) * (folds - 1)).frame
     figures = materialize(cross_validate(rows, FEATURES, LABEL, folds, candidates)).frame
     best = Penalty(*figures.where("best").select("penalty", "l1_share").first())
     return figures, SubscriberModel(encoder, fit_logistic(rows, FEATURES, LABEL, best))

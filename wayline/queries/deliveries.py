@@ -23,8 +23,11 @@ def flights_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered carrier, airport and country files; list them under common columns."""
-    load = partial(loading.load_lookup, spark, table_path(data_dir, "lookup_lines"))
-    loads = {table: partial(load, table, scratch_folder(spark, "rejected")) for table in feeds.LOOKUPS}
+    path, quarantine = table_path(data_dir, "lookup_lines"), scratch_folder(spark, "rejected")
+    loads = {
+        table: partial(loading.load_lookup, spark, path, table, quarantine)
+        for table in feeds.LOOKUPS
+    }
     common = {"iata": "code", "description": "label", "airport": "label", "country_name": "label"}
     lookups = (delivery.numbered for delivery in run_together(spark, loads).values())
     return union_all(lookup.withColumnsRenamed(common) for lookup in lookups).drop("line_id")

@@ -103,8 +103,8 @@ def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each airport's monthly traffic, destinations and taxi time."""
-    table = scratch_folder(spark, "airport-summary")
-    return monthly_tables.write_airport_summary(load_table(spark, data_dir, "flights"), table)
+    output = scratch_folder(spark, "airport-summary")
+    return monthly_tables.write_airport_summary(load_table(spark, data_dir, "flights"), output)
 
 
 def airport_delay_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +134,8 @@ def approx_flight_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_aircraft_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the aircraft leaving each airport, from stored monthly sketches alone."""
-    table = scratch_folder(spark, "fleet-sketches")
-    sketches = monthly_tables.write_fleet_sketches(load_table(spark, data_dir, "flights"), table)
+    output = scratch_folder(spark, "fleet-sketches")
+    sketches = monthly_tables.write_fleet_sketches(load_table(spark, data_dir, "flights"), output)
     return airports.aircraft_per_airport(sketches)
 
 

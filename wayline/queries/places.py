@@ -34,7 +34,7 @@ def country_elevations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_mean_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean terrain height of every country's places."""
-    return places.country_mean_elevation(load_table(spark, data_dir, "places"))
+    return places.mean_elevation(load_table(spark, data_dir, "places"), "country_code")
 
 
 def place_name_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ TEXT = Field()
 
 # Flight reports: no quoting, NA or nothing for null, and a header wherever files were joined.
 FLIGHTS = LineFormat(
+    name="flights",
     separator=",",
     fields={
         name: Field(kind, f"{INTEGER}|NA|") if kind == "int" else TEXT
@@ -33,11 +34,12 @@ FLIGHTS = LineFormat(
 )
 
 
-def _lookup(columns: dict[str, str]) -> LineFormat:
+def _lookup(table: str) -> LineFormat:
     """Quoted CSV with a header. Empty fields are null, while NA is a code like any other."""
     coordinate = Field("double", f'{DECIMAL}|"{DECIMAL}"|""|')
+    columns = schemas.TABLES[table]
     fields = {name: coordinate if kind == "double" else TEXT for name, kind in columns.items()}
-    return LineFormat(",", fields, header=True, quoted=True, null_tokens=("",))
+    return LineFormat(table, ",", fields, header=True, quoted=True, null_tokens=("",))
 
 
 # Each lookup table with the name of the file that delivers it, and that file's format.
@@ -46,10 +48,11 @@ LOOKUP_FILES = {
     "airports": "airports.csv",
     "country_codes": "countries.csv",
 }
-LOOKUPS = {table: _lookup(schemas.TABLES[table]) for table in LOOKUP_FILES}
+LOOKUPS = {table: _lookup(table) for table in LOOKUP_FILES}
 
 # Gazetteer entries: tab-separated, with quotes as ordinary characters.
 PLACES = LineFormat(
+    name="places",
     separator=r"\t",
     fields={
         **dict.fromkeys(schemas.PLACES, TEXT),
@@ -65,6 +68,7 @@ PLACES = LineFormat(
 
 # Database console dumps of links. Rules and row counts have no bar, and headers an underscore.
 SOCIAL_LINKS = LineFormat(
+    name="social_links",
     separator=r"\|",
     fields=dict.fromkeys(schemas.SOCIAL_LINKS, Field("bigint", rf"[ \t]*+{ID}[ \t]*+")),
     skip=r"\A[^|]*+\z|_",
@@ -74,6 +78,7 @@ _PADDED_DECIMAL = Field("double", f" *+{DECIMAL} *+")
 
 # Player accounts: no quoting, and the time of registration in epoch milliseconds.
 PLAYERS = LineFormat(
+    name="players",
     separator=",",
     fields={
         **dict.fromkeys(schemas.PLAYERS, TEXT),

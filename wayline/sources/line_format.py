@@ -41,7 +41,7 @@ class Field:
 
 @dataclass(frozen=True)
 class LineFormat:
-    """A format with one record per line.
+    """The format of the records of the table ``name``, one per line.
 
     ``separator`` is one character, written as in a regular expression. Empty lines are skipped,
     as are those in which the pattern ``skip`` is found and, with ``header``, the first line of each
@@ -49,6 +49,7 @@ class LineFormat:
     A field whose text is one of the ``null_tokens`` is null.
     """
 
+    name: str
     separator: str
     fields: Mapping[str, Field]
     skip: str | None = None

@@ -45,7 +45,9 @@ def load_lines(
     columns: Sequence[str] | None = None,
     strict: bool = False,
 ) -> Delivery:
-    """Convert ``lines`` and write the malformed ones, with reasons, as the table ``quarantine``.
+    """Convert ``lines`` and set the malformed ones aside, with reasons.
+
+    They become the table ``rejected_<name of the format>`` in the folder ``quarantine``.
 
     The text is read and checked once. The fields named in ``columns``, by default all, are kept
     as a columnar table, so later steps neither parse again nor read more than they need.
@@ -54,15 +56,16 @@ def load_lines(
     columns = list(columns or line_format.fields)
     parsed = materialize(line_format.records_and_rejects(lines, columns))
     is_reject = F.col("reason").isNotNull()
-    rejects = write_table(parsed.frame.where(is_reject).select(*REJECT_COLUMNS), quarantine)
+    malformed = parsed.frame.where(is_reject).select(*REJECT_COLUMNS)
+    rejects = write_table(malformed, quarantine, f"rejected_{line_format.name}")
     if rejects.rows and strict:
         line = rejects.frame.orderBy("file_name", "line_id").first()
         raise MalformedLineError(
-            f"{rejects.rows} malformed line(s), see {quarantine}; "
+            f"{rejects.rows} malformed line(s), see {rejects.path}; "
             f"in {line.file_name}: {line.reason}: {line.line_text!r}"
         )
     accepted = parsed.rows - rejects.rows
-    logger.info("loaded %d records; set %d lines aside in %s", accepted, rejects.rows, quarantine)
+    logger.info("loaded %d records; set %d lines aside in %s", accepted, rejects.rows, rejects.path)
     records = parsed.frame.where(~is_reject).select("file_name", "line_id", *columns)
     return Delivery(records, accepted, rejects.rows)
 

@@ -1,8 +1,12 @@
-"""Writing results as Parquet tables and carrying on from what was written."""
+"""Writing results as Parquet tables and carrying on from what was written.
+
+A folder that a caller names is never replaced itself; only tables of a job's own naming inside it
+are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
@@ -42,38 +46,53 @@ class WrittenTable:
         return spark.read.schema(self.schema).parquet(self.path)
 
 
-def write_table(df: DataFrame, path: str, **metrics: Column) -> WrittenTable:
-    """Write ``df`` as the table at ``path``, computing the aggregates ``metrics`` in passing."""
+def _write(df: DataFrame, path: str, mode: str, metrics: Mapping[str, Column]) -> WrittenTable:
     observation = Observation()
     measured = df.observe(
         observation,
         F.count("*").alias("rows"),
         *(aggregate.alias(name) for name, aggregate in metrics.items()),
     )
-    measured.write.mode("overwrite").parquet(path)
+    measured.write.mode(mode).parquet(path)
     return WrittenTable(df.sparkSession, path, df.schema, observation.get)
 
 
+def create_table(df: DataFrame, path: str, **metrics: Column) -> WrittenTable:
+    """Write ``df`` to a new ``path``, computing the aggregates ``metrics`` in passing."""
+    return _write(df, path, "errorifexists", metrics)
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> WrittenTable:
+    """Write ``df`` as the table ``name`` in ``folder``, in place of an earlier run's."""
+    return _write(df, join_path(folder, name), "overwrite", {})
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, WrittenTable]:
     """Write independent tables side by side, each under its name in ``folder``."""
-    writes = {name: partial(write_table, df, join_path(folder, name)) for name, df in tables.items()}
+    writes = {name: partial(write_table, df, folder, name) for name, df in tables.items()}
     return run_together(next(iter(tables.values())).sparkSession, writes)
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], only: Sequence[int | None] | None = None
+    df: DataFrame,
+    folder: str,
+    name: str,
+    by: Sequence[str],
+    only: Sequence[int | None] | None = None,
 ) -> DataFrame:
-    """Write a table divided by the integer columns ``by`` and return the whole table.
+    """Write the table ``name``, divided by the integer columns ``by``, and return all of it.
 
     With ``only``, one value per column, just that partition is replaced, even if ``df`` no longer
     has rows for it.
     """
+    table = join_path(folder, name)
     if only is None:
-        df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+        writer = df.hint("rebalance", *by).write.partitionBy(*by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table)
     else:
-        rows, folder = df, path
+        rows, partition = df, []
         for column, value in zip(by, only, strict=True):
             rows = rows.where(F.col(column).eqNullSafe(value))
-            folder = join_path(folder, f"{column}={NULL_PARTITION if value is None else int(value)}")
-        rows.drop(*by).write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+            partition.append(f"{column}={NULL_PARTITION if value is None else int(value)}")
+        write_table(rows.drop(*by), table, "/".join(partition))
+    return df.sparkSession.read.schema(df.schema).parquet(table).select(*df.columns)

@@ -9,18 +9,23 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from wayline.session import partitions_for
 from wayline.storage.files import OwnedFolder, join_path
-from wayline.storage.output import WrittenTable, write_table
+from wayline.storage.output import WrittenTable, create_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,5 +69,40 @@ def materialize(df: DataFrame, **metrics: Column) -> ScratchTable:
     """Compute ``df`` once into a scratch table, and the aggregates ``metrics`` in passing."""
     spark = df.sparkSession
     folder = OwnedFolder(spark, scratch_folder(spark, "table"))
-    table = write_table(df, folder.path, **metrics)
+    _scope.get([]).append(folder)
+    table = create_table(df, folder.path, **metrics)
     return ScratchTable(spark, table.path, table.schema, table.metrics, folder)
+
+
+def materialize_for(df: DataFrame, uses_per_row: int) -> ScratchTable:
+    """Materialise ``df`` for work that uses each row many times.
+
+    Spark sizes tasks by bytes, so a table that is small for the work it causes is written once
+    more, in enough files to occupy the cores.
+    """
+    spark = df.sparkSession
+    table = materialize(df)
+    cores = spark.sparkContext.defaultParallelism
+    files = min(cores, partitions_for(spark, table.rows * uses_per_row))
+    if len(table.frame.inputFiles()) * 2 > files:
+        return table
+    spread = materialize(table.frame.repartition(files))
+    table.discard()
+    return spread
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, at the end of a block or decorated function, the tables it materialised.
+
+    This suits work whose result is written elsewhere, and keeps a long-lived application, such as
+    a stream, from filling the shared folder.
+    """
+    folders: list[OwnedFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -10,7 +10,7 @@ from wayline.operators.moving_average import centered_moving_average, daily_tota
 from wayline.plans.flights import FLIGHT_DATE, FLIGHT_MONTH, SMOOTHING_DAYS, traffic
 from wayline.sources import feeds, schemas
 from wayline.storage.keyed_table import KeyedTable
-from wayline.streaming.job import DISK_STATE_SETTINGS, LineStreamJob, StreamJob
+from wayline.streaming.job import LineStreamJob, StreamJob
 
 
 class FlightIngest(LineStreamJob):
@@ -45,7 +45,7 @@ class AircraftFlightCounts(StreamJob):
     row, and counts are combined before they are shuffled by aircraft.
     """
 
-    settings = DISK_STATE_SETTINGS
+    state = "rows"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -65,6 +65,8 @@ class AircraftFlightCounts(StreamJob):
 class CancellationRates(StreamJob):
     """Keeps the cancelled share of the departures, ``percentage``, for every listed airport."""
 
+    state = "totals"
+
     def __init__(self, spark: SparkSession, folder: str, airports: DataFrame):
         super().__init__(spark, folder)
         self._names = one_label_per_code(airports, "iata", "airport", as_key="origin")
@@ -91,6 +93,8 @@ class DelayMovingAverage(StreamJob):
     days within ``radius`` of it, and no others.
     """
 
+    state = "totals"
+
     def __init__(self, spark: SparkSession, folder: str, radius: int = SMOOTHING_DAYS):
         super().__init__(spark, folder)
         self._radius = radius

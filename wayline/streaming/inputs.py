@@ -14,6 +14,9 @@ from wayline.sources.tables import read_table
 from wayline.storage.scratch import scratch_folder
 from wayline.streaming.job import StreamJob
 
+# How many tasks' partial totals one partition of a small state takes in.
+TASKS_PER_TOTALS_PARTITION = 100
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
@@ -50,4 +53,6 @@ def backfill(job: StreamJob, path: str, name: str, batches: int = 3) -> DataFram
         table.write.option("maxRecordsPerFile", math.ceil(batch_rows / partitions)).parquet(path)
         table = read_table(spark, path, name)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    if job.state == "totals":
+        partitions = math.ceil(partitions / TASKS_PER_TOTALS_PARTITION)
     return job.catch_up(table_stream(spark, path, name, files_per_batch), partitions)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from wayline.sources.line_format import LineFormat
 from wayline.sources.lines import number_lines, without_line_ids
 from wayline.storage.files import exists, join_path
 from wayline.storage.output import write_table
+from wayline.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +41,8 @@ class StreamJob(ABC):
     anew on the same folder therefore resumes without losing or doubling a row.
     """
 
-    settings: dict[str, str] = {}
+    # What Spark keeps between batches: nothing, a few totals, or something for every distinct row.
+    state: Literal["none", "totals", "rows"] = "none"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -64,7 +67,7 @@ class StreamJob(ABC):
 
         The first start fixes the ``partitions`` of the state, by default the session's.
         """
-        settings = dict(self.settings)
+        settings = dict(DISK_STATE_SETTINGS) if self.state == "rows" else {}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
@@ -97,6 +100,7 @@ class LineStreamJob(StreamJob):
     def store_records(self, records: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with the typed records of one batch."""
 
+    @scratch_scope()
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Set the batch's malformed lines aside and store its records."""
         lines = self._with_line_ids(batch, batch_id).persist()
@@ -113,7 +117,7 @@ class LineStreamJob(StreamJob):
 
     def append(self, rows: DataFrame, table: str, batch_id: int) -> None:
         """Make ``rows`` the partition of this batch in a plain Parquet table."""
-        written = write_table(rows, self.path(table, f"batch_id={batch_id}"))
+        written = write_table(rows, self.path(table), f"batch_id={batch_id}")
         logger.info("batch %d added %d rows to %s", batch_id, written.rows, self.path(table))
 
     def appended(self, table: str, schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayline.plans.social import LINK_ENDS
 from wayline.sources import feeds
 from wayline.storage.keyed_table import KeyedTable
-from wayline.streaming.job import DISK_STATE_SETTINGS, StreamJob
+from wayline.streaming.job import StreamJob
 
 
 class OutDegrees(StreamJob):
@@ -17,7 +17,7 @@ class OutDegrees(StreamJob):
     The pairs seen are kept in state by pair, not by user, so a hub's links spread over all tasks.
     """
 
-    settings = DISK_STATE_SETTINGS
+    state = "rows"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
