@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, final_plan, frame, tuples
 from wayline.functions.dates import is_real_date
 from wayline.operators.cumulative import number_rows
-from wayline.operators.joins import SALT, join_null_safe, join_skewed, side_by_side
+from wayline.operators.joins import SALT, Salting, join_null_safe, join_skewed, side_by_side
 from wayline.operators.moving_average import centered_moving_average
 from wayline.operators.percentiles import exact_percentiles
 from wayline.operators.sketches import frequent_items
@@ -97,6 +97,12 @@ def test_copies_of_one_row_are_joined_in_several_tasks(spark, beyond_broadcast):
     assert max(sizes.values()) <= 2000
 
 
+def test_hot_keys_get_parts_by_their_share_however_large_the_table(spark, beyond_broadcast):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, if(id % 30 = 1, -2, id DIV 90)) AS key")
+    copies = Salting.detect(rows, ["key"], partitions=100).replicate(rows.distinct())
+    assert_rows(copies.groupBy("key").count().where("count > 1"), [(-1, 256), (-2, 16)])
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark):
     plan = final_plan(join_skewed(spark.range(10**5), spark.range(5), ["id"]))
     assert "BroadcastHashJoin" in plan

@@ -7,7 +7,6 @@ else, so a run that stops midway is simply started again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayline.operators.upsert import latest_per_key, upsert
 from wayline.plans.flights import FLIGHT_DATE
@@ -18,7 +17,7 @@ from wayline.sources.loading import load_lines
 from wayline.sources.tables import read_table
 from wayline.storage.files import require_apart
 from wayline.storage.output import write_table
-from wayline.storage.scratch import materialize, scratch_scope
+from wayline.storage.scratch import scratch_scope
 
 FLIGHT_IDENTITY = (*FLIGHT_DATE, "unique_carrier", "flight_num", "origin")
 
@@ -39,8 +38,8 @@ def upsert_flights(
     """
     require_apart(spark, output, stored_path, delivery_path)
     reports = _delivered(spark, delivery_path, feeds.FLIGHTS, output)
-    latest = materialize(latest_per_key(reports, FLIGHT_IDENTITY, ["line_id"]).drop("line_id"))
-    merged = upsert(read_table(spark, stored_path, "flights"), latest.frame, FLIGHT_IDENTITY)
+    latest = latest_per_key(reports, FLIGHT_IDENTITY, ["line_id"]).drop("line_id")
+    merged = upsert(read_table(spark, stored_path, "flights"), latest, FLIGHT_IDENTITY)
     return write_table(merged, output, "flights").frame
 
 
@@ -55,13 +54,7 @@ def upsert_places(
     to ``rejected_places``.
     """
     require_apart(spark, output, stored_path, delivery_path)
-    stored = read_table(spark, stored_path, "places")
     versions = _delivered(spark, delivery_path, feeds.PLACES, output)
-    stored_on = F.col("stored_on")
-    fresh = materialize(
-        latest_per_key(versions, ["place_id"], ["modified_on", "line_id"])
-        .join(stored.select("place_id", F.col("modified_on").alias("stored_on")), "place_id", "left")
-        .where(stored_on.isNull() | (F.col("modified_on") >= stored_on))
-        .select(*stored.columns)
-    )
-    return write_table(upsert(stored, fresh.frame, ["place_id"]), output, "places").frame
+    latest = latest_per_key(versions, ["place_id"], ["modified_on", "line_id"]).drop("line_id")
+    merged = upsert(read_table(spark, stored_path, "places"), latest, ["place_id"], "modified_on")
+    return write_table(merged, output, "places").frame

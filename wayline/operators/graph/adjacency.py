@@ -34,13 +34,12 @@ class Adjacency:
                 "spark.sql.codegen.useIdInClassName": "false",
             },
         )
-        fair_share = edges.rows // partitions
-        self._salting = Salting.detect(edges.frame, ["src"], fair_share, at_most=edges.rows)
+        self._salting = Salting.detect(edges.frame, ["src"], partitions, at_most=edges.rows)
 
         rows = edges.read(self.session)
         self._keys = ["src"]
-        if self._salting.hot_hashes:
-            rows = self._salting.spread(rows, ["src"], F.hash("dst"))
+        if self._salting.hot:
+            rows = self._salting.spread(rows, F.hash("dst"))
             self._keys.append(SALT)
         self._edges = rows.repartition(partitions, *self._keys)
 
@@ -54,6 +53,6 @@ class Adjacency:
     def outgoing(self, values: DataFrame) -> DataFrame:
         """Return the edges that leave each ``id`` of ``values``, with its other columns."""
         values = values.withColumnRenamed("id", "src")
-        if self._salting.hot_hashes:
-            values = self._salting.replicate(values, ["src"])
+        if self._salting.hot:
+            values = self._salting.replicate(values)
         return self._edges.join(values.hint("shuffle_hash"), self._keys)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,11 +13,9 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# A key is hot when it holds more rows than this, as estimated from a sample of this share.
-HOT_KEY_ROWS = 200_000
+# Keys are sized from a sample of this share. One with fewer rows than this is never worth splitting.
 HOT_KEY_SAMPLE = 0.01
-# Beyond the largest 1000 keys none can hold 0.1% of the rows, so the rest join unsalted.
-HOT_KEYS_SALTED = 1000
+HOT_KEY_ROWS = 50_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -27,52 +26,61 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Salting:
-    """The hot keys of a table, by their hashes, and into how many parts each is split.
+    """How the hot keys of a table are split: for each number of parts, the hashes of those keys.
 
     The choice affects only where rows are joined, never which: a key that the sample misses or
     that shares a hash with a hot one is still joined in full.
     """
 
-    hot_hashes: Sequence[int] = ()
-    parts: int = 1
+    on: Sequence[str]
+    hot: Mapping[int, list[int]]
 
     @classmethod
     def detect(
-        cls, rows: DataFrame, on: Sequence[str], min_rows: int = 0, at_most: float = math.inf
+        cls,
+        rows: DataFrame,
+        on: Sequence[str],
+        partitions: int | None = None,
+        at_most: float = math.inf,
     ) -> Salting:
-        """Find the keys that hold more than ``HOT_KEY_ROWS`` rows and more than ``min_rows``.
+        """Find the keys that would overfill one of ``partitions``, by default the session's.
 
-        The search is spared if there are known to be ``at_most`` too few rows for such a key.
+        There are fewer such keys than partitions. Each gets parts in proportion to its rows, so
+        that all parts together are a small multiple of the partitions. The search is spared if
+        there are known to be ``at_most`` too few rows for a hot key.
         """
-        hot_rows = max(HOT_KEY_ROWS, min_rows)
-        if at_most <= hot_rows:
-            return cls()
-        limit = hot_rows * HOT_KEY_SAMPLE
-        hot = (
+        if at_most <= HOT_KEY_ROWS:
+            return cls(on, {})
+        partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        largest = dict(
             rows.select(F.xxhash64(*on).alias("key_hash"))
             .sample(fraction=HOT_KEY_SAMPLE, seed=0)
-            .groupBy("key_hash")
-            .agg(F.count("*").alias("sampled"))
-            .where(F.col("sampled") > limit)
-            .orderBy(F.desc("sampled"))
-            .take(HOT_KEYS_SALTED)
+            .rollup("key_hash")
+            .count()
+            .orderBy(F.desc("count"))
+            .take(partitions + 1)
         )
-        if not hot:
-            return cls()
-        return cls([row.key_hash for row in hot], int(4 * hot[0].sampled / limit))
-
-    def spread(self, rows: DataFrame, on: Sequence[str], by: Column) -> DataFrame:
+        fair_share = max(largest.pop(None, 0) / partitions, HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+        hot = defaultdict(list)
+        for key_hash, sampled in largest.items():
+            if sampled > fair_share:
+                hot[2 ** math.ceil(math.log2(4 * sampled / fair_share))].append(key_hash)
+        return cls(on, hot)
+
+    def spread(self, rows: DataFrame, by: Column) -> DataFrame:
         """Deal the rows of each hot key out among its parts, following the number ``by``."""
-        part = F.pmod(by, F.lit(self.parts))
-        return rows.withColumn(SALT, F.when(self._is_hot(on), part).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(by, self._parts()))
 
-    def replicate(self, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its parts."""
-        last = F.when(self._is_hot(on), self.parts - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        if not self.hot:
+            return lookup.withColumn(SALT, F.lit(0))
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
 
-    def _is_hot(self, on: Sequence[str]) -> Column:
-        return F.xxhash64(*on).isin(list(self.hot_hashes))
+    def _parts(self) -> Column:
+        key_hash = F.xxhash64(*self.on)
+        tiers = (F.when(key_hash.isin(hashes), parts) for parts, hashes in self.hot.items())
+        return F.coalesce(*tiers, F.lit(1))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -98,11 +106,13 @@ def join_skewed(
     """
     join = join_null_safe if null_safe else DataFrame.join
     if not (fits_broadcast(lookup) or fits_broadcast(rows)):
+        if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+            raise TypeError("the keys must have the same types on both sides, or their hashes differ")
         salting = Salting.detect(rows, on)
-        if salting.hot_hashes:
+        if salting.hot:
             # The input partition separates even identical rows, and is the same on a retry.
-            spread = salting.spread(rows, on, F.spark_partition_id())
-            return join(spread, salting.replicate(lookup, on), [*on, SALT], how).drop(SALT)
+            spread = salting.spread(rows, F.spark_partition_id())
+            return join(spread, salting.replicate(lookup), [*on, SALT], how).drop(SALT)
     return join(rows, lookup, list(on), how)
 
 

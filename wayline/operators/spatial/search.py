@@ -143,8 +143,8 @@ def _walk(
         )
         salting = Salting.detect(guests, ["cube"], at_most=met.rows)
         sides = (
-            salting.replicate(level.sites, ["cube"]).withColumn("is_probe", F.lit(False)),
-            salting.spread(guests, ["cube"], F.hash(key)).withColumn("is_probe", F.lit(True)),
+            salting.replicate(level.sites).withColumn("is_probe", F.lit(False)),
+            salting.spread(guests, F.hash(key)).withColumn("is_probe", F.lit(True)),
         )
         rows.append(union_all(sides).withColumn("depth", F.lit(depth)))
     return totals, rows

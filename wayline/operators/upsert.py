@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.joins import fits_broadcast, join_null_safe, join_skewed
+from wayline.storage.scratch import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,19 +21,32 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*(name if name in keys else f"_row.{name}" for name in df.columns))
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str | None = None
+) -> DataFrame:
     """Let each row of ``incoming``, one per key, replace all stored rows of its key.
 
-    Null keys equal each other. ``outcome`` tells for every row of the result whether it was
-    ``inserted``, ``updated`` or ``kept``. ``incoming`` is read several times, so it should be a
-    written table; when its keys fit a broadcast, the stored rows are copied without a shuffle.
+    Null keys equal each other. An incoming row whose ``version`` is below a stored one is stale and
+    is left out. ``outcome`` tells for every row of the result whether it was ``inserted``,
+    ``updated`` or ``kept``.
+
+    The keys on both sides are found first, from the key columns alone. Most of a delivery is
+    usually new, so those keys tend to fit a broadcast, and then no whole row is shuffled.
     """
-    incoming_keys = incoming.select(*keys)
-    kept = join_skewed(stored, incoming_keys, keys, "left_anti", null_safe=True)
-
-    stored_keys = stored.select(*keys)
-    if fits_broadcast(incoming_keys):
-        stored_keys = join_null_safe(stored_keys, incoming_keys, keys, "left_semi")
-    known = stored_keys.distinct().withColumn("outcome", F.lit("updated"))
-    changed = join_null_safe(incoming, known, keys, "left").fillna({"outcome": "inserted"})
-    return kept.withColumn("outcome", F.lit("kept")).unionByName(changed)
+    incoming = materialize(incoming).frame
+    age = F.col(version) if version else F.lit(0)
+    offered = incoming.select(*keys, age.alias("_offered"))
+    held = stored
+    if fits_broadcast(offered):
+        held = join_null_safe(stored, offered, keys, "left_semi")
+    held = held.groupBy(*keys).agg(F.max(age).alias("_held"))
+    outcome = F.when(F.col("_offered") < F.col("_held"), "stale").otherwise("updated")
+    matches = join_null_safe(offered, held, keys, "inner").select(*keys, outcome.alias("outcome"))
+    matches = materialize(matches).frame
+
+    replaced = matches.where(F.col("outcome") == "updated").select(*keys)
+    kept = join_skewed(stored, replaced, keys, "left_anti", null_safe=True)
+    changed = join_null_safe(incoming, matches, keys, "left").fillna({"outcome": "inserted"})
+    return kept.withColumn("outcome", F.lit("kept")).unionByName(
+        changed.where(F.col("outcome") != "stale")
+    )

@@ -25,10 +25,19 @@ MEDIAN_DISTANCE = {"median_distance": ("distance", 0.5)}
 P95_CARRIER_DELAY = {"p95_carrier_delay": ("carrier_delay", 0.95)}
 
 
+def is_cancelled() -> Column:
+    """Whether a flight was cancelled; a null flag is no cancellation."""
+    return F.col("cancelled") != 0
+
+
+def is_route(origin: str, dest: str) -> Column:
+    """Whether a flight goes from ``origin`` to ``dest``."""
+    return (F.col("origin") == origin) & (F.col("dest") == dest)
+
+
 def traffic() -> list[Column]:
-    """The aggregates ``flights`` and ``cancellations``; a null flag is no cancellation."""
-    cancelled = F.col("cancelled") != 0
-    return [F.count("*").alias("flights"), F.count_if(cancelled).alias("cancellations")]
+    """The aggregates ``flights`` and ``cancellations``."""
+    return [F.count("*").alias("flights"), F.count_if(is_cancelled()).alias("cancellations")]
 
 
 def flights_per_aircraft(flights: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def route_carrier_counts(
 ) -> DataFrame:
     """Return ``description`` and ``num`` of flights for each carrier row on a route, most first."""
     counts = (
-        flights.where((F.col("origin") == origin) & (F.col("dest") == dest))
+        flights.where(is_route(origin, dest))
         .groupBy(F.col("unique_carrier").alias("code"))
         .agg(F.count("*").alias("num"))
     )

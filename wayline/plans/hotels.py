@@ -58,16 +58,16 @@ def hotels_near_airports(
 ) -> DataFrame:
     """Set the ``hotels`` within ``radius_km`` of every airport against its ``arrivals``.
 
-    A code may be listed at several positions; a hotel near more than one of them counts once.
+    A code may be listed at several positions; a hotel near more than one of them counts once. The
+    airports are a short list that does not grow with the gazetteer, so the work is linear in the
+    places, and only those near an airport are shuffled.
     """
     positions = _airport_positions(airports).distinct()
-    sites = distinct_hotels(places).groupBy(*POSITION).agg(F.count("*").alias("hotels"))
+    entries = places.where(has_valid_position() & is_hotel()).select(*HOTEL_IDENTITY)
     hotels = (
-        spatial.pairs_within(positions, sites, radius_km)
-        .select("iata", *POSITION, "hotels")
-        .distinct()
+        spatial.pairs_within(positions, entries, radius_km)
         .groupBy("iata")
-        .agg(F.sum("hotels").alias("hotels"))
+        .agg(F.count_distinct(*HOTEL_IDENTITY).alias("hotels"))
     )
     arrivals = flights.groupBy(F.col("dest").alias("iata")).agg(F.count("*").alias("arrivals"))
     codes = positions.select("iata").distinct()

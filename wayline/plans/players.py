@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.rows import varies
+from wayline.functions.rows import fan_out, varies
 from wayline.functions.text import binary_flag
-from wayline.operators.joins import side_by_side
+from wayline.operators.joins import union_all
 from wayline.operators.learning.features import CategoryIndex, Scaling, train_test_split
 from wayline.operators.percentiles import exact_percentiles
+from wayline.sources.tables import literal_table
 
 # The counts that an account carries: friends, days active, and plays of each game.
 ACTIVITY = ("friend_count", "lifetime", "game1", "game2", "game3", "game4")
@@ -90,38 +91,31 @@ def player_train_test_split(
 
 def player_feature_profile(players: DataFrame) -> DataFrame:
     """Profile each numeric input: missing values, spread, median and correlation with the label."""
-    labelled = players.select(*NUMBERS, is_subscriber())
-
-    def figures(name: str) -> Column:
-        label = F.when(F.col(name).isNotNull(), F.col(LABEL))
-        spread = F.stddev_samp(name)
-        correlation = F.try_divide(F.covar_samp(name, label), spread * F.stddev_samp(label))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            (F.count("*") - F.count(name)).alias("missing"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-            F.avg(name).alias("mean_value"),
+    pairs = ({"feature": F.lit(name), "value": F.col(name)} for name in NUMBERS)
+    values = players.select(*NUMBERS, is_subscriber()).select(LABEL, fan_out(*pairs))
+
+    label = F.when(F.col("value").isNotNull(), F.col(LABEL))
+    spread = F.stddev_samp("value")
+    correlation = F.try_divide(F.covar_samp("value", label), spread * F.stddev_samp(label))
+    # The bare names give every feature its row even without players.
+    names = literal_table(players.sparkSession, {"feature": "string"}, zip(NUMBERS))
+    figures = (
+        union_all([values, names])
+        .groupBy("feature")
+        .agg(
+            (F.count(LABEL) - F.count("value")).alias("missing"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
             spread.alias("std_dev"),
-            F.when(varies(name) & varies(label), correlation).alias("label_corr"),
-        ).alias(name)
-
-    medians = exact_percentiles(players, {f"median_{name}": (name, 0.5) for name in NUMBERS})
-    profiles = (F.col(name).withField("median_value", F.col(f"median_{name}")) for name in NUMBERS)
-    return (
-        side_by_side(labelled.agg(*map(figures, NUMBERS)), medians)
-        .select(F.inline(F.array(*profiles)))
-        .select(
-            "feature",
-            "missing",
-            "min_value",
-            "max_value",
-            "mean_value",
-            "median_value",
-            "std_dev",
-            "label_corr",
+            F.when(varies("value") & varies(label), correlation).alias("label_corr"),
         )
     )
+    medians = exact_percentiles(values, {"median_value": ("value", 0.5)}, ["feature"])
+    location = ("min_value", "max_value", "mean_value", "median_value")
+    return figures.join(medians, "feature", "left").select(
+        "feature", "missing", *location, "std_dev", "label_corr"
+    )
 
 
 def subscriber_rate_by_segment(players: DataFrame) -> DataFrame:

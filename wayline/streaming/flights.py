@@ -66,6 +66,7 @@ class CancellationRates(StreamJob):
     """Keeps the cancelled share of the departures, ``percentage``, for every listed airport."""
 
     state = "totals"
+    reads = ("origin", "cancelled")
 
     def __init__(self, spark: SparkSession, folder: str, airports: DataFrame):
         super().__init__(spark, folder)
@@ -94,6 +95,7 @@ class DelayMovingAverage(StreamJob):
     """
 
     state = "totals"
+    reads = (*FLIGHT_DATE, "dep_delay")
 
     def __init__(self, spark: SparkSession, folder: str, radius: int = SMOOTHING_DAYS):
         super().__init__(spark, folder)

@@ -48,9 +48,10 @@ def backfill(job: StreamJob, path: str, name: str, batches: int = 3) -> DataFram
     table = read_table(spark, path, name)
     batch_rows = max(1, math.ceil(table.count() / batches))
     partitions = partitions_for(spark, batch_rows)
-    if len(table.inputFiles()) < batches:
+    if len(table.inputFiles()) < max(batches, 2):
         path = scratch_folder(spark, "arrivals")
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / partitions)).parquet(path)
+        writer = table.select(*job.reads).write
+        writer.option("maxRecordsPerFile", math.ceil(batch_rows / partitions)).parquet(path)
         table = read_table(spark, path, name)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     if job.state == "totals":

@@ -43,6 +43,8 @@ class StreamJob(ABC):
 
     # What Spark keeps between batches: nothing, a few totals, or something for every distinct row.
     state: Literal["none", "totals", "rows"] = "none"
+    # The columns of the stream that the job looks at.
+    reads: tuple[str, ...] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
