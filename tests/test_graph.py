@@ -8,6 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, frame, run_duckdb, tuples
+from wayline.operators.graph import paths
 from wayline.operators.graph.adjacency import Adjacency
 from wayline.operators.graph.edges import vertices
 from wayline.operators.graph.pagerank import NotConvergedError, pagerank
@@ -125,6 +126,18 @@ def test_hops_match_a_plain_search(spark, data_dirs, tables):
     assert_rows(QUERIES["hops_from_most_active_user"](spark, data_dirs[tables]), expected)
 
 
+def test_hops_along_very_long_chains_are_exact_and_take_few_jobs(spark, monkeypatch):
+    one_way = [(n, n + 1) for n in range(1200)]
+    two_way = [pair for n in range(2000, 2300) for pair in [(n, n + 1), (n + 1, n)]]
+    bypasses = [(100, 107), (400, 523), (700, 300), (2200, 650), (1100, 2), (5000, 900)]
+    links = [*one_way, *two_way, *bypasses, *((0, n) for n in (2000, 3000, 3001, 3002))]
+    jobs, advance = [], paths._advance
+    monkeypatch.setattr(paths, "_advance", lambda *args: jobs.append(args) or advance(*args))
+    found = social.hops_from_most_active_user(links_frame(spark, links))
+    assert_rows(found, expected_hops(links))
+    assert len(jobs) < 10
+
+
 def assert_reach_is_close(rows, edges):
     adjacent = brute_force.neighbours(edges)
     assert {row.user_id: row.out_degree for row in rows} == {u: len(n) for u, n in adjacent.items()}

@@ -12,6 +12,7 @@ from tests.awkward_tables import as_line, awkward_tables
 from tests.support import assert_rows, run_duckdb, write_parquet, write_text
 from wayline.queries import duckdb_sql
 from wayline.sources import schemas
+from wayline.sources.line_format import REJECT_COLUMNS
 from wayline.sources.tables import load_table, table_path
 from wayline.streaming.flights import (
     AircraftFlightCounts,
@@ -61,7 +62,8 @@ def test_a_stop_between_storing_and_committing_doubles_nothing(spark, data_dirs,
 
     assert_rows(resumed.result(), run_duckdb(duckdb_sql(name), data_dir)[1])
     if isinstance(resumed, LineStreamJob):
-        malformed = kind.line_format.rejects(load_table(spark, data_dir, table)).collect()
+        lines = kind.line_format.classify(load_table(spark, data_dir, table))
+        malformed = lines.where("status = 'malformed'").select(*REJECT_COLUMNS).collect()
         assert malformed
         assert_rows(resumed.rejected(), malformed)
 

@@ -91,12 +91,12 @@ def _gazetteer(
     place_files: str,
     countries: str,
     country_code: str,
-    latitude: str,
-    longitude: str,
+    latitude: float,
+    longitude: float,
     output: str,
 ) -> DataFrame:
     """Answer the place questions from gazetteer files."""
-    centre = Point(float(latitude), float(longitude))
+    centre = Point(latitude, longitude)
     return gazetteer_report(spark, place_files, countries, country_code, centre, output)
 
 
@@ -183,6 +183,7 @@ def _stream(
     arrivals: str,
     folder: str,
     every: str | None = None,
+    partitions: int = 0,
     airports: str | None = None,
 ) -> DataFrame:
     """Catch up with the files in a folder, or keep following it every so often."""
@@ -197,7 +198,7 @@ def _stream(
         stream = line_stream(spark, arrivals)
     else:
         stream = table_stream(spark, arrivals, "flights")
-    job.start(stream, every).awaitTermination()
+    job.start(stream, every, partitions).awaitTermination()
     return job.result()
 
 
@@ -207,11 +208,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in _COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, type=parameter.annotation)
             else:
-                command.add_argument(f"--{parameter.name}", default=parameter.default)
+                kind = str if parameter.default is None else parameter.annotation
+                command.add_argument(f"--{parameter.name}", type=kind, default=parameter.default)
     return parser
 
 

@@ -5,64 +5,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.rows import fan_out, sum_or_zero
 from wayline.operators.graph.adjacency import Adjacency
 from wayline.operators.graph.edges import edge_ends, vertices
 from wayline.operators.joins import join_skewed, union_all
-from wayline.storage.scratch import materialize
+from wayline.storage.scratch import ScratchTable, materialize
 
-# Hops per Spark job. Most vertices are near the source, so later jobs are small and can go further.
-FIRST_HOPS = 4
-MOST_HOPS = 16
+# Steps per Spark job. Most vertices are near the source, so later jobs are small and can go further.
+FIRST_STEPS = 4
+MOST_STEPS = 16
+
+# Shortcuts may cost as many rows as the graph has edges, and this many in any case.
+SHORTCUT_ROWS = 5_000_000
 
 # Sketches of 2^11 registers take at most 2 kB and have a standard error of 2.3%.
 REACH_PRECISION = 11
 
 
-def _with_loops(edges: DataFrame) -> DataFrame:
-    """Return the edges with exactly one from each vertex to itself."""
-    loops = vertices(edges).selectExpr("id AS src", "id AS dst")
-    return edges.select("src", "dst").where("src != dst").unionByName(loops)
-
-
 def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Return each ``id`` with the ``hops`` on its shortest path from any ``id`` of ``sources``.
 
     ``hops`` is null where there is no path. The search is breadth-first and runs until it finds
-    nothing new. After every job the edges into the vertices found are dropped, so the long thin
-    tail of a graph is searched without its bulk. ``edges`` should be a written table.
+    nothing new. After every job the links into the vertices found are dropped, so the thin tail of
+    a graph is searched without its bulk. If that tail proves long, shortcuts double the hops per
+    step for as long as they are cheap. ``edges`` should be a written table.
     """
-    spark = edges.sparkSession
     newest = materialize(sources.selectExpr("id", "0 AS hops", "true AS frontier"))
     found = [newest.frame]
-    links, spent, hops = _with_loops(edges), None, FIRST_HOPS
+    links = _not_into(_links(edges), newest.frame)
+    budget = max(SHORTCUT_ROWS, links.rows)
+    steps, stride = FIRST_STEPS, 1
     while True:
-        reached = found[-1].selectExpr("id AS dst")
-        unexplored = materialize(join_skewed(links, reached, ["dst"], "left_anti"))
-        if spent:
-            spent.discard()
-        with Adjacency(unexplored) as adjacency:
-            state = newest.read(adjacency.session).where("frontier")
-            for _ in range(hops):
-                state = _hop(adjacency, state)
-            newest = materialize(state, frontier=F.count_if("frontier"))
-        found.append(newest.read(spark))
-        links, spent, hops = unexplored.frame, unexplored, min(2 * hops, MOST_HOPS)
+        newest = _advance(links, newest, steps, stride)
+        found.append(newest.read(edges.sparkSession))
         if not newest.metrics["frontier"]:
-            spent.discard()
-            everyone = union_all([edge_ends(edges), *found])
-            return everyone.groupBy("id").agg(F.min("hops").alias("hops"))
+            links.discard()
+            return union_all([edge_ends(edges), *found]).groupBy("id").agg(F.min("hops").alias("hops"))
+
+        spent, ahead = links, links.frame
+        if steps == MOST_STEPS and _two_link_paths(ahead) <= budget:
+            ahead, stride = _with_shortcuts(ahead), 2 * stride
+        links, steps = _not_into(ahead, found[-1]), min(2 * steps, MOST_STEPS)
+        spent.discard()
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    """Return the edges with a ``length`` of 1, and a loop of length 0 at each vertex."""
+    loops = vertices(edges).selectExpr("id AS src", "id AS dst", "0 AS length")
+    return edges.selectExpr("src", "dst", "1 AS length").where("src != dst").unionByName(loops)
+
 
+def _not_into(links: DataFrame, found: DataFrame) -> ScratchTable:
+    return materialize(join_skewed(links, found.selectExpr("id AS dst"), ["dst"], "left_anti"))
 
-def _hop(adjacency: Adjacency, state: DataFrame) -> DataFrame:
-    """Advance the frontier by one edge, while the vertices behind it stay along their loops."""
+
+def _advance(links: ScratchTable, newest: ScratchTable, steps: int, stride: int) -> ScratchTable:
+    """Move the frontier on by ``stride`` hops a step; the vertices behind it stay along their loops."""
+    figures = F.expr("min(hops + length) AS hops"), F.expr(f"min(length) = {stride} AS frontier")
+    with Adjacency(links) as adjacency:
+        state = newest.read(adjacency.session).where("frontier")
+        for _ in range(steps):
+            moves = adjacency.outgoing(state).where("frontier OR length = 0")
+            state = moves.groupBy(F.expr("dst AS id")).agg(*figures)
+        return materialize(state, frontier=F.count_if("frontier"))
+
+
+def _two_link_paths(links: DataFrame) -> float:
+    """Count, from the degrees alone, the rows that :func:`_with_shortcuts` would go through."""
+    ends = fan_out({"id": F.col("src"), "leaves": F.lit(True)}, {"id": F.col("dst"), "leaves": F.lit(False)})
+    through = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS paths")
+    return links.select(ends).groupBy("id").agg(through).agg(sum_or_zero("paths")).first()[0]
+
+
+def _with_shortcuts(links: DataFrame) -> DataFrame:
+    """Link every vertex to all that are at most two links away, by the shortest ``length``."""
+    onward = links.selectExpr("src AS dst", "dst AS end", "length AS rest")
     return (
-        adjacency.outgoing(state)
-        .where("frontier OR src = dst")
-        .groupBy(F.expr("dst AS id"))
-        .agg(
-            F.expr("min(if(src = dst, hops, hops + 1)) AS hops"),
-            F.expr("bool_and(src != dst) AS frontier"),
-        )
+        join_skewed(links, onward, ["dst"])
+        .groupBy("src", F.col("end").alias("dst"))
+        .agg(F.expr("min(length + rest) AS length"))
     )
 
 
@@ -74,7 +95,7 @@ def approx_two_hop_reach(edges: DataFrame) -> DataFrame:
     along its incoming edges, so the work follows the number of edges (Boldi, Rosa and Vigna,
     "HyperANF", 2011). ``edges`` should be a written table.
     """
-    own = edge_ends(edges).distinct().selectExpr("id", "id AS neighbour", "false AS is_edge")
+    own = vertices(edges).selectExpr("id", "id AS neighbour", "false AS is_edge")
     others = edges.selectExpr("src AS id", "dst AS neighbour", "true AS is_edge")
     one_hop = materialize(
         own.unionByName(others)

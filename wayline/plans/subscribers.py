@@ -22,8 +22,10 @@ from wayline.plans.players import (
     usable_players,
     with_flags,
 )
+from wayline.sources.schemas import ddl
 from wayline.sources.tables import literal_table
 from wayline.storage.files import join_path
+from wayline.storage.output import write_tables
 from wayline.storage.scratch import materialize, materialize_for
 from wayline.storage.versions import Versions
 
@@ -37,6 +39,7 @@ PENALTY_CANDIDATES = tuple(
 SCORECARD = LogisticModel({"friend_count": 1, "lifetime": 4}, intercept=-300, scale=100)
 
 INTERCEPT = "intercept"
+_SAVED_COUNTRIES = {"country": "string", "country_index": "bigint"}
 _SAVED_FIGURES = {
     "scaling": "map<string, array<double>>",
     "weights": "map<string, double>",
@@ -80,10 +83,9 @@ class SubscriberModel:
         """Store the model as the next version under ``path``; readers never see half of one."""
         logistic = self.logistic
         row = self.encoder.scaling.columns, logistic.weights, logistic.intercept, logistic.degenerate
+        figures = literal_table(self._spark, _SAVED_FIGURES, [row])
         with Versions(self._spark, path).draft() as folder:
-            self.encoder.countries.table.write.parquet(join_path(folder, "countries"))
-            figures = literal_table(self._spark, _SAVED_FIGURES, [row])
-            figures.write.parquet(join_path(folder, "figures"))
+            write_tables(folder, countries=self.encoder.countries.table, figures=figures)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SubscriberModel:
@@ -91,11 +93,11 @@ class SubscriberModel:
         folder = Versions(spark, path).latest()
         if folder is None:
             raise FileNotFoundError(f"no subscriber model has been saved in {path}")
-        saved = spark.read.parquet(join_path(folder, "figures")).first()
-        countries = CategoryIndex("country", spark.read.parquet(join_path(folder, "countries")))
+        saved = spark.read.schema(ddl(_SAVED_FIGURES)).parquet(join_path(folder, "figures")).first()
+        numbers = spark.read.schema(ddl(_SAVED_COUNTRIES)).parquet(join_path(folder, "countries"))
         weights = {name: saved.weights[name] for name in FEATURES}
         return cls(
-            FeatureEncoder(countries, Scaling(saved.scaling)),
+            FeatureEncoder(CategoryIndex("country", numbers), Scaling(saved.scaling)),
             LogisticModel(weights, saved.intercept, degenerate=saved.degenerate),
         )
 

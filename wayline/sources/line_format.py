@@ -81,13 +81,11 @@ class LineFormat:
             .selectExpr("* EXCEPT (line_text, _texts)", *self._conversions(self.fields))
         )
 
-    def rejects(self, lines: DataFrame) -> DataFrame:
-        """Return the malformed lines unchanged, each with its ``reason``."""
-        malformed = self._content(lines).where(~self._is_record())
-        return malformed.withColumn("reason", self._reason()).select(*REJECT_COLUMNS)
+    def parse(self, lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Return records and malformed lines from one pass, for :func:`separate` to tell apart.
 
-    def records_and_rejects(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Return both in one pass: ``line_text`` and ``reason`` are null for a record."""
+        Only the fields named in ``columns``, by default all, are converted.
+        """
         is_record = F.col("_is_record")
         return (
             self._content(lines)
@@ -99,7 +97,7 @@ class LineFormat:
                 F.when(~is_record, self._reason()).alias("reason"),
                 F.when(is_record, self._texts()).alias("_texts"),
             )
-            .selectExpr(*REJECT_COLUMNS, *self._conversions(columns))
+            .selectExpr(*REJECT_COLUMNS, *self._conversions(columns or self.fields))
         )
 
     def _mark_skipped(self, lines: DataFrame) -> DataFrame:
@@ -166,6 +164,16 @@ class LineFormat:
         return F.coalesce(*reasons)
 
 
+def separate(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the stored output of :meth:`LineFormat.parse` into records and malformed lines.
+
+    Both keep ``file_name`` and ``line_id``; the latter have their ``line_text`` and a ``reason``.
+    """
+    is_record = F.col("reason").isNull()
+    records = parsed.where(is_record).drop("line_text", "reason")
+    return records, parsed.where(~is_record).select(*REJECT_COLUMNS)
+
+
 def _unquote(piece: Column) -> Column:
     return F.replace(F.regexp_replace(piece, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 

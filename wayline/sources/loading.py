@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.sources import feeds
-from wayline.sources.line_format import REJECT_COLUMNS, LineFormat
+from wayline.sources.line_format import LineFormat, separate
 from wayline.sources.lines import is_line_table, read_lines
 from wayline.storage.output import write_table
 from wayline.storage.scratch import materialize
@@ -53,10 +53,8 @@ def load_lines(
     as a columnar table, so later steps neither parse again nor read more than they need.
     A ``strict`` load raises :class:`MalformedLineError` if any line was set aside.
     """
-    columns = list(columns or line_format.fields)
-    parsed = materialize(line_format.records_and_rejects(lines, columns))
-    is_reject = F.col("reason").isNotNull()
-    malformed = parsed.frame.where(is_reject).select(*REJECT_COLUMNS)
+    parsed = materialize(line_format.parse(lines, columns))
+    records, malformed = separate(parsed.frame)
     rejects = write_table(malformed, quarantine, f"rejected_{line_format.name}")
     if rejects.rows and strict:
         line = rejects.frame.orderBy("file_name", "line_id").first()
@@ -66,7 +64,6 @@ def load_lines(
         )
     accepted = parsed.rows - rejects.rows
     logger.info("loaded %d records; set %d lines aside in %s", accepted, rejects.rows, rejects.path)
-    records = parsed.frame.where(~is_reject).select("file_name", "line_id", *columns)
     return Delivery(records, accepted, rejects.rows)
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wayline.session import scoped_settings
-from wayline.sources.line_format import LineFormat
+from wayline.sources.line_format import LineFormat, separate
 from wayline.sources.lines import number_lines, without_line_ids
 from wayline.storage.files import exists, join_path
 from wayline.storage.output import write_table
@@ -96,6 +97,8 @@ class LineStreamJob(StreamJob):
     """A stream of raw lines, whose malformed ones are set aside in the table ``rejected``."""
 
     line_format: LineFormat
+    # The fields that the job uses, by default all.
+    fields: Sequence[str] | None = None
     needs_line_order = False
 
     @abstractmethod
@@ -105,12 +108,13 @@ class LineStreamJob(StreamJob):
     @scratch_scope()
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Set the batch's malformed lines aside and store its records."""
-        lines = self._with_line_ids(batch, batch_id).persist()
+        parsed = self.line_format.parse(self._with_line_ids(batch, batch_id), self.fields).persist()
         try:
-            self.append(self.line_format.rejects(lines), "rejected", batch_id)
-            self.store_records(self.line_format.records(lines), batch_id)
+            records, malformed = separate(parsed)
+            self.append(malformed, "rejected", batch_id)
+            self.store_records(records, batch_id)
         finally:
-            lines.unpersist()
+            parsed.unpersist()
 
     def rejected(self) -> DataFrame:
         """Read the malformed lines met so far."""

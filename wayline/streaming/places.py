@@ -24,6 +24,7 @@ class PlaceWordCounts(LineStreamJob):
     """
 
     line_format = feeds.PLACES
+    fields = ("place_id", "modified_on", "place_name")
     needs_line_order = True
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -24,6 +24,7 @@ class SubscriberScores(LineStreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: LogisticModel = SCORECARD):
         super().__init__(spark, folder)
         self._model = model
+        self.fields = list(dict.fromkeys(["player_id", "gender", "paid_subscriber", *model.weights]))
         schema = "player_id string, line_id bigint, probability double, prediction double"
         self._scores = KeyedTable(spark, self.path("scores"), schema, ["player_id"], ["line_id"])
 
