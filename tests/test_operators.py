@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, final_plan, frame, tuples
 from wayline.functions.dates import is_real_date
 from wayline.operators.cumulative import number_rows
-from wayline.operators.joins import SALT, Salting, join_null_safe, join_skewed, side_by_side
+from wayline.operators.frames import side_by_side
+from wayline.operators.joins import SALT, Salting, join_null_safe, join_skewed
 from wayline.operators.moving_average import centered_moving_average
 from wayline.operators.percentiles import exact_percentiles
 from wayline.operators.sketches import frequent_items

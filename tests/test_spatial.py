@@ -10,7 +10,7 @@ from tests.brute_force import distances_km
 from tests.support import frame, tuples
 from wayline.functions.geo import Point, is_within
 from wayline.operators import spatial
-from wayline.operators.joins import union_all
+from wayline.operators.frames import union_all
 from wayline.operators.spatial import grid, search
 from wayline.session import scoped_settings
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame
 from wayline.session import child_session, partitions_for, scoped_settings
 from wayline.storage.files import OwnedFolder, require_apart
-from wayline.storage.keyed_table import KeyedTable
 from wayline.storage.scratch import materialize, scratch_scope, shared_folder
 from wayline.storage.versions import Versions
+from wayline.streaming.keyed_table import KeyedTable
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -3,9 +3,9 @@
 The layers, from the bottom up:
 
 * ``functions``: column expressions.
-* ``storage``: written tables, scratch space, versioned folders and keyed tables.
-* ``sources``: schemas, stored tables and the raw text feeds.
+* ``storage``: written tables, scratch space and versioned folders.
 * ``operators``: ``DataFrame -> DataFrame`` building blocks that know nothing of the domain.
+* ``sources``: schemas, stored tables and the raw text feeds.
 * ``plans``: the questions of each domain, ``DataFrame -> DataFrame``.
 * ``jobs`` and ``streaming``: programs that take paths, write tables and can be run again.
 * ``queries``: every question and job as a function of ``(spark, data_dir)``.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.geo import Point
-from wayline.operators.joins import side_by_side
+from wayline.operators.frames import side_by_side
 from wayline.plans import places as questions
 from wayline.plans.hotels import hotels_within_radius
 from wayline.session import run_together

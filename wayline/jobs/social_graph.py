@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import sum_or_zero
+from wayline.operators.frames import side_by_side, union_all
 from wayline.operators.graph.edges import top_out_degree, vertices
 from wayline.operators.graph.pagerank import pagerank, top_pagerank
-from wayline.operators.joins import join_skewed, side_by_side, union_all
+from wayline.operators.joins import join_skewed
 from wayline.plans.social import LINK_ENDS, social_edges
 from wayline.sources import feeds
 from wayline.sources.lines import read_lines

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import sum_or_zero
-from wayline.operators.joins import union_all
+from wayline.operators.frames import union_all
 from wayline.plans.quality import offending_flights, violations_per_rule
 from wayline.sources import feeds
 from wayline.sources.line_format import MALFORMED, REJECT_COLUMNS, SKIPPED, WELL_FORMED

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out, sum_or_zero
+from wayline.operators.frames import union_all
 from wayline.operators.graph.adjacency import Adjacency
 from wayline.operators.graph.edges import edge_ends, vertices
-from wayline.operators.joins import join_skewed, union_all
+from wayline.operators.joins import join_skewed
 from wayline.storage.scratch import ScratchTable, materialize
 
 # Steps per Spark job. Most vertices are near the source, so later jobs are small and can go further.

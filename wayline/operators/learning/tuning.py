@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayline.operators.frames import literal_table
 from wayline.operators.joins import join_skewed
 from wayline.operators.learning.evaluation import evaluate_binary
 from wayline.operators.learning.logistic import Penalty
 from wayline.operators.learning.logistic_groups import fit_logistic_groups, log_odds_sql
-from wayline.sources.tables import literal_table
 
 # Mean areas that agree to this many decimals are tied; beyond lies the noise of summing.
 AUC_DECIMALS = 12

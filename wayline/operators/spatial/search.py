@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wayline.functions.geo import AXES, POSITION, cartesian, chord_to_arc
 from wayline.functions.rows import sum_or_zero
-from wayline.operators.joins import SALT, Salting, join_skewed, union_all
+from wayline.operators.frames import union_all
+from wayline.operators.joins import SALT, Salting, join_skewed
 from wayline.operators.spatial import blocks
 from wayline.operators.spatial.grid import Reach, cube_of, levels
 from wayline.storage.scratch import materialize

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out, sum_or_zero
+from wayline.operators.frames import union_all
 from wayline.operators.graph.edges import weighted_edges
 from wayline.operators.graph.pagerank import pagerank
-from wayline.operators.joins import union_all
 from wayline.operators.moving_average import centered_moving_average, daily_totals
 from wayline.operators.ranking import top_per_group
-from wayline.operators.sketches import (
-    merge_quantile_sketches,
-    quantile_sketches,
-    sketched_percentile,
-)
+from wayline.operators.sketches import merge_quantile_sketches, quantile_sketches, sketched_percentile
 from wayline.plans.flights import (
     FLIGHT_DATE,
     FLIGHT_MONTH,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.text import space_separated_pieces, words
-from wayline.operators.joins import one_label_per_code, union_all
+from wayline.operators.frames import union_all
+from wayline.operators.joins import one_label_per_code
 from wayline.operators.percentiles import exact_percentiles
 from wayline.operators.ranking import count_by, top_per_group
 from wayline.operators.sketches import frequent_items

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out, varies
 from wayline.functions.text import binary_flag
-from wayline.operators.joins import union_all
+from wayline.operators.frames import literal_table, union_all
 from wayline.operators.learning.features import CategoryIndex, Scaling, train_test_split
 from wayline.operators.percentiles import exact_percentiles
-from wayline.sources.tables import literal_table
 
 # The counts that an account carries: friends, days active, and plays of each game.
 ACTIVITY = ("friend_count", "lifetime", "game1", "game2", "game3", "game4")

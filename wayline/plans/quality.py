@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.dates import is_bad_clock, is_real_date
 from wayline.functions.rows import fan_out, sum_or_zero
-from wayline.operators.joins import union_all
+from wayline.operators.frames import union_all
 from wayline.plans.flights import DELAY_CAUSES, FLIGHT_DATE
 
 CLOCK_TIMES = ("dep_time", "crs_dep_time", "arr_time", "crs_arr_time")

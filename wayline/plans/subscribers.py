@@ -9,21 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out, varies
+from wayline.operators.frames import literal_table
 from wayline.operators.learning.evaluation import evaluate_binary, roc_curve
 from wayline.operators.learning.features import CategoryIndex, Scaling, fold, standardize_by_group
 from wayline.operators.learning.logistic import LogisticModel, Penalty, fit_logistic
 from wayline.operators.learning.logistic_groups import fit_logistic_groups
 from wayline.operators.learning.tuning import cross_validate
-from wayline.plans.players import (
-    FEATURES,
-    LABEL,
-    SEED,
-    FeatureEncoder,
-    usable_players,
-    with_flags,
-)
+from wayline.plans.players import FEATURES, LABEL, SEED, FeatureEncoder, usable_players, with_flags
 from wayline.sources.schemas import ddl
-from wayline.sources.tables import literal_table
 from wayline.storage.files import join_path
 from wayline.storage.output import write_tables
 from wayline.storage.scratch import materialize, materialize_for

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import upserts, validation
-from wayline.operators.joins import union_all
+from wayline.operators.frames import union_all
 from wayline.plans import players, quality
 from wayline.session import run_together
 from wayline.sources import feeds, loading

@@ -47,11 +47,11 @@ def load_lines(
 ) -> Delivery:
     """Convert ``lines`` and set the malformed ones aside, with reasons.
 
-    They become the table ``rejected_<name of the format>`` in the folder ``quarantine``.
+    They become the table ``rejected_<name of the format>`` in the folder ``quarantine``. If there
+    are any, a ``strict`` load then raises :class:`MalformedLineError`.
 
     The text is read and checked once. The fields named in ``columns``, by default all, are kept
     as a columnar table, so later steps neither parse again nor read more than they need.
-    A ``strict`` load raises :class:`MalformedLineError` if any line was set aside.
     """
     parsed = materialize(line_format.parse(lines, columns))
     records, malformed = separate(parsed.frame)

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayline.sources import schemas
 from wayline.storage.files import join_path
@@ -30,12 +26,3 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of a data folder."""
     return [load_table(spark, data_dir, name) for name in names]
-
-
-def literal_table(
-    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]
-) -> DataFrame:
-    """Make a table of a few numbers and texts, such as a model's weights, in one JVM task."""
-    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
-    parsed = F.from_json(F.lit(text), f"array<struct<{schemas.ddl(columns)}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))

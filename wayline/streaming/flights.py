@@ -9,8 +9,8 @@ from wayline.operators.joins import one_label_per_code
 from wayline.operators.moving_average import centered_moving_average, daily_totals
 from wayline.plans.flights import FLIGHT_DATE, FLIGHT_MONTH, SMOOTHING_DAYS, traffic
 from wayline.sources import feeds, schemas
-from wayline.storage.keyed_table import KeyedTable
 from wayline.streaming.job import LineStreamJob, StreamJob
+from wayline.streaming.keyed_table import KeyedTable
 
 
 class FlightIngest(LineStreamJob):

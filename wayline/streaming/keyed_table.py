@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from wayline.operators.joins import join_null_safe
 from wayline.operators.upsert import latest_per_key
-from wayline.storage.files import (
-    OwnedFolder,
-    exists,
-    is_complete,
-    join_path,
-    list_names,
-    mark_complete,
-)
+from wayline.storage.files import OwnedFolder, exists, is_complete, join_path, list_names, mark_complete
 
 BATCH = "batch_id"
 CHANGES, SNAPSHOTS = "changes", "snapshots"

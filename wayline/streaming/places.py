@@ -9,8 +9,8 @@ from wayline.functions.rows import fan_out
 from wayline.functions.text import words
 from wayline.operators.upsert import latest_per_key
 from wayline.sources import feeds
-from wayline.storage.keyed_table import KeyedTable
 from wayline.streaming.job import LineStreamJob
+from wayline.streaming.keyed_table import KeyedTable
 
 _VERSION = ("modified_on", "line_id")
 

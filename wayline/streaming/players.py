@@ -8,8 +8,8 @@ from wayline.operators.learning.logistic import LogisticModel
 from wayline.operators.upsert import latest_per_key
 from wayline.plans.subscribers import SCORECARD, apply_model
 from wayline.sources import feeds
-from wayline.storage.keyed_table import KeyedTable
 from wayline.streaming.job import LineStreamJob
+from wayline.streaming.keyed_table import KeyedTable
 
 
 class SubscriberScores(LineStreamJob):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wayline.plans.social import LINK_ENDS
 from wayline.sources import feeds
-from wayline.storage.keyed_table import KeyedTable
 from wayline.streaming.job import StreamJob
+from wayline.streaming.keyed_table import KeyedTable
 
 
 class OutDegrees(StreamJob):
