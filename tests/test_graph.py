@@ -85,6 +85,13 @@ def test_ranks_converge_where_rank_circles_and_is_slow_to_settle(spark):
     assert {ranks[100 + n] for n in range(200)} == {min(ranks.values())}
 
 
+def test_ranks_do_not_depend_on_where_they_start(spark):
+    start = frame(spark, "id bigint, score double", [(10, 500.0), (1, 0.0), (404, 9.0)])
+    ranks = pagerank(social.social_edges(links_frame(spark, STAR)), start=start)
+    expected = brute_force.pagerank(brute_force.edge_weights(STAR))
+    assert dict(tuples(ranks.select("id", "pagerank"))) == pytest.approx(expected, rel=RANK_ERROR)
+
+
 def test_unfinished_ranks_are_an_error(spark):
     chain = links_frame(spark, [(n, n + 1) for n in range(40)])
     with pytest.raises(NotConvergedError):

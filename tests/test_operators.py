@@ -18,6 +18,7 @@ from wayline.operators.frames import side_by_side
 from wayline.operators.joins import SALT, Salting, join_null_safe, join_skewed
 from wayline.operators.moving_average import centered_moving_average
 from wayline.operators.percentiles import exact_percentiles
+from wayline.operators.ranking import largest_per_group
 from wayline.operators.sketches import frequent_items
 from wayline.operators.upsert import upsert
 from wayline.plans.airports import aircraft_per_airport, monthly_fleet_sketches
@@ -118,6 +119,12 @@ def test_an_upsert_replaces_all_copies_of_a_hot_key(spark, beyond_broadcast):
     assert_rows(upsert(stored, incoming, ["key"]), expected)
 
 
+def test_any_number_of_ties_share_a_rank(spark, beyond_broadcast):
+    values = [("a", 9)] + [("a", 7)] * 100 + [("a", 5), (None, 3), (None, 3), (None, 2), (None, 1)]
+    ranked = largest_per_group(frame(spark, "key string, n int", values), ["key"], "n", 3, "rank")
+    assert_rows(ranked, [("a", 9, 1)] + [("a", 7, 2)] * 100 + [(None, 3, 1), (None, 3, 1), (None, 2, 3)])
+
+
 def test_figures_combine_even_if_one_is_missing(spark):
     assert_rows(side_by_side(spark.range(7, 8).toDF("a"), spark.range(0).toDF("b")), [(7, None)])
 

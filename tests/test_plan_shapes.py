@@ -55,9 +55,14 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
     assert pushed in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["country_top_words", "worst_weather_delays"])
-def test_leaders_are_picked_before_the_shuffle(plan_of, name):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
+def test_leaders_are_picked_before_the_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of("country_top_words"))
+
+
+def test_tied_leaders_never_pass_through_a_window(plan_of):
+    plan = plan_of("worst_weather_delays")
+    assert "Window" not in plan
+    assert "Exchange hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize(

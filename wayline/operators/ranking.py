@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayline.operators.joins import join_skewed
+from wayline.storage.scratch import materialize
+
 
 def count_by(df: DataFrame, *keys: str) -> DataFrame:
     """Return ``keys`` and ``count``, largest first and then by key; null is a group of its own."""
@@ -14,18 +17,26 @@ def count_by(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def top_per_group(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    k: int,
-    output: str,
-    keep_ties: bool = False,
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, output: str
 ) -> DataFrame:
-    """Keep the first ``k`` rows of each group, with their rank from 1 as ``output``.
+    """Keep the first ``k`` rows of each group, with their position from 1 as ``output``.
+
+    Spark applies the limit in every task before the shuffle, so a hot group sends only its local
+    leaders.
+    """
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn(output, position).where(F.col(output) <= k)
+
+
+def largest_per_group(df: DataFrame, by: Sequence[str], value: str, k: int, output: str) -> DataFrame:
+    """Keep the rows that fewer than ``k`` of their group beat in ``value``, with their rank as ``output``.
 
-    With ``keep_ties``, equal rows share a rank and a group may keep more than ``k``. Spark applies
-    the limit in every task before the shuffle, so a hot group sends only its local leaders.
+    Ties share a rank and may be any number, so the window ranks the distinct values by their
+    counts, and the rows only look their value up. ``df`` should be a written table.
     """
-    rank = F.rank() if keep_ties else F.row_number()
-    ranked = df.withColumn(output, rank.over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col(output) <= k)
+    counts = df.groupBy(*by, value).agg(F.count("*").alias("_tied"))
+    leaders = top_per_group(counts, by, [F.desc(value)], k, output)
+    reached = F.sum("_tied").over(Window.partitionBy(*by).orderBy(F.desc(value)))
+    ranks = leaders.withColumn(output, reached - F.col("_tied") + 1).where(F.col(output) <= k)
+    kept = materialize(ranks.select(*by, value, F.col(output).cast("int"))).frame
+    return join_skewed(df, kept, [*by, value], null_safe=True)

@@ -10,7 +10,7 @@ from wayline.operators.frames import union_all
 from wayline.operators.graph.edges import weighted_edges
 from wayline.operators.graph.pagerank import pagerank
 from wayline.operators.moving_average import centered_moving_average, daily_totals
-from wayline.operators.ranking import top_per_group
+from wayline.operators.ranking import largest_per_group
 from wayline.operators.sketches import merge_quantile_sketches, quantile_sketches, sketched_percentile
 from wayline.plans.flights import (
     FLIGHT_DATE,
@@ -90,8 +90,7 @@ def worst_weather_delays(
         .select("origin", *FLIGHT_DATE, "unique_carrier", "flight_num", "weather_delay")
         .distinct()
     )
-    longest_first = [F.desc("weather_delay")]
-    return top_per_group(delayed, ["origin"], longest_first, k, "delay_rank", keep_ties=True)
+    return largest_per_group(materialize(delayed).frame, ["origin"], "weather_delay", k, "delay_rank")
 
 
 def airport_pagerank(flights: DataFrame) -> DataFrame:
