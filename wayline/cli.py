@@ -183,6 +183,7 @@ def _stream(
     arrivals: str,
     folder: str,
     every: str | None = None,
+    files_per_batch: int = 0,
     partitions: int = 0,
     airports: str | None = None,
 ) -> DataFrame:
@@ -195,9 +196,9 @@ def _stream(
         lookups.append(read_table(spark, airports, "airports"))
     job = kind(spark, folder, *lookups)
     if name in _LINE_STREAMS:
-        stream = line_stream(spark, arrivals)
+        stream = line_stream(spark, arrivals, files_per_batch)
     else:
-        stream = table_stream(spark, arrivals, "flights")
+        stream = table_stream(spark, arrivals, "flights", files_per_batch)
     job.start(stream, every, partitions).awaitTermination()
     return job.result()
 
@@ -213,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, type=parameter.annotation)
             else:
                 kind = str if parameter.default is None else parameter.annotation
-                command.add_argument(f"--{parameter.name}", type=kind, default=parameter.default)
+                option = "--" + parameter.name.replace("_", "-")
+                command.add_argument(option, type=kind, default=parameter.default)
     return parser
 
 

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of a loop uses more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 MIN_ROWS_PER_TASK = 20_000

@@ -14,8 +14,12 @@ from wayline.sources.tables import read_table
 from wayline.storage.scratch import scratch_folder
 from wayline.streaming.job import StreamJob
 
-# How many tasks' partial totals one partition of a small state takes in.
-TASKS_PER_TOTALS_PARTITION = 100
+# The most rows in one batch of a backfill, which is also the most work that a stop can undo.
+MAX_BATCH_ROWS = 2_000_000_000
+
+# What one partition of a state takes in: the partial totals of so many tasks, or so many rows.
+TASKS_PER_STATE_PARTITION = 100
+ROWS_PER_STATE_PARTITION = 50_000_000
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -39,21 +43,27 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def backfill(job: StreamJob, path: str, name: str, batches: int = 3) -> DataFrame:
-    """Feed the stored table ``name`` at ``path`` to a new job in ``batches``; return the result.
+    """Feed the stored table ``name`` at ``path`` to a new job, and return the job's result.
 
-    A stream takes whole files. A table with enough of them is read where it lies, and one with
-    fewer is first divided in scratch space, which a later run cannot resume from.
+    The table arrives in about so many ``batches``, or more if it is huge. A stream takes whole
+    files: a table with enough of them is read where it lies, and one with fewer is first divided
+    in scratch space, which a later run cannot resume from.
     """
     spark = job.spark
     table = read_table(spark, path, name)
-    batch_rows = max(1, math.ceil(table.count() / batches))
-    partitions = partitions_for(spark, batch_rows)
+    rows = max(1, table.count())
+    batches = max(batches, math.ceil(rows / MAX_BATCH_ROWS))
+    tasks = partitions_for(spark, rows // batches)
     if len(table.inputFiles()) < max(batches, 2):
         path = scratch_folder(spark, "arrivals")
         writer = table.select(*job.reads).write
-        writer.option("maxRecordsPerFile", math.ceil(batch_rows / partitions)).parquet(path)
+        writer.option("maxRecordsPerFile", math.ceil(rows / (batches * tasks))).parquet(path)
         table = read_table(spark, path, name)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    if job.state == "totals":
-        partitions = math.ceil(partitions / TASKS_PER_TOTALS_PARTITION)
-    return job.catch_up(table_stream(spark, path, name, files_per_batch), partitions)
+    stream = table_stream(spark, path, name, math.ceil(len(table.inputFiles()) / batches))
+
+    partitions = {
+        "none": tasks,
+        "totals": math.ceil(tasks / TASKS_PER_STATE_PARTITION),
+        "rows": max(tasks, math.ceil(rows / ROWS_PER_STATE_PARTITION)),
+    }
+    return job.catch_up(stream, partitions[job.state])
