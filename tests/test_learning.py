@@ -195,6 +195,14 @@ def test_grouped_fits_cope_with_tiny_lopsided_and_collinear_groups(spark):
         assert brute_force.objective(*groups[name], weights, *penalty) <= best + 1e-4
 
 
+def test_a_group_with_one_label_does_not_hold_up_the_passes(spark, caplog):
+    rows = frame(spark, "name string, a double, y double", [("all pay", -1.0, 1.0), ("all pay", 1.0, 1.0)])
+    models = frame(spark, "name string, penalty double, l1_share double", [("all pay", *PENALTY)])
+    intercept, weight = fit_logistic_groups(rows, models, ["name"], ["a"], "y", max_passes=12).first().weights
+    assert (brute_force.sigmoid(intercept), weight) == pytest.approx((1, 0), abs=1e-4)
+    assert "still moved" not in caplog.text
+
+
 def test_cross_validation_matches_fitting_every_fold_exactly(spark, data_dirs):
     players, _, x, y = training_data(spark, data_dirs["sample"])
     x = brute_force.standardize(x)

@@ -75,7 +75,9 @@ def fit_logistic_groups(
     pass, so they should be a written table with standardised ``features``.
 
     A model is finished, and leaves the passes, once a Newton step moves no weight by more than
-    ``tolerance``; the error left is about the square of that. Without rows its weights stay 0.
+    ``tolerance``; the error left is about the square of that. So is a model whose whole objective
+    falls below that square, as with one label only, where the intercept would grow for ever.
+    Without rows its weights stay 0.
     """
     zeros = F.array_repeat(F.lit(0.0), len(features) + 1)
     state = materialize(
@@ -135,6 +137,7 @@ def _step(state: DataFrame, tolerance: float) -> DataFrame:
     """Accept trial weights that lowered the objective and aim further; else go back halfway."""
     halfway = "zip_with(accepted, trial, (a, b) -> (a + b) / 2)"
     largest_move = "array_max(zip_with(trial, _next, (a, b) -> abs(a - b)))"
+    nothing_to_gain = f"coalesce(_reached <= {tolerance**2}D, false)"
     return (
         state.selectExpr("*", "penalty * l1_share AS l1", "penalty * (1 - l1_share) AS l2")
         .withColumn("_reached", F.expr(_TRIAL_OBJECTIVE))
@@ -144,7 +147,7 @@ def _step(state: DataFrame, tolerance: float) -> DataFrame:
         )
         .withColumns(
             {
-                "finished": F.expr(f"{largest_move} <= {tolerance}D"),
+                "finished": F.expr(f"{largest_move} <= {tolerance}D OR {nothing_to_gain}"),
                 "accepted": F.expr("if(_better, trial, accepted)"),
                 "objective": F.expr("if(_better, _reached, objective)"),
                 "trial": F.col("_next"),
