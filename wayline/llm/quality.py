@@ -32,7 +32,11 @@ SHARE_STEPS = 2000
 
 
 class LanguageReference(NamedTuple):
-    """What is usual in a language; the last of ``word_shares`` is that of all other words."""
+    """What is usual in a language.
+
+    The empty word stands for those of mere punctuation, and the last of ``word_shares`` is that of
+    all words that are not listed.
+    """
 
     common_words: tuple[str, ...]
     word_shares: tuple[float, ...]
@@ -44,13 +48,14 @@ class QualityRules(NamedTuple):
 
     A histogram is judged only if it counts at least ``min_compared_chars`` characters or
     ``min_compared_words`` words. Above that, its limit is widened by ``noise_allowance`` times the
-    divergence that chance alone gives a sample of its size.
+    divergence that chance alone gives so few words. Words set the sample size of both histograms,
+    because characters come in clusters: one long number must not condemn a short text.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.25
     min_compared_chars: int = 100
     min_compared_words: int = 50
     noise_allowance: float = 2.0
@@ -159,7 +164,7 @@ def _common_words(texts: DataFrame, count: int, max_languages: int) -> dict[str,
         .orderBy(F.desc("uses"), "group")
         .limit(max_languages)
     )
-    vocabularies = {row["group"]: tuple(row["words"]) for row in listed.frame.take(max_languages)}
+    vocabularies = {row["group"]: ("", *row["words"]) for row in listed.frame.take(max_languages)}
     listed.discard()
     return vocabularies
 
@@ -200,7 +205,7 @@ def _judge(
 
     counted = np.stack([n_chars, n_words])
     judged = np.isfinite(distances) & (counted >= [[rules.min_compared_chars], [rules.min_compared_words]])
-    allowance = rules.noise_allowance * (bins - 1) / (8 * np.log(2) * np.maximum(counted, 1))
+    allowance = rules.noise_allowance * (bins - 1) / (8 * np.log(2) * np.maximum(n_words, 1))
     limits = np.sqrt(np.square([[rules.max_class_distance], [rules.max_word_distance]]) + allowance)
     findings = {
         "n_words": n_words,
