@@ -32,8 +32,8 @@ from wayline.llm.words import count_words, split_words
 
 SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 
-# The first ids: the token that ends a document and precedes its first word, and that of all rare words.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
+# The first ids: the token that ends a document and precedes its first word, then four for rare words.
+_BOUNDARY, _FIRST_SHAPE, _FIRST_WORD = 0, 1, 5
 _SEEN = np.dtype([("gram", "<i8"), ("target", "<u4"), ("background", "<u4")])
 _TOTALS = np.dtype([("target", "<i8"), ("background", "<i8")])
 
@@ -53,16 +53,17 @@ def cross_entropy_difference(
 
     The vocabulary holds the words that occur twice and make up ``min_word_share`` of the corpus.
     There can be no more than the inverse of that share, which bounds what is broadcast. All other
-    words count as one unknown token. The background's counts are scaled to the size of the target,
-    so that ``prior_weight`` smooths both alike. A document's own counts are left out of the models
-    that score it, so those of the target have no head start.
+    words count by their shape: in capitals or not, and of letters only or not. The background's
+    counts are scaled to the size of the target, so that ``prior_weight`` smooths both alike. A
+    document's own counts are left out of the models that score it, so those of the target have no
+    head start; those of its copies are not, so remove duplicates first.
 
     Every document ends in a boundary token, which is all that a null or empty text has. Repeated
     rows each count and get the same score. A null ``doc_id`` is never in the target. Without any
     target both models are uniform and all scores are 0. Other columns are ignored, and no rows give
     no rows.
     """
-    texts = Input(docs).select(doc_id="bigint", text="string")
+    texts = Input(docs).select(doc_id="bigint", text="string").withColumn("text", F.make_valid_utf8("text"))
     words, corpus_words = _vocabulary(texts, min_word_share)
     size = _FIRST_WORD + len(words)
     vocabulary = docs.sparkSession.sparkContext.broadcast(words)
@@ -103,9 +104,12 @@ def _encode(texts: pa.Array, vocabulary: pa.Array) -> pa.BinaryArray:
         words.append(found)
         lengths.append(np.bincount(owner, minlength=part.stop - part.start))
     lengths = np.concatenate(lengths)
-    places = pc.index_in(pa.chunked_array(words), vocabulary).fill_null(_UNKNOWN - _FIRST_WORD)
-    tokens = np.insert(places.to_numpy() + _FIRST_WORD, np.cumsum(lengths), _BOUNDARY)
-    return cut(tokens, edges_of(lengths + 1))
+    words = pa.chunked_array(words)
+    tokens = pc.index_in(words, vocabulary).fill_null(-1).to_numpy() + _FIRST_WORD
+    is_rare = tokens < _FIRST_WORD
+    rare = pc.ascii_rtrim(words.filter(is_rare), ".,")
+    tokens[is_rare] = _FIRST_SHAPE + 2 * pc.utf8_is_upper(rare).to_numpy() + pc.utf8_is_alpha(rare).to_numpy()
+    return cut(np.insert(tokens, np.cumsum(lengths), _BOUNDARY), edges_of(lengths + 1))
 
 
 def _add_up(seen: np.ndarray) -> np.ndarray:
