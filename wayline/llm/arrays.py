@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 # Text handled at once where a task needs several numbers per byte.
 SLICE_BYTES = 2**19
+# Text handled at once where a task needs a few numbers per word, and a hash table of the words.
+PORTION_BYTES = 2**23
 # An odd multiplier with well-spread bits: 2 ** 64 over the golden ratio.
 HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -87,3 +89,12 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Divide a batch of texts into slices of bounded size, keeping each text whole."""
     return stretches(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+
+
+def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    """Divide a batch of texts evenly into portions, and give Arrow's spare memory back after each."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    total = int(sizes.sum())
+    for portion in stretches(sizes, total // (total // limit + 1) + 1):
+        yield portion
+        pa.default_memory_pool().release_unused()

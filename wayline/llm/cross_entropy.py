@@ -24,6 +24,7 @@ from wayline.llm.arrays import (
     per_item,
     run_edges,
     stable_order,
+    text_portions,
     text_slices,
 )
 from wayline.llm.frames import Input, settle
@@ -71,7 +72,7 @@ def cross_entropy_difference(
 
     @F.arrow_udf("binary")
     def encode(batch: pa.Array) -> pa.Array:
-        return _encode(batch, vocabulary.value)
+        return pa.concat_arrays([_encode(batch[part], vocabulary.value) for part in text_portions(batch)])
 
     # A target id joins its document's block as a row without tokens, which spares a join of the texts.
     marks = Input(target_ids).select(doc_id="bigint").dropna().distinct()

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.arrays import text_slices
+from wayline.llm.arrays import text_portions, text_slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,7 +42,7 @@ def count_words(texts: DataFrame, plain: bool = False) -> DataFrame:
     """
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[portion] for whole in batches for portion in text_portions(whole["text"])):
             for group in batch["group"].unique():
                 own = batch["text"].filter(pc.equal(batch["group"], group))
                 words = pa.chunked_array([split_words(own[part])[0] for part in text_slices(own)])
