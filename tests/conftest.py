@@ -27,14 +27,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class _DataFolders(dict):
+    """Looks for the sample tables only when a test asks for them."""
+
+    def __missing__(self, kind):
+        return {"sample": sample_data("sf0.01")}[kind]
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Data folders by kind: the sample tables, tables full of odd rows, and empty tables."""
-    return {
-        "sample": sample_data("sf0.01"),
-        "awkward": write_data_dir(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_data_dir(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return _DataFolders(
+        awkward=write_data_dir(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_data_dir(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.sources import schemas
@@ -25,7 +26,9 @@ _ARROW_TYPES = {
 
 
 def sample_data(scale: str) -> str:
-    """Return the folder of the sample tables at one scale."""
+    """Return the folder of the sample tables at one scale; without any, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
