@@ -13,7 +13,7 @@ from wayline.session import child_session, partitions_for, scoped_settings
 from wayline.storage.files import OwnedFolder, require_apart
 from wayline.storage.scratch import materialize, scratch_scope, shared_folder
 from wayline.storage.versions import Versions
-from wayline.streaming.keyed_table import KeyedTable
+from wayline.streaming.keyed_table import CountTable, KeyedTable, superseded_folders
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -93,10 +93,21 @@ def test_a_keyed_table_folds_its_changes_and_survives_replays(spark, tmp_path):
         table.upsert(frame(spark, schema, changes.items()), batch)
         expected |= changes
     assert_rows(table.read(), expected.items())
-    assert_rows(table.read(keys=frame(spark, schema, [(None, 0), ("k3", 0)])), [(None, 6), ("k3", 30)])
     assert len(list((tmp_path / "changes").iterdir())) < 7
 
 
+def test_counts_add_up_over_restarts_and_old_folders_are_listed(spark, tmp_path):
+    schema = "key string, count bigint"
+    for batch in range(7):
+        table = CountTable(spark, str(tmp_path / "counts"), schema, ["key"], snapshot_every=2)
+        table.upsert(frame(spark, schema, [("grows", 2), ("cancels", batch - 3)]), batch)
+    assert_rows(table.read(), [("grows", 14)])
+
+    old = [f"changes/{n:010d}" for n in range(4)] + [f"snapshots/{1:010d}"]
+    assert superseded_folders(spark, str(tmp_path)) == [str(tmp_path / "counts" / name) for name in old]
+    assert not any(name in path for name in old for path in table.read().inputFiles())
+
+
 def test_a_keyed_table_ignores_a_half_written_batch(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.upsert(spark.range(1), 0)

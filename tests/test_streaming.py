@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_tables import as_line, awkward_tables
 from tests.support import assert_rows, run_duckdb, write_parquet, write_text
 from wayline.queries import duckdb_sql
+from wayline.queries.catalog import QUERIES
 from wayline.sources import schemas
 from wayline.sources.line_format import REJECT_COLUMNS
 from wayline.sources.tables import load_table, table_path
@@ -22,6 +23,7 @@ from wayline.streaming.flights import (
 )
 from wayline.streaming.inputs import backfill, line_stream, table_stream
 from wayline.streaming.job import LineStreamJob
+from wayline.streaming.keyed_table import KeyedTable
 from wayline.streaming.places import PlaceWordCounts
 from wayline.streaming.players import SubscriberScores
 from wayline.streaming.social import OutDegrees
@@ -68,6 +70,25 @@ def test_a_stop_between_storing_and_committing_doubles_nothing(spark, data_dirs,
         assert_rows(resumed.rejected(), malformed)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stopped_backfill_of_one_file_resumes(spark, data_dirs, tmp_path, monkeypatch, name):
+    kind, data_dir, stored = STREAMS[name][0], data_dirs["awkward"], []
+    store = kind.store
+
+    def store_and_stop_once(job, batch, batch_id):
+        store(job, batch, batch_id)
+        stored.append(batch_id)
+        if stored == [0, 1]:
+            raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(kind, "store", store_and_stop_once)
+    with pytest.raises(StreamingQueryException, match="stopped before the commit"):
+        QUERIES[name](spark, data_dir, str(tmp_path))
+    for _ in range(2):
+        assert_rows(QUERIES[name](spark, data_dir, str(tmp_path)), run_duckdb(duckdb_sql(name), data_dir)[1])
+        assert stored == [0, 1, 1, 2]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_backfill_takes_several_batches(spark, tmp_path, files):
     path = table_path(str(tmp_path), "flights")
@@ -107,11 +128,30 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_a_renamed_place_takes_its_old_words_back(deliver):
-    def version(place_id, name, modified_on):
-        fields = {"place_id": place_id, "place_name": name, "modified_on": modified_on}
-        return as_line({**fields, "latitude": 0, "longitude": 0, "dem": 0}, "places", "\t")
+def version(place_id, name, modified_on="2020-01-01"):
+    fields = {"place_id": place_id, "place_name": name, "modified_on": modified_on}
+    return as_line({**fields, "latitude": 0, "longitude": 0, "dem": 0}, "places", "\t")
 
+
+def test_a_small_batch_of_places_touches_only_its_own(spark, tmp_path, deliver, monkeypatch):
+    deliver(PlaceWordCounts, "a.txt", [version(10**17 + 100 * n, "Mill") for n in range(500)])
+    write_text(tmp_path / "in" / "b.txt", [version(10**17, name) for name in ("Weir", "Zoo", "Pond")])
+    job = PlaceWordCounts(spark, str(tmp_path / "job"))
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "_history")
+        query = job.start(line_stream(spark, str(tmp_path / "in")))
+        query.awaitTermination()
+    assert (query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated) == (3, 1)
+    assert_rows(job.result(), [("Mill", 499), ("Pond", 1)])
+
+
+def test_reports_that_differ_only_in_nulls_or_commas_are_not_copies(spark, tmp_path):
+    routes = [(None, "a"), ("a", None), ("", "a"), ("a,", ""), ("a", ","), ("1:a", None)]
+    path = write_parquet(tmp_path / "f.parquet", "flights", [{"origin": a, "dest": b} for a, b in routes * 2])
+    assert_rows(backfill(AircraftFlightCounts(spark, str(tmp_path / "job")), path, "flights"), [(None, 6)])
+
+
+def test_a_renamed_place_takes_its_old_words_back(deliver):
     first = [version(2, "Mill Pond", "2020-01-01"), version(1, "Old Old Mill", "2020-01-01")]
     assert_rows(deliver(PlaceWordCounts, "b.txt", first), [("Old", 2), ("Mill", 2), ("Pond", 1)])
     second = [version(1, "New Mill", "2020-01-01"), version(2, "Stale", "2019-12-31"), "broken"]

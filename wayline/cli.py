@@ -16,12 +16,14 @@ from wayline.jobs.flight_sql import run_flight_sql
 from wayline.jobs.gazetteer import gazetteer_report
 from wayline.jobs.rank_store import refresh_user_ranks
 from wayline.jobs.social_graph import merge_link_dump, social_graph_report
+from wayline.operators.frames import literal_table
 from wayline.plans.subscribers import SubscriberModel, tune_subscriber_model
 from wayline.queries.catalog import QUERIES
 from wayline.session import build_session
 from wayline.sources.tables import load_tables, read_table
 from wayline.streaming import flights, places, players, social
 from wayline.streaming.inputs import line_stream, table_stream
+from wayline.streaming.keyed_table import superseded_folders
 
 _LINE_STREAMS = {
     "flight-ingest": flights.FlightIngest,
@@ -203,6 +205,13 @@ def _stream(
     return job.result()
 
 
+@_command
+def _superseded(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """List the folders that earlier runs of a stream left behind and that can be expired."""
+    paths = [(path,) for path in superseded_folders(spark, folder)]
+    return _saved(literal_table(spark, {"path": "string"}, paths), output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wayline", description=__doc__)
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")

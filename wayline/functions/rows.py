@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,19 @@ def fan_out(*rows: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def row_digest(dtypes: Iterable[tuple[str, str]]) -> Column:
+    """The SHA-256 of a row's numbers and strings, given by name and type.
+
+    A string is written after its length and null as nothing, so no two rows are written alike.
+    """
+    written = (
+        f"concat(length(`{name}`), ':', `{name}`)" if kind == "string" else f"string(`{name}`)"
+        for name, kind in dtypes
+    )
+    values = ", ".join(f"coalesce({value}, '')" for value in written)
+    return F.expr(f"unhex(sha2(concat_ws(',', {values}), 256))")
+
+
 def sum_or_zero(column: str | Column) -> Column:
     """The sum of the non-null values, and 0 instead of null when there are none."""
     return F.coalesce(F.sum(column), F.lit(0))

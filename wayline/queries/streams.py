@@ -1,4 +1,8 @@
-"""The streams, each fed with a whole stored table in several batches."""
+"""The streams, each fed with a whole stored table in several batches.
+
+A stream keeps its checkpoint and tables in ``folder``, by default scratch space, and a call with the
+folder of a stopped one resumes it.
+"""
 
 from __future__ import annotations
 
@@ -10,44 +14,46 @@ from wayline.streaming import flights, places, players, social
 from wayline.streaming.inputs import backfill
 
 
-def stream_flights_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flights_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest arriving flight lines into a typed table; give its monthly control totals."""
-    job = flights.FlightIngest(spark, scratch_folder(spark, "flight-ingest"))
+    job = flights.FlightIngest(spark, folder or scratch_folder(spark, "flight-ingest"))
     return backfill(job, table_path(data_dir, "flight_lines"), "flight_lines")
 
 
-def stream_flights_per_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flights_per_aircraft(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each aircraft's flight count current, counting a resent report once."""
-    job = flights.AircraftFlightCounts(spark, scratch_folder(spark, "aircraft-counts"))
+    job = flights.AircraftFlightCounts(spark, folder or scratch_folder(spark, "aircraft-counts"))
     return backfill(job, table_path(data_dir, "flights"), "flights")
 
 
-def stream_airport_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_cancellation_rate(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep every listed airport's cancelled share current."""
     airports = load_table(spark, data_dir, "airports")
-    job = flights.CancellationRates(spark, scratch_folder(spark, "cancellation-rates"), airports)
+    job = flights.CancellationRates(spark, folder or scratch_folder(spark, "cancellation-rates"), airports)
     return backfill(job, table_path(data_dir, "flights"), "flights")
 
 
-def stream_delay_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delay_moving_average(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the moving average of departure delay current, revising days as late reports arrive."""
-    job = flights.DelayMovingAverage(spark, scratch_folder(spark, "delay-average"))
+    job = flights.DelayMovingAverage(spark, folder or scratch_folder(spark, "delay-average"))
     return backfill(job, table_path(data_dir, "flights"), "flights")
 
 
-def stream_place_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_place_word_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the word counts of place names current, replacing the words of a renamed place."""
-    job = places.PlaceWordCounts(spark, scratch_folder(spark, "place-words"))
+    job = places.PlaceWordCounts(spark, folder or scratch_folder(spark, "place-words"))
     return backfill(job, table_path(data_dir, "place_lines"), "place_lines")
 
 
-def stream_user_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_out_degrees(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep every user's outward connections current as link dumps arrive."""
-    job = social.OutDegrees(spark, scratch_folder(spark, "out-degrees"))
+    job = social.OutDegrees(spark, folder or scratch_folder(spark, "out-degrees"))
     return backfill(job, table_path(data_dir, "social_lines"), "social_lines")
 
 
-def stream_subscriber_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_subscriber_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one scorecard prediction per player as their records arrive."""
-    job = players.SubscriberScores(spark, scratch_folder(spark, "subscriber-scores"))
+    job = players.SubscriberScores(spark, folder or scratch_folder(spark, "subscriber-scores"))
     return backfill(job, table_path(data_dir, "player_lines"), "player_lines")

@@ -81,10 +81,13 @@ class LineFormat:
             .selectExpr("* EXCEPT (line_text, _texts)", *self._conversions(self.fields))
         )
 
-    def parse(self, lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    def parse(
+        self, lines: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()
+    ) -> DataFrame:
         """Return records and malformed lines from one pass, for :func:`separate` to tell apart.
 
-        Only the fields named in ``columns``, by default all, are converted.
+        Only the fields named in ``columns``, by default all, are converted. Of any further columns
+        of ``lines``, those in ``keep`` stay.
         """
         is_record = F.col("_is_record")
         return (
@@ -93,11 +96,12 @@ class LineFormat:
             .select(
                 "file_name",
                 "line_id",
+                *keep,
                 F.when(~is_record, F.col("line_text")).alias("line_text"),
                 F.when(~is_record, self._reason()).alias("reason"),
                 F.when(is_record, self._texts()).alias("_texts"),
             )
-            .selectExpr(*REJECT_COLUMNS, *self._conversions(columns or self.fields))
+            .selectExpr(*REJECT_COLUMNS, *keep, *self._conversions(columns or self.fields))
         )
 
     def _mark_skipped(self, lines: DataFrame) -> DataFrame:

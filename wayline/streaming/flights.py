@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.rows import row_digest
 from wayline.operators.joins import one_label_per_code
 from wayline.operators.moving_average import centered_moving_average, daily_totals
 from wayline.plans.flights import FLIGHT_DATE, FLIGHT_MONTH, SMOOTHING_DAYS, traffic
@@ -41,8 +42,8 @@ class FlightIngest(LineStreamJob):
 class AircraftFlightCounts(StreamJob):
     """Keeps the ``count`` of distinct reports per ``tail_num``; a resent report counts once.
 
-    A copy may come after any time, so the state holds every report seen. It is spread by the whole
-    row, and counts are combined before they are shuffled by aircraft.
+    A copy may come after any time, so the state holds a digest of every report seen. It is spread by
+    that digest, and counts are combined before they are shuffled by aircraft.
     """
 
     state = "rows"
@@ -53,7 +54,8 @@ class AircraftFlightCounts(StreamJob):
         self._counts = KeyedTable(spark, self.path("counts"), schema, ["tail_num"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates().groupBy("tail_num").count()
+        reports = stream.select("tail_num", row_digest(stream.dtypes).alias("digest"))
+        return reports.dropDuplicates(["digest"]).groupBy("tail_num").count()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.upsert(batch, batch_id)

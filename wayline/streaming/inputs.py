@@ -11,7 +11,7 @@ from wayline.session import partitions_for
 from wayline.sources import schemas
 from wayline.sources.lines import is_line_table, with_file_position
 from wayline.sources.tables import read_table
-from wayline.storage.scratch import scratch_folder
+from wayline.storage.files import exists, is_complete, mark_complete
 from wayline.streaming.job import StreamJob
 
 # The most rows in one batch of a backfill, which is also the most work that a stop can undo.
@@ -43,22 +43,26 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def backfill(job: StreamJob, path: str, name: str, batches: int = 3) -> DataFrame:
-    """Feed the stored table ``name`` at ``path`` to a new job, and return the job's result.
+    """Feed the stored table ``name`` at ``path`` to a job, and return the job's result.
 
     The table arrives in about so many ``batches``, or more if it is huge. A stream takes whole
     files: a table with enough of them is read where it lies, and one with fewer is first divided
-    in scratch space, which a later run cannot resume from.
+    into ``arrivals`` in the job's folder. Either way, a later call for that folder reads the same
+    files, so it resumes where the last one stopped.
     """
     spark = job.spark
     table = read_table(spark, path, name)
     rows = max(1, table.count())
     batches = max(batches, math.ceil(rows / MAX_BATCH_ROWS))
     tasks = partitions_for(spark, rows // batches)
-    if len(table.inputFiles()) < max(batches, 2):
-        path = scratch_folder(spark, "arrivals")
-        writer = table.select(*job.reads).write
-        writer.option("maxRecordsPerFile", math.ceil(rows / (batches * tasks))).parquet(path)
-        table = read_table(spark, path, name)
+    arrivals = job.path("arrivals")
+    has_begun = is_complete(spark, arrivals) or exists(spark, job.path("checkpoint"))
+    if not has_begun and len(table.inputFiles()) < max(batches, 2):
+        writer = table.select(*job.reads).write.mode("overwrite")
+        writer.option("maxRecordsPerFile", math.ceil(rows / (batches * tasks))).parquet(arrivals)
+        mark_complete(spark, arrivals)
+    if is_complete(spark, arrivals):
+        path, table = arrivals, read_table(spark, arrivals, name)
     stream = table_stream(spark, path, name, math.ceil(len(table.inputFiles()) / batches))
 
     partitions = {

@@ -105,10 +105,14 @@ class LineStreamJob(StreamJob):
     def store_records(self, records: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with the typed records of one batch."""
 
+    def parse(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Return the records and the malformed lines of one batch."""
+        return self.line_format.parse(self._with_line_ids(batch, batch_id), self.fields)
+
     @scratch_scope()
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Set the batch's malformed lines aside and store its records."""
-        parsed = self.line_format.parse(self._with_line_ids(batch, batch_id), self.fields).persist()
+        parsed = self.parse(batch, batch_id).persist()
         try:
             records, malformed = separate(parsed)
             self.append(malformed, "rejected", batch_id)

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.operators.joins import join_null_safe
 from wayline.operators.upsert import latest_per_key
 from wayline.storage.files import OwnedFolder, exists, is_complete, join_path, list_names, mark_complete
 
@@ -23,6 +22,9 @@ class KeyedTable:
     follows the batch and not the table, and a batch that is replayed after a failure replaces
     its own first attempt. Among the rows of a key, the one greatest in ``order`` is current;
     by default that of the latest batch.
+
+    An object removes the folders that it wrote itself once they are superseded. Those of earlier
+    runs stay; :func:`superseded_folders` lists them.
     """
 
     def __init__(
@@ -42,47 +44,41 @@ class KeyedTable:
         self._snapshot_every = snapshot_every
         self._written: list[tuple[int, OwnedFolder]] = []
 
-    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """Return the current rows as of the batches before ``before``, or only those of ``keys``."""
-        rows = self._history(before)
-        if keys is not None:
-            rows = join_null_safe(rows, keys.select(*self._keys).distinct(), self._keys, "left_semi")
-        return latest_per_key(rows, self._keys, self._order).drop(BATCH)
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Reduce the stored rows of each key to its current one."""
+        return latest_per_key(rows, self._keys, self._order)
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """Return the current rows as of the batches before ``before``."""
+        return self.fold(self._history(before)).drop(BATCH)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's new and changed rows, at most one per key, and return them as stored."""
-        self._write(changes.withColumn(BATCH, F.lit(batch_id).cast("bigint")), CHANGES, batch_id)
+        self._write(changes, CHANGES, batch_id)
         if batch_id > 0 and batch_id % self._snapshot_every == 0:
             # The running batch may still be replayed, so the snapshot stops short of it.
-            settled = latest_per_key(self._history(batch_id), self._keys, self._order)
+            settled = self.fold(self._history(batch_id))
             self._write(settled, SNAPSHOTS, batch_id - 1)
             # One generation stays for readers that began before the new snapshot.
             self._drop_written(before=batch_id - 1 - self._snapshot_every)
-        return self._read_folders([self._folder(CHANGES, batch_id)]).drop(BATCH)
+        return self._read_folders([_folder(self._path, CHANGES, batch_id)]).drop(BATCH)
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return join_path(self._path, kind, f"{batch_id:010d}")
-
-    def _complete(self, kind: str, after: int, before: float) -> list[int]:
-        names = list_names(self._spark, join_path(self._path, kind))
-        batches = (int(name) for name in names if name.isdigit() and after < int(name) < before)
-        return [batch for batch in batches if is_complete(self._spark, self._folder(kind, batch))]
-
     def _history(self, before: float) -> DataFrame:
-        snapshot = max(self._complete(SNAPSHOTS, -1, before), default=-1)
-        folders = [self._folder(CHANGES, n) for n in self._complete(CHANGES, snapshot, before)]
+        snapshot = max(_complete(self._spark, self._path, SNAPSHOTS, -1, before), default=-1)
+        changes = _complete(self._spark, self._path, CHANGES, snapshot, before)
+        folders = [_folder(self._path, CHANGES, batch_id) for batch_id in changes]
         if snapshot >= 0:
-            folders.append(self._folder(SNAPSHOTS, snapshot))
+            folders.append(_folder(self._path, SNAPSHOTS, snapshot))
         return self._read_folders(folders)
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        folder = self._folder(kind, batch_id)
+        folder = _folder(self._path, kind, batch_id)
         if not exists(self._spark, folder):
             self._written.append((batch_id, OwnedFolder(self._spark, folder)))
-        rows.write.mode("overwrite").parquet(folder)
+        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(folder)
         mark_complete(self._spark, folder)
 
     def _drop_written(self, before: int) -> None:
@@ -90,3 +86,33 @@ class KeyedTable:
             if batch_id < before:
                 folder.remove()
         self._written = [entry for entry in self._written if entry[0] >= before]
+
+
+class CountTable(KeyedTable):
+    """A ``count`` per key, to which a batch adds without reading it; keys that reach 0 vanish."""
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(F.sum("count").alias("count")).where("count != 0")
+
+
+def superseded_folders(spark: SparkSession, job_folder: str) -> list[str]:
+    """List the folders of a stream's keyed tables that can be expired, even while it runs.
+
+    These are all before the last snapshot but one, which stays for readers that are under way.
+    """
+    found = []
+    for table in (join_path(job_folder, name) for name in list_names(spark, job_folder)):
+        for kept in _complete(spark, table, SNAPSHOTS, -1, math.inf)[-2:-1]:
+            for kind, before in ((CHANGES, kept + 1), (SNAPSHOTS, kept)):
+                found += [_folder(table, kind, n) for n in _complete(spark, table, kind, -1, before)]
+    return found
+
+
+def _folder(table: str, kind: str, batch_id: int) -> str:
+    return join_path(table, kind, f"{batch_id:010d}")
+
+
+def _complete(spark: SparkSession, table: str, kind: str, after: int, before: float) -> list[int]:
+    names = list_names(spark, join_path(table, kind))
+    batches = (int(name) for name in names if name.isdigit() and after < int(name) < before)
+    return [batch for batch in batches if is_complete(spark, _folder(table, kind, batch))]

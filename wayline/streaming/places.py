@@ -7,55 +7,41 @@ from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out
 from wayline.functions.text import words
-from wayline.operators.upsert import latest_per_key
 from wayline.sources import feeds
 from wayline.streaming.job import LineStreamJob
-from wayline.streaming.keyed_table import KeyedTable
-
-_VERSION = ("modified_on", "line_id")
+from wayline.streaming.keyed_table import CountTable
+from wayline.streaming.place_names import name_changes
 
 
 class PlaceWordCounts(LineStreamJob):
     """Keeps the ``count`` of every ``word`` over the current names of all places.
 
-    The table ``names`` holds each place's current version: the one modified last, and of those
-    the last line. A newer version takes back the words of the name it replaces, and a stale one
-    changes nothing. A batch rewrites only the places and words that it affects.
+    A place's current version is the one modified last, and of those the last line. A newer version
+    takes back the words of the name it replaces, and a stale one changes nothing. A batch looks up
+    only its own places and stores only what it changes, so it reads no stored table.
     """
 
+    state = "rows"
     line_format = feeds.PLACES
     fields = ("place_id", "modified_on", "place_name")
-    needs_line_order = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        names = (
-            "place_id bigint, modified_on date, line_id bigint, place_name string, replaces string"
-        )
-        self._names = KeyedTable(spark, self.path("names"), names, ["place_id"])
-        self._counts = KeyedTable(spark, self.path("counts"), "word string, count bigint", ["word"])
+        self._counts = CountTable(spark, self.path("counts"), "word string, count bigint", ["word"])
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        position = {"file_path": F.lit(""), "file_block_start": F.lit(0)}
+        missing = position if "line_id" in stream.columns else {"line_id": F.lit(None).cast("bigint")}
+        return name_changes(self.line_format.parse(stream.withColumns(missing), self.fields, list(position)))
+
+    def parse(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch
 
     def store_records(self, records: DataFrame, batch_id: int) -> None:
-        offered = records.select("place_id", *_VERSION, "place_name")
-        known = self._names.read(before=batch_id, keys=offered).select(
-            "place_id", F.struct(*_VERSION).alias("known"), F.col("place_name").alias("replaces")
-        )
-        newer = (
-            latest_per_key(offered, ["place_id"], _VERSION)
-            .join(known, "place_id", "left")
-            .where(F.col("known").isNull() | (F.struct(*_VERSION) > F.col("known")))
-        )
-        renamed = self._names.upsert(newer.drop("known"), batch_id)
-
-        gains = renamed.select(
-            fan_out(
-                {"name": F.col("place_name"), "count": F.lit(1)},
-                {"name": F.col("replaces"), "count": F.lit(-1)},
-            )
-        ).select(F.explode(words("name")).alias("word"), "count")
-        before = self._counts.read(before=batch_id, keys=gains)
-        counts = before.unionByName(gains).groupBy("word").agg(F.sum("count").alias("count"))
-        self._counts.upsert(counts, batch_id)
+        gained = {"name": F.col("name"), "count": F.lit(1)}
+        lost = {"name": F.col("replaces"), "count": F.lit(-1)}
+        uses = records.select(fan_out(gained, lost)).select(F.explode(words("name")).alias("word"), "count")
+        self._counts.upsert(self._counts.fold(uses), batch_id)
 
     def result(self) -> DataFrame:
-        return self._counts.read().where(F.col("count") > 0)
+        return self._counts.read()
