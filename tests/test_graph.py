@@ -8,10 +8,11 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, frame, run_duckdb, tuples
+from wayline.operators.errors import NotConvergedError
 from wayline.operators.graph import paths
 from wayline.operators.graph.adjacency import Adjacency
 from wayline.operators.graph.edges import vertices
-from wayline.operators.graph.pagerank import NotConvergedError, pagerank
+from wayline.operators.graph.pagerank import pagerank
 from wayline.plans import social
 from wayline.queries import duckdb_sql
 from wayline.queries.catalog import QUERIES
@@ -85,6 +86,15 @@ def test_ranks_converge_where_rank_circles_and_is_slow_to_settle(spark):
     assert {ranks[100 + n] for n in range(200)} == {min(ranks.values())}
 
 
+def test_a_score_in_the_thousands_settles_to_the_same_tolerance(spark):
+    ring, fans = 23, 20_000
+    links = [(n, (n + 1) % ring) for n in range(ring)] + [(100 + n, 0) for n in range(fans)]
+    scores = pagerank(social.social_edges(links_frame(spark, links))).where("id < 100").select("id", "score")
+    exact = {n: 1 + 0.15 * 0.85 * fans * 0.85**n / (1 - 0.85**ring) for n in range(ring)}
+    assert exact[0] > 2000
+    assert dict(tuples(scores)) == pytest.approx(exact, abs=1e-4 / 0.15)
+
+
 def test_ranks_do_not_depend_on_where_they_start(spark):
     start = frame(spark, "id bigint, score double", [(10, 500.0), (1, 0.0), (404, 9.0)])
     ranks = pagerank(social.social_edges(links_frame(spark, STAR)), start=start)
@@ -138,6 +148,8 @@ def test_hops_along_very_long_chains_are_exact_and_take_few_jobs(spark, monkeypa
     two_way = [pair for n in range(2000, 2300) for pair in [(n, n + 1), (n + 1, n)]]
     bypasses = [(100, 107), (400, 523), (700, 300), (2200, 650), (1100, 2), (5000, 900)]
     links = [*one_way, *two_way, *bypasses, *((0, n) for n in (2000, 3000, 3001, 3002))]
+    unreachable_hub = [pair for n in range(10_001, 12_401) for pair in [(10_000, n), (n, 10_000)]]
+    links += [*unreachable_hub, *((0, n) for n in range(20_000, 22_500))]
     jobs, advance = [], paths._advance
     monkeypatch.setattr(paths, "_advance", lambda *args: jobs.append(args) or advance(*args))
     found = social.hops_from_most_active_user(links_frame(spark, links))

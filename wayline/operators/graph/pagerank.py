@@ -12,6 +12,7 @@ PageRank computations", 2008), which about halves the passes over the edges.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -19,22 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out
+from wayline.operators.errors import NotConvergedError
 from wayline.operators.graph.adjacency import Adjacency
+from wayline.operators.joins import join_skewed
 from wayline.storage.output import WrittenTable, create_table
-from wayline.storage.scratch import materialize, scratch_folder
+from wayline.storage.scratch import ScratchTable, materialize, scratch_folder
 from wayline.storage.versions import Versions
 
 STEPS = 10
 _STEP_PAIRS = list(combinations_with_replacement(range(STEPS), 2))
 
-# A score may move by one more tolerance for each time it holds this much. Otherwise the steps
-# needed would grow with the largest hub, and rounding alone could keep a huge one moving for ever.
-HUB_SCORE = 1000
-
-
-class NotConvergedError(RuntimeError):
-    """The scores were still moving when the allowed steps ran out."""
-
 
 def pagerank(
     edges: DataFrame,
@@ -47,9 +42,8 @@ def pagerank(
 ) -> DataFrame:
     """Return ``id``, the raw ``score``, and ``pagerank``, scaled to sum to the number of vertices.
 
-    Iteration ends once a step moves no score by more than ``tolerance``, or a large hub's by a
-    like share of itself. Every score then has a relative error of about ``tolerance / reset`` at
-    most.
+    Iteration ends once a step moves no score by more than ``tolerance``. Every score then has a
+    relative error of about ``tolerance / reset`` at most.
 
     ``start`` offers earlier scores (``id``, ``score``) to begin from. Each job's scores are saved
     in the folder ``progress``, and a later call with the same folder carries on from the last of
@@ -60,9 +54,12 @@ def pagerank(
     if resumed := saved.latest():
         start = spark.read.parquet(resumed).select("id", F.col(f"s{STEPS}").alias("score"))
 
-    links = materialize(_with_stays(edges, F.col("weight") if weighted else F.lit(1)))
+    vertices, links = _with_shares(edges, F.col("weight") if weighted else F.lit(1))
+    if start is not None:
+        vertices = materialize(vertices.frame.select("id").join(start, "id", "left"))
+    first_score = "1D" if start is None else "coalesce(score, 1D)"
     with Adjacency(links) as adjacency:
-        state = _first_state(links, start, adjacency)
+        state = vertices.read(adjacency.session).selectExpr("id", f"{first_score} AS score")
         for _ in range(0, max_steps, STEPS):
             with saved.draft() as path:
                 scores = _take_steps(adjacency, state, reset)
@@ -71,10 +68,11 @@ def pagerank(
             estimate = _best_estimate(steps)
             if estimate.largest_change <= tolerance:
                 break
-            state = steps.frame.select("id", "outflow", estimate.score.alias("s0"))
+            state = steps.frame.select("id", estimate.score.alias("score"))
         else:
             raise NotConvergedError(f"scores still move by {estimate.largest_change:g}")
     links.discard()
+    vertices.discard()
 
     ranks = steps.read(spark).select("id", estimate.score.alias("score"))
     return ranks.withColumn("pagerank", F.col("score") / estimate.mean_score)
@@ -85,39 +83,34 @@ def top_pagerank(ranks: DataFrame) -> DataFrame:
     return ranks.select("id", "pagerank").orderBy(F.rint(F.col("pagerank") * -1e9), "id").limit(1)
 
 
-def _with_stays(edges: DataFrame, weight: Column) -> DataFrame:
-    """Add a ``stay`` row from each vertex to itself, whose weight is all the weight leaving it.
+def _with_shares(edges: DataFrame, weight: Column) -> tuple[ScratchTable, ScratchTable]:
+    """Return the vertices, and the edges with the ``share`` of its score that a vertex sends along each.
 
-    Along that row a vertex keeps what it knows from step to step, without a second join.
+    A loop of share 0 at every vertex keeps those without incoming edges in each step's result.
     """
-    moves = edges.select("src", "dst", weight.cast("double").alias("weight"))
-    ends = fan_out(
-        {"src": F.col("src"), "weight": F.col("weight")}, {"src": F.col("dst"), "weight": F.lit(0.0)}
-    )
-    stays = moves.select(ends).groupBy("src").agg(F.sum("weight").alias("weight"))
-    return moves.withColumn("stay", F.lit(False)).unionByName(
-        stays.withColumns({"dst": F.col("src"), "stay": F.lit(True)})
-    )
-
-
-def _first_state(links: WrittenTable, start: DataFrame | None, adjacency: Adjacency) -> DataFrame:
-    columns = ("src AS id", "weight AS outflow")
-    if start is None:
-        return links.read(adjacency.session).where("stay").selectExpr(*columns, "1D AS s0")
-    known = links.frame.where("stay").selectExpr(*columns).join(start, "id", "left")
-    state = known.selectExpr("id", "outflow", "coalesce(score, 1D) AS s0")
-    return materialize(state).read(adjacency.session)
+    moves = materialize(edges.select("src", "dst", weight.cast("double").alias("weight")))
+    ends = fan_out({"id": F.col("src"), "weight": F.col("weight")}, {"id": F.col("dst"), "weight": F.lit(0.0)})
+    vertices = materialize(moves.frame.select(ends).groupBy("id").agg(F.sum("weight").alias("outflow")))
+    shared = join_skewed(moves.frame, vertices.frame.withColumnRenamed("id", "src"), ["src"])
+    loops = vertices.frame.selectExpr("id AS src", "id AS dst", "0D AS share")
+    links = materialize(shared.selectExpr("src", "dst", "weight / outflow AS share").union(loops))
+    moves.discard()
+    return vertices, links
 
 
 def _take_steps(adjacency: Adjacency, state: DataFrame, reset: float) -> DataFrame:
-    """From the scores ``s0``, compute those after each further step as ``s1``, ``s2``, ..."""
-    kept = [F.expr("max(if(stay, weight, NULL)) AS outflow")]
-    for step in range(STEPS):
-        kept.append(F.expr(f"max(if(stay, s{step}, NULL)) AS s{step}"))
-        inflow = f"sum(if(stay, 0D, s{step} * weight / outflow))"
-        score = F.expr(f"{reset}D + {1 - reset}D * {inflow} AS s{step + 1}")
-        state = adjacency.outgoing(state).groupBy(F.expr("dst AS id")).agg(*kept, score)
-    return state
+    """Return the ``score`` of ``state`` as ``s0``, and those after each further step as ``s1``, ``s2``, ...
+
+    A step shuffles one number per message. The steps' results are all partitioned alike, and Spark
+    reuses each one's shuffle when it sets them side by side.
+    """
+    score = F.expr(f"{reset}D + {1 - reset}D * sum(score * share) AS score")
+    states = [state]
+    for _ in range(STEPS):
+        states.append(adjacency.outgoing(states[-1]).groupBy(F.expr("dst AS id")).agg(score))
+    numbered = (scores.selectExpr("id", "score", f"{step} AS step") for step, scores in enumerate(states))
+    columns = (F.expr(f"max(if(step = {step}, score, NULL)) AS s{step}") for step in range(STEPS + 1))
+    return reduce(lambda some, more: some.union(more), numbered).groupBy("id").agg(*columns)
 
 
 def _change(step: int) -> str:
@@ -162,7 +155,7 @@ def _best_estimate(steps: WrittenTable) -> _Estimate:
         scores.append(F.expr(score))
         figures.append(
             f"array(coalesce(avg({score}), 1D), coalesce(sum(abs({change})), 0D), "
-            f"coalesce(max(abs({change}) / (1 + floor(abs(s{STEPS}) / {HUB_SCORE}))), 0D))"
+            f"coalesce(max(abs({change})), 0D))"
         )
     measured = steps.frame.selectExpr(*figures).first()
     estimates = (_Estimate(score, *values) for score, values in zip(scores, measured))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.rows import fan_out, sum_or_zero
+from wayline.functions.rows import fan_out
 from wayline.operators.frames import union_all
 from wayline.operators.graph.adjacency import Adjacency
 from wayline.operators.graph.edges import edge_ends, vertices
@@ -16,8 +16,9 @@ from wayline.storage.scratch import ScratchTable, materialize
 FIRST_STEPS = 4
 MOST_STEPS = 16
 
-# Shortcuts may cost as many rows as the graph has edges, and this many in any case.
-SHORTCUT_ROWS = 5_000_000
+# A vertex is bypassed if at most this many pairs of links meet in it, as is the case along chains.
+MOST_BYPASSES = 9
+DOUBLINGS_PER_JOB = 3
 
 # Sketches of 2^11 registers take at most 2 kB and have a standard error of 2.3%.
 REACH_PRECISION = 11
@@ -28,25 +29,28 @@ def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``hops`` is null where there is no path. The search is breadth-first and runs until it finds
     nothing new. After every job the links into the vertices found are dropped, so the thin tail of
-    a graph is searched without its bulk. If that tail proves long, shortcuts double the hops per
-    step for as long as they are cheap. ``edges`` should be a written table.
+    a graph is searched without its bulk. If that tail proves long, ever longer shortcuts bypass the
+    vertices that have few links, whatever the rest of the graph is like. ``edges`` should be a
+    written table.
     """
     newest = materialize(sources.selectExpr("id", "0 AS hops", "true AS frontier"))
     found = [newest.frame]
     links = _not_into(_links(edges), newest.frame)
-    budget = max(SHORTCUT_ROWS, links.rows)
-    steps, stride = FIRST_STEPS, 1
+    steps, longest = FIRST_STEPS, None
     while True:
-        newest = _advance(links, newest, steps, stride)
+        newest = _advance(links, newest, steps)
         found.append(newest.read(edges.sparkSession))
-        if not newest.metrics["frontier"]:
+        if newest.metrics["nearest"] is None:
             links.discard()
             return union_all([edge_ends(edges), *found]).groupBy("id").agg(F.min("hops").alias("hops"))
 
-        spent, ahead = links, links.frame
-        if steps == MOST_STEPS and _two_link_paths(ahead) <= budget:
-            ahead, stride = _with_shortcuts(ahead), 2 * stride
-        links, steps = _not_into(ahead, found[-1]), min(2 * steps, MOST_STEPS)
+        ahead = [links.frame]
+        for _ in range(DOUBLINGS_PER_JOB if steps == MOST_STEPS else 0):
+            longest = materialize(_bypasses(longest.frame if longest else links.frame.where("length > 0")))
+            ahead.append(longest.frame)
+        # A shortcut may arrive before a shorter path does, but none is shorter than the nearest frontier.
+        settled = found[-1].where(F.col("hops") <= newest.metrics["nearest"])
+        spent, links, steps = links, _not_into(union_all(ahead), settled), min(2 * steps, MOST_STEPS)
         spent.discard()
 
 
@@ -60,32 +64,33 @@ def _not_into(links: DataFrame, found: DataFrame) -> ScratchTable:
     return materialize(join_skewed(links, found.selectExpr("id AS dst"), ["dst"], "left_anti"))
 
 
-def _advance(links: ScratchTable, newest: ScratchTable, steps: int, stride: int) -> ScratchTable:
-    """Move the frontier on by ``stride`` hops a step; the vertices behind it stay along their loops."""
-    figures = F.expr("min(hops + length) AS hops"), F.expr(f"min(length) = {stride} AS frontier")
+def _advance(links: ScratchTable, newest: ScratchTable, steps: int) -> ScratchTable:
+    """Follow the links of the frontier, the vertices that just came nearer; others stay along their loops."""
+    came_nearer = "coalesce(min(hops + length) < min(if(length = 0, hops, NULL)), true)"
+    figures = F.expr("min(hops + length) AS hops"), F.expr(f"{came_nearer} AS frontier")
     with Adjacency(links) as adjacency:
-        state = newest.read(adjacency.session).where("frontier")
+        state = newest.read(adjacency.session)
         for _ in range(steps):
             moves = adjacency.outgoing(state).where("frontier OR length = 0")
             state = moves.groupBy(F.expr("dst AS id")).agg(*figures)
-        return materialize(state, frontier=F.count_if("frontier"))
+        return materialize(state, nearest=F.min(F.when(F.col("frontier"), F.col("hops"))))
 
 
-def _two_link_paths(links: DataFrame) -> float:
-    """Count, from the degrees alone, the rows that :func:`_with_shortcuts` would go through."""
-    ends = fan_out({"id": F.col("src"), "leaves": F.lit(True)}, {"id": F.col("dst"), "leaves": F.lit(False)})
-    through = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS paths")
-    return links.select(ends).groupBy("id").agg(through).agg(sum_or_zero("paths")).first()[0]
-
-
-def _with_shortcuts(links: DataFrame) -> DataFrame:
-    """Link every vertex to all that are at most two links away, by the shortest ``length``."""
-    onward = links.selectExpr("src AS dst", "dst AS end", "length AS rest")
-    return (
-        join_skewed(links, onward, ["dst"])
-        .groupBy("src", F.col("end").alias("dst"))
-        .agg(F.expr("min(length + rest) AS length"))
+def _bypasses(links: DataFrame) -> DataFrame:
+    """Join each two ``links`` that meet in a vertex with few of them into one of their total length."""
+    ends = links.select(
+        fan_out(
+            {"id": F.col("src"), "other": F.col("dst"), "length": F.col("length"), "leaves": F.lit(True)},
+            {"id": F.col("dst"), "other": F.col("src"), "length": F.col("length"), "leaves": F.lit(False)},
+        )
     )
+    pairs = F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS pairs")
+    thin = ends.groupBy("id").agg(pairs).where(F.col("pairs").between(1, MOST_BYPASSES))
+    met = join_skewed(ends, materialize(thin.select("id")).frame, ["id"], "left_semi")
+    arriving = met.where("NOT leaves").selectExpr("id", "other AS src", "length")
+    leaving = met.where("leaves").selectExpr("id", "other AS dst", "length AS rest")
+    paths = arriving.join(leaving, "id").where("src != dst")
+    return paths.groupBy("src", "dst").agg(F.expr("min(length + rest) AS length"))
 
 
 def approx_two_hop_reach(edges: DataFrame) -> DataFrame:
