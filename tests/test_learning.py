@@ -15,9 +15,10 @@ from tests import brute_force
 from tests.awkward_tables import as_line
 from tests.support import assert_rows, frame, tuples, write_text
 from wayline.jobs import learning
+from wayline.operators.errors import NotConvergedError
 from wayline.operators.learning.evaluation import evaluate_binary
-from wayline.operators.learning.features import CategoryIndex, fold
-from wayline.operators.learning.logistic import LogisticModel
+from wayline.operators.learning.features import CategoryIndex, fold, train_test_split
+from wayline.operators.learning.logistic import LogisticModel, fit_logistic
 from wayline.operators.learning.logistic_groups import fit_logistic_groups
 from wayline.plans import subscribers
 from wayline.plans.players import FEATURES, SEED, player_train_test_split
@@ -111,7 +112,16 @@ def test_subscribers_are_predicted_well_on_held_out_lines(spark, data_dirs, tmp_
     quality = spark.read.parquet(str(tmp_path / "quality")).first()
     assert quality.auc == pytest.approx(brute_force.auc(test[:, 1], test[:, 0]))
     assert quality.accuracy == pytest.approx(np.mean(test[:, 0] == test[:, 2]))
-    assert quality.auc > 0.88
+
+    delivered = feeds.PLAYERS.records(spark.read.parquet(lines))
+    accounts = dicts(delivered.withColumn("split", train_test_split("line_id", 0.1, SEED)))
+    held = np.array([player["split"] == "test" for player in accounts])
+    seen = brute_force.country_numbers([player for player in accounts if player["split"] == "train"])
+    x, y = brute_force.player_matrix(accounts, {player["country"]: len(seen) for player in accounts} | seen)
+    x = brute_force.standardize(x, like=x[~held])
+    exact = brute_force.logistic_weights(x[~held], y[~held], *PENALTY)
+    assert held.sum() == len(test)
+    assert quality.auc >= brute_force.auc(brute_force.log_odds(x[held], exact), y[held]) - 0.05
 
 
 def test_one_account_delivered_many_times_does_not_upset_the_split(spark, tmp_path):
@@ -195,12 +205,22 @@ def test_grouped_fits_cope_with_tiny_lopsided_and_collinear_groups(spark):
         assert brute_force.objective(*groups[name], weights, *penalty) <= best + 1e-4
 
 
-def test_a_group_with_one_label_does_not_hold_up_the_passes(spark, caplog):
+def test_a_group_with_one_label_does_not_hold_up_the_passes(spark):
     rows = frame(spark, "name string, a double, y double", [("all pay", -1.0, 1.0), ("all pay", 1.0, 1.0)])
     models = frame(spark, "name string, penalty double, l1_share double", [("all pay", *PENALTY)])
     intercept, weight = fit_logistic_groups(rows, models, ["name"], ["a"], "y", max_passes=12).first().weights
     assert (brute_force.sigmoid(intercept), weight) == pytest.approx((1, 0), abs=1e-4)
-    assert "still moved" not in caplog.text
+
+
+def test_unfinished_fits_are_an_error(spark, monkeypatch):
+    values = [("g", n / 10, float(n % 5 < n / 5)) for n in range(-15, 16)]
+    rows = frame(spark, "name string, a double, y double", values)
+    models = frame(spark, "name string, penalty double, l1_share double", [("g", 0.01, 0.0)])
+    with pytest.raises(NotConvergedError):
+        fit_logistic_groups(rows, models, ["name"], ["a"], "y", max_passes=1)
+    monkeypatch.setattr("wayline.operators.learning.logistic.ITERATION_LIMIT", 1)
+    with pytest.raises(NotConvergedError):
+        fit_logistic(rows, ["a"], "y")
 
 
 def test_cross_validation_matches_fitting_every_fold_exactly(spark, data_dirs):

@@ -11,8 +11,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayline.operators.errors import NotConvergedError
 from wayline.operators.learning.features import assemble
 
+# A fit that is to converge and has not after this many iterations is an error.
+ITERATION_LIMIT = 1000
+
 
 class Penalty(NamedTuple):
     """The elastic net ``strength * (l1_share * sum|w| + (1 - l1_share) * sum(w^2) / 2)``."""
@@ -57,12 +61,13 @@ def fit_logistic(
     features: Sequence[str],
     label: str,
     penalty: Penalty = Penalty(),
-    max_iterations: int = 100,
+    max_iterations: int | None = None,
 ) -> LogisticModel:
     """Minimise mean logistic loss plus ``penalty``, which spares the intercept.
 
     ``features`` should be standardised. With one label only the intercept is infinite, so that
-    the model is certain of that label; without rows it gives even odds.
+    the model is certain of that label; without rows it gives even odds. The fit stops early after
+    ``max_iterations`` if that is given, and otherwise converges or raises :class:`NotConvergedError`.
     """
     if df.isEmpty():
         return LogisticModel(dict.fromkeys(features, 0.0), degenerate=True)
@@ -71,8 +76,10 @@ def fit_logistic(
         labelCol=label,
         regParam=penalty.strength,
         elasticNetParam=penalty.l1_share,
-        maxIter=max_iterations,
+        maxIter=ITERATION_LIMIT if max_iterations is None else max_iterations,
     )
     fitted = estimator.fit(assemble(df.select(*features, label), features))
+    if max_iterations is None and fitted.summary.totalIterations >= ITERATION_LIMIT:
+        raise NotConvergedError(f"the weights still move after {ITERATION_LIMIT} iterations")
     weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
     return LogisticModel(weights, fitted.intercept, degenerate=math.isinf(fitted.intercept))

@@ -12,18 +12,20 @@ The sums grow with the square of the features, so this is meant for a dozen or s
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.operators.joins import join_skewed
+from wayline.operators.errors import NotConvergedError
+from wayline.operators.joins import fits_broadcast, join_skewed
+from wayline.session import partitions_for, scoped_settings
 from wayline.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
+# Sweeps in one pass. A model whose quadratic problem they leave unsolved takes another pass.
 DESCENT_SWEEPS = 60
+# An objective that rises by no more than this share differs only by the order of summing.
+SUMMING_NOISE = 1e-12
 
 # The penalised objective at the trial weights. The intercept is first and goes free.
 _TRIAL_OBJECTIVE = """
@@ -52,6 +54,16 @@ _NEWTON_TARGET = f"""
     )
 """
 
+# The steepest descent that the quadratic model still has at the next weights; 0 at its minimum.
+_SLOPE_LEFT = """
+    array_max(transform(_next, (w, j) -> aggregate(
+        transform(curvature[j], (h, k) -> h * (_next[k] - trial[k])),
+        gradient[j] + if(j = 0, 0D, l2 * w + l1 * sign(w)),
+        (slope, term) -> slope + term,
+        slope -> abs(slope) - if(j > 0 AND w = 0, l1, 0D)
+    )))
+"""
+
 
 def log_odds_sql(features: Sequence[str], weights: str = "weights") -> str:
     """The SQL for a row's log-odds under an array of weights, the intercept first."""
@@ -74,35 +86,32 @@ def fit_logistic_groups(
     its own ``penalty`` and ``l1_share``; several models may share rows. ``rows`` are read in every
     pass, so they should be a written table with standardised ``features``.
 
-    A model is finished, and leaves the passes, once a Newton step moves no weight by more than
-    ``tolerance``; the error left is about the square of that. So is a model whose whole objective
-    falls below that square, as with one label only, where the intercept would grow for ever.
-    Without rows its weights stay 0.
+    A model is finished, and leaves the passes, once a whole and exactly solved Newton step moves no
+    weight by more than ``tolerance``; the error left is about the square of that. So is a model
+    whose objective falls below that square, as with one label only, where the intercept would grow
+    for ever. Without rows its weights stay 0. If a model is unfinished after ``max_passes``, this
+    raises :class:`NotConvergedError`.
     """
     zeros = F.array_repeat(F.lit(0.0), len(features) + 1)
-    state = materialize(
-        models.withColumns(
-            {
-                "_model": F.monotonically_increasing_id(),
-                "accepted": zeros,
-                "objective": F.lit(float("inf")),
-                "trial": zeros,
-                "finished": F.lit(False),
-            }
-        )
-    )
+    start = {"accepted": zeros, "objective": F.lit(float("inf")), "trial": zeros, "finished": F.lit(False)}
+    # ``_point`` names the sums that a model needs. All start at 0, so those of the same rows share theirs.
+    numbered = models.withColumns({"_model": F.monotonically_increasing_id(), **start})
+    state = materialize(numbered.withColumn("_point", F.min("_model").over(Window.partitionBy(*on))))
+
+    # Only the rows are many. Unless they have to be shuffled, a pass is one small plan and one job.
+    partitions = str(partitions_for(rows.sparkSession, state.rows * DESCENT_SWEEPS))
+    one_job = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}
     for _ in range(max_passes):
-        unfinished = state.frame.where("NOT finished").select(*on, "_model", "trial")
-        derivatives = _derivatives(join_skewed(rows, unfinished, on), features, label)
-        stepped = _step(state.frame.join(derivatives, "_model", "left"), tolerance)
+        points = state.frame.where("NOT finished AND _point = _model").select(*on, "_point", "trial")
+        derivatives = _derivatives(join_skewed(rows, points, on), features, label)
+        stepped = _step(state.frame.join(derivatives.hint("shuffle_hash"), "_point", "left"), tolerance)
         previous = state
-        state = materialize(stepped.select(*state.schema.names), left=F.expr("count_if(!finished)"))
+        with scoped_settings(rows.sparkSession, one_job if fits_broadcast(points) else {}):
+            state = materialize(stepped.select(*state.schema.names), left=F.expr("count_if(!finished)"))
         previous.discard()
         if not state.metrics["left"]:
-            break
-    else:
-        logger.warning("%d models still moved after %d passes", state.metrics["left"], max_passes)
-    return state.frame.select(*models.columns, F.expr("if(finished, trial, accepted) AS weights"))
+            return state.frame.select(*models.columns, F.col("trial").alias("weights"))
+    raise NotConvergedError(f"some models still move after {max_passes} passes")
 
 
 def _derivatives(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -124,7 +133,7 @@ def _derivatives(rows: DataFrame, features: Sequence[str], label: str) -> DataFr
                 "_spread": F.expr("_tail / ((1 + _tail) * (1 + _tail))"),
             }
         )
-        .groupBy("_model")
+        .groupBy("_point")
         .agg(
             F.expr("sum(_loss) / count(*) AS loss"),
             F.expr(means(f"_error * {value}" for value in inputs) + " AS gradient"),
@@ -137,20 +146,22 @@ def _step(state: DataFrame, tolerance: float) -> DataFrame:
     """Accept trial weights that lowered the objective and aim further; else go back halfway."""
     halfway = "zip_with(accepted, trial, (a, b) -> (a + b) / 2)"
     largest_move = "array_max(zip_with(trial, _next, (a, b) -> abs(a - b)))"
+    at_minimum = f"_better AND {largest_move} <= {tolerance}D AND {_SLOPE_LEFT} <= {tolerance**2}D"
     nothing_to_gain = f"coalesce(_reached <= {tolerance**2}D, false)"
     return (
         state.selectExpr("*", "penalty * l1_share AS l1", "penalty * (1 - l1_share) AS l2")
         .withColumn("_reached", F.expr(_TRIAL_OBJECTIVE))
-        .withColumn("_better", F.expr("coalesce(_reached <= objective, false)"))
+        .withColumn("_better", F.expr(f"coalesce(_reached <= objective * {1 + SUMMING_NOISE}D, false)"))
         .withColumn(
             "_next", F.expr(f"if(loss IS NULL, trial, if(_better, {_NEWTON_TARGET}, {halfway}))")
         )
         .withColumns(
             {
-                "finished": F.expr(f"{largest_move} <= {tolerance}D OR {nothing_to_gain}"),
+                "finished": F.expr(f"loss IS NULL OR {at_minimum} OR {nothing_to_gain}"),
                 "accepted": F.expr("if(_better, trial, accepted)"),
                 "objective": F.expr("if(_better, _reached, objective)"),
-                "trial": F.col("_next"),
+                "trial": F.expr(f"if({nothing_to_gain}, trial, _next)"),
+                "_point": F.col("_model"),
             }
         )
     )

@@ -89,7 +89,7 @@ def subscriber_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge that model on the 10% of the delivered players that it did not learn from."""
+    """Judge that model on its held-out lines; an account delivered twice may also be in training."""
     return _holdout_run(spark, data_dir).quality
 
 
