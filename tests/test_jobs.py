@@ -6,6 +6,7 @@ All lines, including the corrupted ones, are made up for the tests.
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,7 @@ from wayline.jobs.rank_store import RankStore, refresh_user_ranks
 from wayline.operators.graph import pagerank
 from wayline.plans.airports import aircraft_per_airport
 from wayline.plans.social import social_edges
+from wayline.queries.catalog import QUERIES
 from wayline.sources import schemas
 
 
@@ -114,6 +116,38 @@ def test_a_dump_file_counts_once_despite_reruns_and_stops(spark, tmp_path, monke
     assert_rows(spark.read.parquet(str(newest / "vertices")), [(1,), (2,), (5,)])
 
 
+def test_dump_files_of_one_name_both_count_and_each_only_once(spark, tmp_path):
+    def merge(folders):
+        dump, store = str(tmp_path / "in" / folders / "links.dat"), str(tmp_path / "store")
+        return social_graph.merge_link_dump(frame(spark, schemas.SOCIAL_LINKS, []), dump, store)
+
+    write_text(tmp_path / "in" / "d1" / "links.dat", ["1|2"])
+    write_text(tmp_path / "in" / "d2" / "links.dat", ["1|2", "3|4"])
+    merge("d1")
+    for folders in ("d2", "d1", "*"):
+        assert_rows(merge(folders), [(1, 2, 1, 2), (3, 4, 0, 1)])
+
+
+def test_files_of_one_name_are_validated_apart(spark, tmp_path, read):
+    for folder in ("d1", "d2"):
+        write_text(tmp_path / "in" / folder / "links.dat", ["1|x"])
+    for folders in ("d1", "d2", "*"):
+        paths = {"social_lines": str(tmp_path / "in" / folders / "links.dat")}
+        report = validation.validate_feeds(spark, paths, str(tmp_path / "out" / "quarantine"))
+    assert_rows(report.select("file_name", "malformed"), [("links.dat", 1)] * 2)
+    assert sorted(row.file_path.split("/")[-2] for row in read("quarantine").collect()) == ["d1", "d2"]
+
+
+def test_the_reports_leave_no_scratch_table_and_their_views_still_work(spark, data_dirs):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/table-*"))
+    flights = QUERIES["air_traffic_report"](spark, data_dirs["awkward"]).first().flights
+    QUERIES["gazetteer_report"](spark, data_dirs["awkward"])
+    assert set(shared.glob("*/table-*")) == before
+    assert spark.table("airtraffic").count() == flights
+    assert not any(spark.table(name).isEmpty() for name in ("carriers", "airports", "country_codes"))
+
+
 def test_a_stopped_rank_refresh_keeps_the_old_ranks_and_resumes(spark, tmp_path, monkeypatch):
     old_links, new_links = [(0, 1), (1, 0), (1, 2)], [(n, n + 1) for n in range(2, 25)]
     stored = frame(spark, schemas.SOCIAL_LINKS, old_links)
@@ -151,7 +185,7 @@ def test_the_quarantine_holds_each_malformed_line_once(spark, tmp_path, read):
         return validation.validate_feeds(spark, paths, str(tmp_path / "out" / "quarantine"))
 
     write_text(tmp_path / "in" / "b.dat", ["1|2", " 1|x ", "(1 row)", " 1|x "])
-    assert_rows(validate(), [("social_lines", "b.dat", 4, 1, 1, 2, 2)])
+    assert_rows(validate().drop("file_path"), [("social_lines", "b.dat", 4, 1, 1, 2, 2)])
     validate()
     write_text(tmp_path / "in" / "a.dat", ["|"])
     validate()

@@ -13,10 +13,12 @@ from wayline.session import run_together
 from wayline.sources.loading import load_lookup, load_places
 from wayline.storage.files import require_apart
 from wayline.storage.output import write_table, write_tables
+from wayline.storage.scratch import scratch_scope
 
 _FIELDS = ("place_name", "latitude", "longitude", "country_code", "dem")
 
 
+@scratch_scope()
 def gazetteer_report(
     spark: SparkSession,
     places_path: str,
@@ -43,7 +45,9 @@ def gazetteer_report(
         output,
         elevations=questions.country_elevations(places, country_code),
         word_counts=questions.place_name_word_counts(places),
+        country_codes=countries.records,
     )
+    written["country_codes"].frame.createOrReplaceTempView("country_codes")
 
     prefix = country_code.lower()
     heights = questions.mean_elevation(written["elevations"].frame).toDF(

@@ -14,11 +14,11 @@ from wayline.operators.graph.pagerank import pagerank, top_pagerank
 from wayline.operators.joins import join_skewed
 from wayline.plans.social import LINK_ENDS, social_edges
 from wayline.sources import feeds
-from wayline.sources.lines import read_lines
+from wayline.sources.lines import file_digests, read_lines
 from wayline.sources.loading import load_lines, load_links
 from wayline.storage.files import join_path, require_apart
 from wayline.storage.output import WrittenTable, write_table, write_tables
-from wayline.storage.scratch import scratch_scope
+from wayline.storage.scratch import materialize, scratch_scope
 from wayline.storage.versions import Versions
 
 
@@ -61,27 +61,29 @@ def merge_link_dump(initial_links: DataFrame, dump_path: str, store: str) -> Dat
     """Add the files of a dump to the graph in ``store``, which starts from ``initial_links``.
 
     Returns the edges with their ``weight``, and their ``old_weight`` before the last merge that
-    added a file. Files are known by name and count once, however often they are offered. The
-    edges, the vertices and the list of applied files are published together as one version, so a
-    run that stops midway has changed nothing.
+    added a file. A file is known by its name and content together, and counts once, however often
+    and in whatever folder it is offered. The edges, the vertices and the list of applied files are
+    published together as one version, so a run that stops midway has changed nothing.
     """
     spark = initial_links.sparkSession
     require_apart(spark, store, dump_path)
     versions = Versions(spark, store)
-    lines = read_lines(spark, dump_path)
+    lines = read_lines(spark, dump_path, with_paths=True)
+    identity = ["file_name", "digest"]
+    offered = file_digests(lines).groupBy(identity).agg(F.min("file_path").alias("file_path"))
 
     if current := versions.latest():
         edges = spark.read.parquet(join_path(current, "edges"))
         applied = spark.read.parquet(join_path(current, "applied_files"))
-        lines = join_skewed(lines, applied, ["file_name"], "left_anti")
-        if lines.isEmpty():
-            return edges
     else:
-        edges = social_edges(initial_links)
-        applied = lines.select("file_name").limit(0)
+        edges, applied = social_edges(initial_links), offered.limit(0)
+    new_files = materialize(offered.join(applied, identity, "left_anti"))
+    if current and not new_files.rows:
+        return edges
 
     with versions.draft() as folder:
-        links = load_lines(lines, feeds.SOCIAL_LINKS, folder).records
+        new_lines = join_skewed(lines, new_files.frame, ["file_path"], "left_semi")
+        links = load_lines(new_lines, feeds.SOCIAL_LINKS, folder).records
         before = edges.withColumn("old_weight", F.col("weight"))
         added = links.select(*LINK_ENDS, F.lit(1)).toDF("src", "dst", "weight")
         merged = (
@@ -90,9 +92,5 @@ def merge_link_dump(initial_links: DataFrame, dump_path: str, store: str) -> Dat
             .agg(sum_or_zero("old_weight").alias("old_weight"), F.sum("weight").alias("weight"))
         )
         edges = write_table(merged, folder, "edges").frame
-        write_tables(
-            folder,
-            vertices=vertices(edges),
-            applied_files=applied.union(lines.select("file_name").distinct()),
-        )
+        write_tables(folder, vertices=vertices(edges), applied_files=applied.unionByName(new_files.frame))
     return edges

@@ -31,13 +31,14 @@ FEEDS = (*FEED_FORMATS, LOOKUP_FEED)
 def validate_feeds(spark: SparkSession, paths: Mapping[str, str], quarantine: str) -> DataFrame:
     """Check the deliveries at ``paths``, by feed name, and account for the lines of every file.
 
-    Returns per ``feed`` and ``file_name`` the ``line_count``, its split into ``well_formed``,
-    ``skipped`` and ``malformed``, and the id of the ``first_malformed`` line. Malformed lines are
-    added unchanged to the table ``quarantine``, with a reason, unless they are there already.
+    Returns per file its ``feed``, ``file_name`` and ``line_count``, the split of that into
+    ``well_formed``, ``skipped`` and ``malformed``, the id of the ``first_malformed`` line, and its
+    ``file_path``. Malformed lines are added unchanged to the table ``quarantine``, with their file
+    and a reason, unless they are there already.
     """
     require_apart(spark, quarantine, *paths.values())
     classified = union_all(
-        _classify(feed, read_lines(spark, path, number_by="file")).withColumn("feed", F.lit(feed))
+        _classify(feed, read_lines(spark, path, "file", with_paths=True)).withColumn("feed", F.lit(feed))
         for feed, path in paths.items()
     )
 
@@ -45,13 +46,13 @@ def validate_feeds(spark: SparkSession, paths: Mapping[str, str], quarantine: st
     is_malformed = F.col("status") == MALFORMED
     details = (F.when(is_malformed, F.col(name)).alias(name) for name in ("line_id", "line_text"))
     tally = materialize(
-        classified.select("feed", "file_name", "status", "reason", *details)
-        .groupBy("feed", "status", *REJECT_COLUMNS)
+        classified.select("feed", "file_path", "file_name", "status", "reason", *details)
+        .groupBy("feed", "file_path", "status", *REJECT_COLUMNS)
         .count()
     ).frame
 
-    _add_to_quarantine(tally.where(is_malformed).select("feed", *REJECT_COLUMNS), quarantine)
-    return tally.groupBy("feed", "file_name").agg(
+    _add_to_quarantine(tally.where(is_malformed).select("feed", "file_path", *REJECT_COLUMNS), quarantine)
+    report = tally.groupBy("feed", "file_name", "file_path").agg(
         F.sum("count").alias("line_count"),
         *(
             sum_or_zero(F.when(F.col("status") == status, F.col("count"))).alias(status)
@@ -59,6 +60,7 @@ def validate_feeds(spark: SparkSession, paths: Mapping[str, str], quarantine: st
         ),
         F.min("line_id").alias("first_malformed"),
     )
+    return report.selectExpr("* EXCEPT (file_path)", "file_path")
 
 
 def _classify(feed: str, lines: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def _add_to_quarantine(malformed: DataFrame, quarantine: str) -> None:
     spark = malformed.sparkSession
     if exists(spark, quarantine):
         held = spark.read.schema(malformed.schema).parquet(quarantine)
-        malformed = malformed.join(held, ["feed", "file_name", "line_id", "line_text"], "left_anti")
+        malformed = malformed.join(held, ["feed", "file_path", "line_id", "line_text"], "left_anti")
     malformed.write.mode("append").parquet(quarantine)
 
 

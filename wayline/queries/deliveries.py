@@ -49,7 +49,7 @@ def players_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file, quarantine its malformed lines and account for all of them."""
     paths = {feed: table_path(data_dir, feed) for feed in validation.FEEDS}
-    return validation.validate_feeds(spark, paths, scratch_folder(spark, "quarantine"))
+    return validation.validate_feeds(spark, paths, scratch_folder(spark, "quarantine")).drop("file_path")
 
 
 def flight_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:

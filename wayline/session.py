@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -81,7 +82,7 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     """Run independent Spark actions side by side, so that one's last stage idles no executors."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in futures.items()}

@@ -21,20 +21,33 @@ def is_line_table(path: str) -> bool:
 
 
 def read_lines(
-    spark: SparkSession, path: str, number_by: Literal["file", "delivery"] | None = None
+    spark: SparkSession,
+    path: str,
+    number_by: Literal["file", "delivery"] | None = None,
+    with_paths: bool = False,
 ) -> DataFrame:
     """Read a delivery.
 
     A line table brings its own ids. Numbering the lines of text files costs a copy of them, so
     their ``line_id`` is null unless the caller asks to ``number_by`` each ``"file"`` or through
     the whole ``"delivery"``, in which files follow each other by path.
+
+    ``with_paths`` adds ``file_path``, which tells apart the text files of one name. The files in a
+    line table have no other path than their name.
     """
     if is_line_table(path):
-        return spark.read.schema(schemas.ddl(schemas.LINES)).parquet(path)
-    lines = with_file_position(spark.read.text(path))
-    if number_by:
-        return number_lines(lines, each_file=number_by == "file")
-    return without_line_ids(lines)
+        lines = spark.read.schema(schemas.ddl(schemas.LINES)).parquet(path)
+        lines = lines.withColumn("file_path", F.col("file_name"))
+    else:
+        lines = with_file_position(spark.read.text(path))
+        lines = number_lines(lines, each_file=number_by == "file") if number_by else without_line_ids(lines)
+    return lines if with_paths else lines.drop("file_path")
+
+
+def file_digests(lines: DataFrame) -> DataFrame:
+    """Return ``file_path``, ``file_name`` and a ``digest`` of each file's lines, whatever their order."""
+    sums = (F.sum(F.xxhash64(F.lit(seed), "line_text").cast("decimal(38)")) for seed in range(2))
+    return lines.groupBy("file_path", "file_name").agg(F.concat_ws(":", F.count("*"), *sums).alias("digest"))
 
 
 def with_file_position(text: DataFrame) -> DataFrame:
@@ -51,9 +64,9 @@ def number_lines(positioned: DataFrame, first: int = 1, each_file: bool = False)
     """Give the output of :func:`with_file_position` consecutive ids, from ``first`` on."""
     restart = ["file_path"] if each_file else []
     numbered = number_rows(positioned, "line_id", ["file_path", "file_block_start"], restart)
-    return numbered.withColumn("line_id", F.col("line_id") + first).select(*schemas.LINES)
+    return numbered.withColumn("line_id", F.col("line_id") + first).select(*schemas.LINES, "file_path")
 
 
 def without_line_ids(positioned: DataFrame) -> DataFrame:
     """Give the output of :func:`with_file_position` null ids, where order does not matter."""
-    return positioned.withColumn("line_id", F.lit(None).cast("bigint")).select(*schemas.LINES)
+    return positioned.withColumn("line_id", F.lit(None).cast("bigint")).select(*schemas.LINES, "file_path")

@@ -76,6 +76,12 @@ def load_flights(
     return delivery
 
 
+def name_flight_files(spark: SparkSession, path: str) -> None:
+    """Let ``airtraffic`` stand for the records of flight CSV files, which SQL then parses as it reads."""
+    records = feeds.FLIGHTS.records(read_lines(spark, path))
+    records.drop("file_name", "line_id").createOrReplaceTempView(FLIGHTS_VIEW)
+
+
 def load_lookup(
     spark: SparkSession, path: str, table: str, quarantine: str, strict: bool = False
 ) -> Delivery:
