@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan, frame, tuples
 from wayline.functions.dates import is_real_date
-from wayline.operators.cumulative import number_rows
+from wayline.operators.cumulative import number_rows, with_bands
 from wayline.operators.frames import side_by_side
 from wayline.operators.joins import SALT, Salting, join_null_safe, join_skewed
+from wayline.operators.learning.evaluation import evaluate_binary
 from wayline.operators.moving_average import centered_moving_average
 from wayline.operators.percentiles import exact_percentiles
 from wayline.operators.ranking import largest_per_group
+from wayline.operators.regression import least_squares
+from wayline.operators.sieve import Sieve
 from wayline.operators.sketches import frequent_items
 from wayline.operators.upsert import upsert
 from wayline.plans.airports import aircraft_per_airport, monthly_fleet_sketches
@@ -119,6 +122,31 @@ def test_an_upsert_replaces_all_copies_of_a_hot_key(spark, beyond_broadcast):
     assert_rows(upsert(stored, incoming, ["key"]), expected)
 
 
+def test_a_sieve_holds_back_all_keys_and_few_strangers(spark):
+    sieve, rows = Sieve(spark.range(0, 100_000, 20), ["id"], 5000), spark.range(100_000)
+    suspects = {row.id for row in sieve.suspects(rows).collect()}
+    assert suspects >= set(range(0, 100_000, 20)) and len(suspects) < 6000
+    assert sieve.strangers(rows).count() == 100_000 - len(suspects)
+
+
+def test_scores_that_crowd_together_are_spread_over_all_bands(spark):
+    count = 200_000
+    scores = spark.range(count).selectExpr("id % 2 AS label", f"-0.4D + id * 0.001D / {count} AS log_odds")
+    sizes = [row["count"] for row in with_bands(scores, "log_odds").groupBy("_band").count().collect()]
+    assert len(sizes) == 32 and max(sizes) < 1.5 * count / 32
+    assert evaluate_binary(scores, "label").first().auc == pytest.approx(0.5 + 1 / count, abs=1e-12)
+
+
+@pytest.mark.parametrize("by", [[], ["name"]])
+def test_one_huge_value_does_not_hide_the_residuals(spark, by):
+    rng = np.random.default_rng(0)
+    x = np.append(rng.integers(-10, 90, 500), 999_999_999)
+    y = np.append(x[:-1] + rng.integers(-17, 18, 500), 999_999_999)
+    rows = frame(spark, "name string, x int, y int", [(None, *pair) for pair in zip(x.tolist(), y.tolist())])
+    expected = np.sqrt(np.mean((y - np.polyval(np.polyfit(x, y, 1), x)) ** 2))
+    assert least_squares(rows, ["x"], "y", by).first().rmse == pytest.approx(expected)
+
+
 def test_any_number_of_ties_share_a_rank(spark, beyond_broadcast):
     values = [("a", 9)] + [("a", 7)] * 100 + [("a", 5), (None, 3), (None, 3), (None, 2), (None, 1)]
     ranked = largest_per_group(frame(spark, "key string, n int", values), ["key"], "n", 3, "rank")

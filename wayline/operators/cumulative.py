@@ -7,6 +7,8 @@ those before it.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,16 +21,34 @@ from wayline.storage.scratch import materialize
 # monotonically_increasing_id keeps the partition above this many bits of row count.
 _ROW_ID_BITS = 33
 
+BANDS_PER_PARTITION = 4
 
-def _band(df: DataFrame, column: str) -> Column:
-    """A number that never falls as ``column`` rises and takes few values.
 
-    32-bit integers fall into at most 65,536 bands of 65,536 values. Wider types are cut by
-    magnitude, each band spanning a thousandth of its value.
+def with_bands(histogram: DataFrame, value: str) -> DataFrame:
+    """Add ``_band``, which never falls as ``value`` rises and which few rows of one group share.
+
+    32-bit integers fall into at most 65,536 bands of 65,536 values. Wider types may crowd anywhere,
+    so the histogram is written and cut at its quantiles, into a few bands per shuffle partition.
     """
-    if isinstance(df.schema[column].dataType, (ByteType, ShortType, IntegerType)):
-        return F.shiftright(F.col(column).cast("int"), 16)
-    return F.rint(F.signum(column) * F.log1p(F.abs(F.col(column).cast("double"))) * 1000)
+    if isinstance(histogram.schema[value].dataType, (ByteType, ShortType, IntegerType)):
+        return histogram.withColumn("_band", F.shiftright(F.col(value).cast("int"), 16))
+
+    bands = BANDS_PER_PARTITION * int(histogram.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.col(value).cast("double")
+    shares = _constants([band / bands for band in range(1, bands)])
+    table = materialize(histogram, edges=F.percentile_approx(number, shares, 10 * bands))
+    edges = sorted(set(filter(math.isfinite, table.metrics["edges"] or ())))
+
+    # A binary search counts the edges that the value has reached.
+    banded, listed, band = table.frame.withColumn("_band", F.lit(0)), _constants(edges), F.col("_band")
+    for step in (2**power for power in reversed(range(len(edges).bit_length()))):
+        is_beyond = number >= F.get(listed, band + (step - 1))
+        banded = banded.withColumn("_band", F.when(is_beyond, band + step).otherwise(band))
+    return banded
+
+
+def _constants(values: Sequence[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")
 
 
 def running_totals(
@@ -44,7 +64,7 @@ def running_totals(
     row in the order of ``value``, and ``<name>_total``, its sum over the row's group.
     """
     direction = F.desc if descending else F.asc
-    banded = histogram.withColumn("_band", _band(histogram, value))
+    banded = with_bands(histogram, value)
 
     bands = Window.partitionBy(*by).orderBy(direction("_band"))
     earlier_bands = bands.rowsBetween(Window.unboundedPreceding, -1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.joins import fits_broadcast, join_null_safe, join_skewed
+from wayline.operators.sieve import Sieve
 from wayline.storage.scratch import materialize
 
 
@@ -31,21 +32,27 @@ def upsert(
     ``updated`` or ``kept``.
 
     The keys on both sides are found first, from the key columns alone. Most of a delivery is
-    usually new, so those keys tend to fit a broadcast, and then no whole row is shuffled.
+    usually new, so those keys tend to fit a broadcast, and then no whole row is shuffled. Beyond
+    that, a Bloom filter of the incoming keys lets the untouched stored rows bypass the joins.
     """
-    incoming = materialize(incoming).frame
+    stored_types = {key: F.col(key).cast(stored.schema[key].dataType) for key in keys}
+    written = materialize(incoming.withColumns(stored_types))
+    incoming = written.frame
     age = F.col(version) if version else F.lit(0)
     offered = incoming.select(*keys, age.alias("_offered"))
-    held = stored
-    if fits_broadcast(offered):
-        held = join_null_safe(stored, offered, keys, "left_semi")
+    sieve = None if fits_broadcast(offered) else Sieve(offered, keys, written.rows)
+    held = sieve.suspects(stored) if sieve else join_null_safe(stored, offered, keys, "left_semi")
     held = held.groupBy(*keys).agg(F.max(age).alias("_held"))
     outcome = F.when(F.col("_offered") < F.col("_held"), "stale").otherwise("updated")
     matches = join_null_safe(offered, held, keys, "inner").select(*keys, outcome.alias("outcome"))
     matches = materialize(matches).frame
 
     replaced = matches.where(F.col("outcome") == "updated").select(*keys)
-    kept = join_skewed(stored, replaced, keys, "left_anti", null_safe=True)
+    if sieve and not fits_broadcast(replaced):
+        spared = join_skewed(sieve.suspects(stored), replaced, keys, "left_anti", null_safe=True)
+        kept = sieve.strangers(stored).unionByName(spared)
+    else:
+        kept = join_skewed(stored, replaced, keys, "left_anti", null_safe=True)
     changed = join_null_safe(incoming, matches, keys, "left").fillna({"outcome": "inserted"})
     return kept.withColumn("outcome", F.lit("kept")).unionByName(
         changed.where(F.col("outcome") != "stale")
