@@ -8,13 +8,26 @@ import pytest
 
 from tests.support import final_plan
 from wayline.queries.catalog import QUERIES
+from wayline.session import scoped_settings
+from wayline.storage import output
 
 
 @pytest.fixture
-def plan_of(spark, data_dirs):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
-    yield lambda name: final_plan(QUERIES[name](spark, data_dirs["sample"]))
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+def plan_of(spark, data_dirs, monkeypatch):
+    """Run a query and give the plans of all tables that it writes on the way, and of its result."""
+    plans, write = [], output._write
+
+    def record_and_write(df, *arguments):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *arguments)
+
+    def run(name):
+        last = final_plan(QUERIES[name](spark, data_dirs["sample"]))
+        return "\n".join([*plans, last])
+
+    monkeypatch.setattr(output, "_write", record_and_write)
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield run
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -59,10 +72,19 @@ def test_leaders_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("country_top_words"))
 
 
-def test_tied_leaders_never_pass_through_a_window(plan_of):
-    plan = plan_of("worst_weather_delays")
-    assert "Window" not in plan
-    assert "Exchange hashpartitioning" not in plan
+def test_tied_leaders_are_counted_before_any_window_sees_them(plan_of):
+    steps = re.findall(r"Window |partial_count|FileScan", plan_of("worst_weather_delays"))
+    assert "Window " in steps
+    assert ("Window ", "FileScan") not in zip(steps, steps[1:])
+
+
+def test_hotels_are_shuffled_once_to_find_their_airport(plan_of):
+    assert plan_of("nearest_airport_to_hotels").count("Exchange") == 1
+
+
+def test_a_pagerank_step_shuffles_one_number_per_message(plan_of):
+    messages = re.findall(r"keys=\[dst#\w+\], functions=\[(partial_.*?)\]", plan_of("airport_pagerank"))
+    assert messages and all(functions.count("partial_") == 1 for functions in messages)
 
 
 @pytest.mark.parametrize(

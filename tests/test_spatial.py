@@ -78,7 +78,12 @@ def test_a_probe_in_a_dense_city_meets_few_of_its_sites(spark):
     assert measured < (distances_km(probes, sites) <= 10).sum() / 10
 
 
-def test_the_nearest_site_is_found_at_any_distance(spark):
+@pytest.fixture(params=[2, 4096], ids=["through the grid", "from a short list"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(search, "FEW_SITES", request.param)
+
+
+def test_the_nearest_site_is_found_at_any_distance(spark, either_way):
     probes, sites = scatter(1, 100), np.unique(scatter(2, 300)[:500], axis=0)
     labelled = points_frame(spark, sites).withColumnRenamed("id", "site")
     found = spatial.nearest(points_frame(spark, probes), "id", labelled, "site")
@@ -88,7 +93,7 @@ def test_the_nearest_site_is_found_at_any_distance(spark):
     np.testing.assert_allclose(nearest, km.min(axis=1), atol=1e-8)
 
 
-def test_equally_near_sites_go_to_the_smallest_label(spark):
+def test_equally_near_sites_go_to_the_smallest_label(spark, either_way):
     columns = "code string, latitude double, longitude double"
     sites = frame(spark, columns, [("C", 20.0, 29.0), ("B", 20.0, 31.0), ("D", 20.0, 31.0)])
     found = spatial.nearest(points_frame(spark, [(20, 30)]), "id", sites, "code")

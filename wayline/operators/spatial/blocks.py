@@ -60,6 +60,17 @@ def measure_blocks(
             )
 
 
+def nearest_sites(probes: np.ndarray, sites: np.ndarray, tie_km: float) -> pa.ListArray:
+    """List for each probe the position of its nearest site, and of any less than ``tie_km`` further."""
+    step, weight = max(1, PAIRS_AT_ONCE // len(sites)), np.ones(len(sites), np.int64)
+    counts, found = [[0]], []
+    for first in range(0, len(probes), step):
+        probe, site, _ = _measure(probes[first : first + step], sites, weight, np.inf, tie_km)
+        counts.append(np.bincount(probe))
+        found.append(site)
+    return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(found))
+
+
 def _measure(
     probes: np.ndarray, sites: np.ndarray, weight: np.ndarray, reach: float, tie_km: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,9 +12,12 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from wayline.functions.geo import AXES, POSITION, cartesian, chord_to_arc
 from wayline.functions.rows import sum_or_zero
@@ -28,6 +31,8 @@ cloudpickle.register_pickle_by_value(blocks)
 
 # Distances that agree when rounded to this many kilometres count as tied.
 TIE_KM = 1e-9
+# Up to this many sites travel with the tasks, and then the probes need not be shuffled.
+FEW_SITES = 4096
 
 
 def pairs_within(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
@@ -64,11 +69,39 @@ def nearest(probes: DataFrame, key: str, sites: DataFrame, label: str) -> DataFr
 
     Returns ``key``, ``label`` and ``distance_km``; the last two are null without sites.
     """
-    finds = _search(probes, key, sites, [label], Reach.of(math.inf))
-    distance = _kilometres(F.col("gap"))
-    ranked = F.struct(F.rint(distance / TIE_KM), label, distance.alias("distance_km"))
-    closest = finds.groupBy(key).agg(F.min(F.when(F.col("gap").isNotNull(), ranked)).alias("site"))
-    return closest.select(key, f"site.{label}", "site.distance_km")
+    few = sites.withColumns(cartesian()).select(label, *AXES).limit(FEW_SITES + 1)
+    listed = few.toArrow()
+    if 0 < listed.num_rows <= FEW_SITES:
+        site = _nearest_listed(listed, few.schema, label)
+        closest = probes.withColumns(cartesian()).withColumn("site", site)
+    else:
+        probes = materialize(probes.select(key, *POSITION)).frame
+        ranked = F.when(F.col("gap").isNotNull(), _ranked(F.col("gap"), F.col(label)))
+        finds = _search(probes, key, sites, [label], Reach.of(math.inf))
+        closest = finds.groupBy(key).agg(F.min(ranked).alias("site"))
+    return closest.select(key, F.col("site.label").alias(label), "site.distance_km")
+
+
+def _ranked(gap: Column, label: Column) -> Column:
+    distance = _kilometres(gap)
+    return F.struct(F.rint(distance / TIE_KM), label.alias("label"), distance.alias("distance_km"))
+
+
+def _nearest_listed(sites: pa.Table, schema: StructType, label: str) -> Column:
+    """The nearest of a short list of sites to each row's point."""
+    rows = sites.to_struct_array().combine_chunks()
+    points = np.column_stack([sites[axis] for axis in AXES])
+    find, tie_km = blocks.nearest_sites, TIE_KM
+
+    @F.arrow_udf(ArrayType(schema))
+    def candidates(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        found = find(np.column_stack([x, y, z]), points, tie_km)
+        return pa.ListArray.from_arrays(found.offsets, rows.take(found.values))
+
+    def ranked(site: Column) -> Column:
+        return _ranked(sum((site[axis] - F.col(axis)) ** 2 for axis in AXES), site[label])
+
+    return F.array_min(F.transform(candidates(*AXES), ranked))
 
 
 def _squared(component: str) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from wayline.functions.geo import POSITION, Point, has_valid_position, is_within
 from wayline.functions.text import contains_ignoring_case
 from wayline.operators import spatial
-from wayline.storage.scratch import materialize
 
 HOTEL_IDENTITY = ("place_name", *POSITION)
 TOWN_CLASS = "P"
@@ -80,5 +79,4 @@ def nearest_airport_to_hotels(
     """Return for every hotel the closest airport with departures: ``iata`` and ``distance_km``."""
     origins = flights.select(F.col("origin").alias("iata")).distinct()
     served = _airport_positions(airports).join(origins, "iata", "left_semi")
-    hotels = materialize(distinct_hotels(places).select("place_id", *POSITION)).frame
-    return spatial.nearest(hotels, "place_id", served, "iata")
+    return spatial.nearest(distinct_hotels(places), "place_id", served, "iata")
