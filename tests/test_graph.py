@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, frame, run_duckdb, tuples
+from tests.support import assert_rows, frame, run_duckdb, tuples, write_data_dir
 from wayline.operators.errors import NotConvergedError
 from wayline.operators.graph import paths
 from wayline.operators.graph.adjacency import Adjacency
@@ -198,3 +198,13 @@ class TestWithHubsTooLargeForOneTask:
 
     def test_reach(self, links):
         assert_reach_is_close(social.approx_two_hop_reach(links).collect(), self.edges)
+
+
+def test_suggestions_and_triangles_are_exact_among_overlapping_hubs(spark, tmp_path, beyond_broadcast):
+    rng = random.Random(5)
+    pairs = [(hub, user) for hub in range(4) for user in range(150) if rng.random() < 0.5]
+    pairs += [(rng.randrange(200), rng.randrange(200)) for _ in range(250)]
+    links = [*pairs, *((dst, src) for src, dst in pairs if rng.random() < 0.9), *((7, n) for n in range(60))]
+    data_dir = write_data_dir(tmp_path, {"social_links": links})
+    for name in ("friend_suggestions", "user_triangles"):
+        assert_rows(QUERIES[name](spark, data_dir), run_duckdb(duckdb_sql(name), data_dir)[1])

@@ -16,7 +16,7 @@ from tests.support import assert_rows, frame, tuples, write_parquet, write_text
 from wayline.functions.geo import Point
 from wayline.jobs import monthly_tables, social_graph, upserts, validation
 from wayline.jobs.air_traffic import air_traffic_report
-from wayline.jobs.gazetteer import gazetteer_report
+from wayline.jobs.gazetteer import deduplicate_gazetteer, gazetteer_report
 from wayline.jobs.rank_store import RankStore, refresh_user_ranks
 from wayline.operators.graph import pagerank
 from wayline.plans.airports import aircraft_per_airport
@@ -269,3 +269,22 @@ def test_stored_sketches_answer_for_any_period(spark, tmp_path):
     monthly_tables.write_fleet_sketches(flights, str(tmp_path))
     sketches = spark.read.parquet(str(tmp_path / "fleet_sketches"))
     assert_rows(aircraft_per_airport(sketches.where("flight_month <= 2")), [("LAS", 4, 2)])
+
+
+def test_the_newest_entry_of_each_chain_of_matches_stays(spark, tmp_path, read):
+    entries = [
+        (1, "Mill", 179.9990, None),
+        (2, " MILL ", -179.9995, date(2020, 1, 1)),
+        (3, "mill", -179.9980, date(2020, 1, 1)),
+        (4, "Mill", -179.9950, date(2024, 1, 1)),
+        (5, "Míll", 179.9990, None),
+        (6, " ", 0.0, None),
+        (7, "", 0.0, None),
+        (8, "Mill", 180.0005, None),
+    ]
+    columns = ("place_id", "place_name", "longitude", "modified_on")
+    rows = [dict(zip(columns, entry), latitude=0.0) for entry in entries]
+    stored = write_parquet(tmp_path / "stored.parquet", "places", rows)
+    kept_ids = deduplicate_gazetteer(spark, stored, str(tmp_path / "out"))
+    assert_rows(kept_ids, [(n, 2, 3) for n in (1, 2, 3)] + [(n, n, 1) for n in range(4, 9)])
+    assert_rows(read("places"), tuples(spark.read.parquet(stored).where("place_id NOT IN (1, 3)")))

@@ -311,3 +311,24 @@ def test_a_supplied_model_may_use_any_columns(spark):
     model = LogisticModel({"age": 0.1, "gender": -1}, intercept=-2)
     predicted = subscribers.subscriber_predict(frame(spark, schemas.PLAYERS, players), model)
     assert_rows(predicted, [("a", 1.0, 0.5, 0.0)])
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_segments_are_as_tight_as_the_best_of_many_starts(spark, data_dirs, tmp_path, tables):
+    players = load_table(spark, data_dirs[tables], "players")
+    assigned = learning.segment_players(players, str(tmp_path)).join(players, "player_id")
+    data = np.array(tuples(assigned.select("segment", "distance", *brute_force.NUMBERS)))
+    segment, x = data[:, 0].astype(int), brute_force.standardize(data[:, 2:])
+    assert len(x) == players.dropna(subset=list(brute_force.NUMBERS)).count()
+
+    def gaps(division):
+        return np.stack([((x - x[division == n].mean(axis=0)) ** 2).sum(axis=1) for n in np.unique(division)])
+
+    assert data[:, 1] ** 2 == pytest.approx(gaps(segment)[segment, np.arange(len(x))])
+    assert np.mean(gaps(segment).argmin(axis=0) != segment) <= 0.01
+    for start in np.random.default_rng(0).choice(x, (30, 4)):
+        division = ((x[:, None] - start) ** 2).sum(axis=2).argmin(axis=1)
+        for _ in range(30):
+            division = gaps(division).argmin(axis=0)
+        assert (data[:, 1] ** 2).sum() <= 1.05 * gaps(division).min(axis=0).sum()
+    assert spark.read.parquet(str(tmp_path / "model")).count() == 7

@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import distances_km
+from tests.brute_force import components, distances_km
 from tests.support import frame, tuples
 from wayline.functions.geo import Point, is_within
 from wayline.operators import spatial
 from wayline.operators.frames import union_all
 from wayline.operators.spatial import grid, search
+from wayline.plans.hotels import hotel_clusters
 from wayline.session import scoped_settings
+from wayline.sources import schemas
 
 COLUMNS = "id bigint, latitude double, longitude double"
 
@@ -120,3 +122,29 @@ def test_the_box_around_a_circle_loses_nothing(spark, centre, radius_km):
     inside = points_frame(spark, sites).where(is_within(Point(*centre), radius_km))
     expected = np.flatnonzero(distances_km(np.array([centre], float), sites)[0] <= radius_km)
     assert sorted(row.id for row in inside.collect()) == expected.tolist()
+
+
+def chained(near: np.ndarray) -> dict[int, int]:
+    return {point: group for point, group, _ in components(map(tuple, np.argwhere(near).tolist()))}
+
+
+def test_chains_of_short_steps_are_followed_exactly(spark):
+    points = scatter(3, 600)
+    groups = spatial.chained_groups(points_frame(spark, points), "id", 1.2)
+    assert dict(tuples(groups)) == chained(distances_km(points, points) <= 1.2)
+
+
+def test_hotels_are_core_border_or_isolated_as_all_pairs_show(spark):
+    points = scatter(4, 150)
+    rows = [
+        {"place_id": n, "place_name": f"Hotel {n}", "latitude": latitude, "longitude": longitude}
+        for n, (latitude, longitude) in enumerate(points.tolist())
+    ]
+    near = distances_km(points, points) <= 2
+    is_core = near.sum(axis=1) >= 5
+    clusters, expected = chained(near & is_core & is_core[:, None]), []
+    for n in range(len(points)):
+        cluster = min((clusters[other] for other in np.flatnonzero(near[n] & is_core)), default=None)
+        expected.append((n, "core" if is_core[n] else "isolated" if cluster is None else "border", cluster))
+    assert {role for _, role, _ in expected} == {"core", "border", "isolated"}
+    assert sorted(tuples(hotel_clusters(frame(spark, schemas.PLACES, rows), radius_km=2))) == expected

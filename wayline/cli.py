@@ -13,7 +13,7 @@ from wayline.functions.geo import Point
 from wayline.jobs import learning, monthly_tables, upserts, validation
 from wayline.jobs.air_traffic import air_traffic_report
 from wayline.jobs.flight_sql import run_flight_sql
-from wayline.jobs.gazetteer import gazetteer_report
+from wayline.jobs.gazetteer import deduplicate_gazetteer, gazetteer_report
 from wayline.jobs.rank_store import refresh_user_ranks
 from wayline.jobs.social_graph import merge_link_dump, social_graph_report
 from wayline.operators.frames import literal_table
@@ -102,6 +102,12 @@ def _gazetteer(
     return gazetteer_report(spark, place_files, countries, country_code, centre, output)
 
 
+@_command
+def _deduplicate_places(spark: SparkSession, stored_places: str, output: str) -> DataFrame:
+    """Write the gazetteer with one entry per place."""
+    return deduplicate_gazetteer(spark, stored_places, output)
+
+
 @_command
 def _social_graph(spark: SparkSession, dump: str, output: str) -> DataFrame:
     """Build and rank the graph of a link dump."""
@@ -148,6 +154,12 @@ def _score(spark: SparkSession, model: str, player_files: str, output: str) -> D
     return learning.score_players(spark, model, player_files, output)
 
 
+@_command
+def _segment(spark: SparkSession, stored_players: str, output: str, segments: int = 4) -> DataFrame:
+    """Learn segments of similar players and assign every player."""
+    return learning.segment_players(read_table(spark, stored_players, "players"), output, segments)
+
+
 @_command
 def _validate(spark: SparkSession, feed: str, files: str, quarantine: str) -> DataFrame:
     """Check the files of a feed and quarantine their malformed lines."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def contains_ignoring_case(column: str, needle: str) -> Column:
     return F.col(column).rlike("(?i)" + re.escape(needle))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A-Z in lower case, and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def binary_flag(column: str, value: str) -> Column:
     """1.0 where the text is ``value`` after trimming spaces, else 0.0, also for null."""
     return F.trim(column).eqNullSafe(value).cast("double")

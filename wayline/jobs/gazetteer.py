@@ -1,19 +1,23 @@
-"""The place report: from the delivered gazetteer files to the answer to every place question."""
+"""The gazetteer's jobs: the report on delivered files, and folding the entries of one place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.geo import Point
+from wayline.functions.geo import Point, has_valid_position
+from wayline.functions.text import lower_ascii
 from wayline.operators.frames import side_by_side
+from wayline.operators.joins import join_skewed
+from wayline.operators.spatial import chained_groups
 from wayline.plans import places as questions
 from wayline.plans.hotels import hotels_within_radius
 from wayline.session import run_together
 from wayline.sources.loading import load_lookup, load_places
+from wayline.sources.tables import read_table
 from wayline.storage.files import require_apart
 from wayline.storage.output import write_table, write_tables
-from wayline.storage.scratch import scratch_scope
+from wayline.storage.scratch import materialize, scratch_scope
 
 _FIELDS = ("place_name", "latitude", "longitude", "country_code", "dem")
 
@@ -73,3 +77,29 @@ def gazetteer_report(
         )
     )
     return write_table(summary, output, "summary").frame
+
+
+@scratch_scope()
+def deduplicate_gazetteer(
+    spark: SparkSession, stored_path: str, output: str, radius_km: float = 0.2
+) -> DataFrame:
+    """Write the stored gazetteer as ``places`` with one entry each; write and return ``kept_ids``.
+
+    Entries match if they lie within ``radius_km`` and have one name, apart from ASCII case and
+    spaces around it. Of each chain of matches the entry modified last stays, and among those the
+    smallest id. ``kept_ids`` maps every ``place_id`` to its ``kept_id``, with the group's ``entries``.
+    An entry without a name or a valid position matches nothing.
+    """
+    require_apart(spark, output, stored_path)
+    places = read_table(spark, stored_path, "places")
+    named = places.where(has_valid_position()).withColumn("name", lower_ascii(F.trim("place_name")))
+    groups = chained_groups(named.where("name != ''"), "place_id", radius_km, ["name"])
+    entries = places.select("place_id", "modified_on").join(groups, "place_id", "left")
+    entries = materialize(entries.withColumn("group_id", F.coalesce("group_id", "place_id"))).frame
+
+    newest = F.max_by("place_id", F.struct("modified_on", F.bitwise_not("place_id"))).alias("kept_id")
+    keepers = materialize(entries.groupBy("group_id").agg(newest, F.count("*").alias("entries")))
+    mapped = join_skewed(entries, keepers.frame, ["group_id"]).select("place_id", "kept_id", "entries")
+    kept_ids = write_table(mapped, output, "kept_ids").frame
+    write_table(places.join(kept_ids.where("place_id != kept_id"), "place_id", "left_anti"), output, "places")
+    return kept_ids

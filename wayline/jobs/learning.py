@@ -1,4 +1,4 @@
-"""Training runs and scoring runs, for subscribers and for late arrivals."""
+"""Training runs and scoring runs, for subscribers, player segments and late arrivals."""
 
 from __future__ import annotations
 
@@ -7,18 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.operators.frames import literal_table
 from wayline.operators.learning.evaluation import evaluate_binary
 from wayline.operators.learning.features import Scaling, train_test_split
+from wayline.operators.learning.kmeans import fit_clusters
 from wayline.operators.learning.logistic import fit_logistic
 from wayline.plans.airlines import TAKE_OFF_FEATURES
-from wayline.plans.players import LABEL, MODEL_FIELDS, SEED, TEST_SHARE
+from wayline.plans.players import LABEL, MODEL_FIELDS, NUMBERS, SEED, TEST_SHARE
 from wayline.plans.subscribers import SubscriberModel
 from wayline.sources import feeds
 from wayline.sources.lines import read_lines
 from wayline.sources.loading import load_lines, load_players
 from wayline.storage.files import require_apart
 from wayline.storage.output import write_table
-from wayline.storage.scratch import scratch_scope
+from wayline.storage.scratch import materialize, scratch_scope
 
 LATE_MINUTES = 15
 
@@ -77,6 +79,26 @@ def score_players(spark: SparkSession, model_path: str, players_path: str, outpu
     return write_table(predictions, output, "predictions").frame
 
 
+@scratch_scope()
+def segment_players(players: DataFrame, output: str, segments: int = 4, seed: int = SEED) -> DataFrame:
+    """Learn ``segments`` of similar players from their standardised age and activity, by k-means.
+
+    Writes and returns ``segments``: the ``segment`` of every player who has all numbers, and their
+    ``distance`` from its centre. ``model`` holds per ``feature`` the ``mean`` and ``factor`` that
+    standardise it, and its value in each of the ``centres``.
+    """
+    complete = players.select("player_id", *NUMBERS).dropna(subset=list(NUMBERS))
+    scaling = Scaling.fit(complete, NUMBERS)
+    points = materialize(scaling.transform(complete)).frame
+    clustering = fit_clusters(points, NUMBERS, segments, seed)
+
+    columns = {"feature": "string", "mean": "double", "factor": "double", "centres": "array<double>"}
+    model = ((name, *scaling.columns[name], own) for name, *own in zip(NUMBERS, *clustering.centres))
+    write_table(literal_table(players.sparkSession, columns, model), output, "model")
+    assigned = clustering.assign(points).selectExpr("player_id", "cluster AS segment", "distance")
+    return write_table(assigned, output, "segments").frame
+
+
 def predict_late_arrivals(
     flights: DataFrame, output: str, last_training_month: int = 10
 ) -> HoldoutRun:

@@ -7,14 +7,14 @@ those before it.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
+from wayline.operators.frames import literal
 from wayline.operators.joins import join_null_safe
 from wayline.storage.scratch import materialize
 
@@ -35,22 +35,19 @@ def with_bands(histogram: DataFrame, value: str) -> DataFrame:
 
     bands = BANDS_PER_PARTITION * int(histogram.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     number = F.col(value).cast("double")
-    shares = _constants([band / bands for band in range(1, bands)])
+    shares = literal([band / bands for band in range(1, bands)], "array<double>")
     table = materialize(histogram, edges=F.percentile_approx(number, shares, 10 * bands))
     edges = sorted(set(filter(math.isfinite, table.metrics["edges"] or ())))
 
     # A binary search counts the edges that the value has reached.
-    banded, listed, band = table.frame.withColumn("_band", F.lit(0)), _constants(edges), F.col("_band")
+    listed, band = literal(edges, "array<double>"), F.col("_band")
+    banded = table.frame.withColumn("_band", F.lit(0))
     for step in (2**power for power in reversed(range(len(edges).bit_length()))):
         is_beyond = number >= F.get(listed, band + (step - 1))
         banded = banded.withColumn("_band", F.when(is_beyond, band + step).otherwise(band))
     return banded
 
 
-def _constants(values: Sequence[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<double>")
-
-
 def running_totals(
     histogram: DataFrame,
     value: str,

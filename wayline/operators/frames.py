@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,11 +21,15 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def literal(value: object, kind: str) -> Column:
+    """A constant of a nested type, built with one call to Spark instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def literal_table(
     spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]
 ) -> DataFrame:
     """Make a table of a few values, such as a model's weights, without starting a Python worker."""
-    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
+    named = [dict(zip(columns, row, strict=True)) for row in rows]
     fields = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(literal(named, f"array<struct<{fields}>>")))

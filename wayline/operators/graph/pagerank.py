@@ -89,7 +89,8 @@ def _with_shares(edges: DataFrame, weight: Column) -> tuple[ScratchTable, Scratc
     A loop of share 0 at every vertex keeps those without incoming edges in each step's result.
     """
     moves = materialize(edges.select("src", "dst", weight.cast("double").alias("weight")))
-    ends = fan_out({"id": F.col("src"), "weight": F.col("weight")}, {"id": F.col("dst"), "weight": F.lit(0.0)})
+    leaving = {"id": F.col("src"), "weight": F.col("weight")}
+    ends = fan_out(leaving, {"id": F.col("dst"), "weight": F.lit(0.0)})
     vertices = materialize(moves.frame.select(ends).groupBy("id").agg(F.sum("weight").alias("outflow")))
     shared = join_skewed(moves.frame, vertices.frame.withColumnRenamed("id", "src"), ["src"])
     loops = vertices.frame.selectExpr("id AS src", "id AS dst", "0D AS share")

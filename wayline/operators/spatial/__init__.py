@@ -5,6 +5,7 @@ Positions become points in space and meet through a grid of cubes, which makes t
 date line no special case. Distances are compared as *gaps*: squared straight-line kilometres.
 """
 
+from wayline.operators.spatial.chains import chained_groups
 from wayline.operators.spatial.search import count_within, nearest, pairs_within
 
-__all__ = ["count_within", "nearest", "pairs_within"]
+__all__ = ["chained_groups", "count_within", "nearest", "pairs_within"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wayline.functions.geo import POSITION, Point, has_valid_position, is_within
 from wayline.functions.text import contains_ignoring_case
 from wayline.operators import spatial
+from wayline.storage.scratch import materialize
 
 HOTEL_IDENTITY = ("place_name", *POSITION)
 TOWN_CLASS = "P"
@@ -80,3 +81,30 @@ def nearest_airport_to_hotels(
     origins = flights.select(F.col("origin").alias("iata")).distinct()
     served = _airport_positions(airports).join(origins, "iata", "left_semi")
     return spatial.nearest(distinct_hotels(places), "place_id", served, "iata")
+
+
+def hotel_clusters(places: DataFrame, radius_km: float = NEARBY_KM, min_hotels: int = 5) -> DataFrame:
+    """Find the areas where hotels crowd (DBSCAN); return each one's ``role`` and ``cluster_id``.
+
+    A ``core`` hotel has ``min_hotels`` within ``radius_km``, itself included. Chains of core hotels
+    make a cluster, named by their smallest ``place_id``. A ``border`` hotel is near a core hotel and
+    takes the smallest such cluster; all others are ``isolated``.
+    """
+    hotels = materialize(distinct_hotels(places).select("place_id", *POSITION)).frame
+    nearby = spatial.count_within(hotels, "place_id", hotels, radius_km)
+    counted = materialize(hotels.join(nearby, "place_id")).frame
+    is_core = F.col("sites") >= min_hotels
+    groups = spatial.chained_groups(counted.where(is_core), "place_id", radius_km)
+    clustered = materialize(counted.join(groups, "place_id", "left")).frame
+
+    # A hotel that is not core has few neighbours, so these pairs are few as well.
+    outer = clustered.where(~is_core & (F.col("sites") > 1)).select("place_id", *POSITION)
+    borders = (
+        spatial.pairs_within(outer, clustered.where(is_core).select("group_id", *POSITION), radius_km)
+        .groupBy("place_id")
+        .agg(F.min("group_id").alias("bordered"))
+    )
+    role = F.when(is_core, "core").when(F.isnotnull("bordered"), "border").otherwise("isolated")
+    return clustered.join(borders, "place_id", "left").select(
+        "place_id", role.alias("role"), F.coalesce("group_id", "bordered").alias("cluster_id")
+    )

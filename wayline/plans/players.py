@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wayline.functions.rows import fan_out, varies
 from wayline.functions.text import binary_flag
 from wayline.operators.frames import literal_table, union_all
+from wayline.operators.learning.drift import feature_drift
 from wayline.operators.learning.features import CategoryIndex, Scaling, train_test_split
 from wayline.operators.percentiles import exact_percentiles
 
@@ -130,3 +131,8 @@ def subscriber_rate_by_segment(players: DataFrame) -> DataFrame:
             F.avg("lifetime").alias("mean_lifetime"),
         )
     )
+
+
+def player_feature_drift(players: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Measure how far each input of the model has moved from the usable ``players`` to the ``delivered``."""
+    return feature_drift(usable_players(players), usable_players(delivered), NUMBERS, ["country", "gender"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out
-from wayline.operators.graph import paths
+from wayline.operators.graph import neighbourhoods, paths
 from wayline.operators.graph.components import connected_components
 from wayline.operators.graph.edges import degrees, top_out_degree, weighted_edges
 from wayline.operators.graph.pagerank import pagerank, top_pagerank
@@ -84,3 +84,18 @@ def approx_two_hop_reach(links: DataFrame) -> DataFrame:
     """Return every user's ``out_degree`` and the estimated number of users within two links."""
     edges = materialize(social_edges(links).drop("weight")).frame
     return _by_user(paths.approx_two_hop_reach(edges))
+
+
+def user_triangles(links: DataFrame) -> DataFrame:
+    """Return every user's ``neighbours``, the ``triangles`` among them, and their share as ``clustering``."""
+    counts = neighbourhoods.triangles(links.select(*LINK_ENDS).dropna().toDF("src", "dst"))
+    possible = F.col("neighbours") / 2 * (F.col("neighbours") - 1)
+    return _by_user(counts.withColumn("clustering", F.zeroifnull(F.try_divide("triangles", possible))))
+
+
+def friend_suggestions(links: DataFrame, count: int = 10) -> DataFrame:
+    """Suggest to every user the ``count`` users with most ``common_friends`` whom they do not link to."""
+    found = neighbourhoods.suggest_friends(materialize(social_edges(links).drop("weight")).frame, count)
+    return found.selectExpr(
+        "id AS user_id", "rank AS suggestion_rank", "other AS suggested_id", "common AS common_friends"
+    )

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import upserts, validation
+from wayline.jobs.lookups import refresh_lookups
 from wayline.operators.frames import union_all
 from wayline.plans import players, quality
 from wayline.session import run_together
@@ -76,3 +77,11 @@ def places_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = upserts.upsert_places(spark, stored, delivery, scratch_folder(spark, "merged-places"))
     shown = ("place_id", "place_name", "latitude", "longitude", "country_code", "dem", "modified_on")
     return merged.select(*shown, "outcome")
+
+
+def lookups_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the delivered lookups; tell what became of each code and how many rows use it."""
+    old = {table: load_table(spark, data_dir, table) for table in feeds.LOOKUPS}
+    paths = dict.fromkeys(old, table_path(data_dir, "lookup_lines"))
+    stored = load_tables(spark, data_dir, "flights", "places")
+    return refresh_lookups(old, paths, *stored, scratch_folder(spark, "lookups"))

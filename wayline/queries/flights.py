@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.jobs import air_traffic, flight_sql, learning, monthly_tables
-from wayline.plans import airlines, airports, flights, routes
+from wayline.plans import airlines, airports, flights, routes, timetable
 from wayline.sources import feeds
 from wayline.sources.tables import load_table, load_tables, table_path
 from wayline.storage.scratch import scratch_folder
@@ -173,3 +173,18 @@ def late_arrival_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def _late_arrivals(spark: SparkSession, data_dir: str) -> learning.HoldoutRun:
     output = scratch_folder(spark, "late-arrivals")
     return learning.predict_late_arrivals(load_table(spark, data_dir, "flights"), output)
+
+
+def cancelled_flight_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every cancelled flight the next that ran on its route, and the wait for it."""
+    return timetable.cancelled_flight_rebooking(load_table(spark, data_dir, "flights"))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per airport and airline the connections on offer, and those that delays broke."""
+    return timetable.missed_connections(load_table(spark, data_dir, "flights"))
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how soon every airport can be reached from LAS, starting on each day."""
+    return timetable.earliest_arrivals(load_table(spark, data_dir, "flights"))

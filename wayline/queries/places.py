@@ -87,3 +87,14 @@ def nearest_airport_to_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every hotel the nearest airport that has departures."""
     tables = load_tables(spark, data_dir, "places", "airports", "flights")
     return hotels.nearest_airport_to_hotels(*tables)
+
+
+def hotel_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the areas where hotels crowd together, and tell them from isolated hotels."""
+    return hotels.hotel_clusters(load_table(spark, data_dir, "places"))
+
+
+def gazetteer_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the entries of one place under several ids; map every id to the one kept."""
+    stored, output = table_path(data_dir, "places"), scratch_folder(spark, "distinct-places")
+    return gazetteer.deduplicate_gazetteer(spark, stored, output)

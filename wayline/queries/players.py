@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayline.jobs import learning
 from wayline.plans import players, subscribers
 from wayline.plans.subscribers import SubscriberModel
+from wayline.sources import feeds
 from wayline.sources.tables import load_table, table_path
 from wayline.storage.scratch import scratch_folder
 
@@ -96,3 +97,14 @@ def subscriber_prediction_quality(spark: SparkSession, data_dir: str) -> DataFra
 def _holdout_run(spark: SparkSession, data_dir: str) -> learning.HoldoutRun:
     delivery, output = table_path(data_dir, "player_lines"), scratch_folder(spark, "subscribers")
     return learning.predict_subscribers(spark, delivery, output)
+
+
+def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn four segments of similar players, save them, and assign every player."""
+    return learning.segment_players(load_table(spark, data_dir, "players"), scratch_folder(spark, "segments"))
+
+
+def player_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each input of the subscriber model has moved in the delivered players."""
+    delivered = feeds.PLAYERS.records(load_table(spark, data_dir, "player_lines"))
+    return players.player_feature_drift(load_table(spark, data_dir, "players"), delivered)

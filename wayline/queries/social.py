@@ -77,3 +77,13 @@ def hops_from_most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many users each user reaches within two links."""
     return social.approx_two_hop_reach(load_table(spark, data_dir, "social_links"))
+
+
+def user_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the triangles around every user, and the share of their contacts who know each other."""
+    return social.user_triangles(load_table(spark, data_dir, "social_links"))
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest to every user the ten people with whom they share most friends."""
+    return social.friend_suggestions(load_table(spark, data_dir, "social_links"))
