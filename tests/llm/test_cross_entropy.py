@@ -39,7 +39,8 @@ def scores_by_counting(rows, target_ids, min_share, prior_weight):
             scale = matched_size / max(1, model[...] - left_out[...])
             bits = 0
             for a, b in pairs:
-                pair, context, word = (scale * (model[key] - left_out[key]) for key in ((a, b), (a, ...), (..., b)))
+                keys = (a, b), (a, ...), (..., b)
+                pair, context, word = (scale * (model[key] - left_out[key]) for key in keys)
                 prior = (word + 1) / (matched_size + size)
                 bits -= math.log2((pair + prior_weight * prior) / (context + prior_weight))
             losses.append(bits / len(pairs))
@@ -69,5 +70,6 @@ def test_held_out_good_documents_score_lower_than_bad_ones(spark):
     data_dir = sample_data("sf0.01")
     docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     scores = cross_entropy_difference(docs, labels.where("quality = 1 AND doc_id % 3 != 0"))
-    held_out = np.array(scores.join(labels.where("doc_id % 3 = 0"), "doc_id").select("score", "quality").collect())
-    assert brute_force.auc(-held_out[:, 0], held_out[:, 1]) > 0.9
+    held_out = scores.join(labels.where("doc_id % 3 = 0"), "doc_id").select("score", "quality")
+    score, quality = np.array(held_out.collect()).T
+    assert brute_force.auc(-score, quality) > 0.9

@@ -58,8 +58,9 @@ def test_odd_vectors_in_many_shards_and_blocks_are_ranked_exactly(spark):
 @pytest.mark.parametrize(("candidates", "queries"), [(0, 0), (0, 2), (3, 0), (1, 1), (3, 2)])
 def test_fewer_candidates_than_places_are_all_returned(spark, candidates, queries):
     rows = [(n, [n, -1]) for n in range(3)]
-    found = top_k_inner_products(table(spark, VECTORS, rows[:candidates]), table(spark, VECTORS, rows[:queries]))
-    assert_rows(found, brute_force(rows[:candidates], rows[:queries], 10))
+    sides = rows[:candidates], rows[:queries]
+    found = top_k_inner_products(*(table(spark, VECTORS, side) for side in sides))
+    assert_rows(found, brute_force(*sides, 10))
 
 
 def test_fixed_point_rounds_down_and_has_no_infinities(spark):

@@ -27,7 +27,8 @@ def fewest_bins(sizes, capacity):
     best = [(1, 0)]
     for subset in range(1, 2 ** len(sizes)):
         before = ((*best[subset ^ 1 << n], size) for n, size in enumerate(sizes) if subset >> n & 1)
-        best.append(min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in before))
+        after = ((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in before)
+        best.append(min(after))
     return best[-1][0]
 
 

@@ -56,7 +56,8 @@ def test_another_template_and_clashing_columns(spark):
 
 
 def test_turns_are_gathered_in_order_and_once(spark):
-    rows = [(1, None, "user", "z"), (1, 1, "b", None), (1, 1, "a", "y"), (1, 0, None, "x"), (None, 0, "a", "")]
+    rows = [(1, None, "user", "z"), (1, 1, "b", None), (1, 1, "a", "y")]
+    rows += [(1, 0, None, "x"), (None, 0, "a", "")]
     gathered = gather_turns(with_clashes(table(spark, SCHEMAS["conversations"], rows * 2), "turns"))
     assert gathered.collect() == [(1, [(None, "x"), ("a", "y"), ("b", None), ("user", "z")])]
 

@@ -62,7 +62,8 @@ def test_junk_goes_and_prose_stays_even_if_a_third_of_the_corpus_is_one_junk_tex
 
     references = fit_references(docs)
     assert list(references) == ["de", "en"]
-    assert sorted(row.doc_id for row in judge_quality(docs, references).collect() if row.kept) == [*range(122)]
+    kept = {row.doc_id for row in judge_quality(docs, references).collect() if row.kept}
+    assert kept == set(range(len(good)))
 
 
 def test_short_texts_and_texts_without_any_language_pass_on_the_base_rules(spark):

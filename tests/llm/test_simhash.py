@@ -75,7 +75,7 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, monkeypatch):
 
 def test_components_follow_chains_of_links(spark, rows, beyond_broadcast):
     groups = near_duplicate_groups(with_clashes(documents(spark, rows), "fingerprint", "document"))
-    expected = [(doc_id, signed(value), smallest_id(rows, group)) for doc_id, value, group in brute_force(rows)]
+    expected = [(n, signed(value), smallest_id(rows, group)) for n, value, group in brute_force(rows)]
     assert len({row[1:] for row in expected}) > len({row[2] for row in expected}) + 10
     assert_rows(groups, expected)
 
@@ -93,5 +93,5 @@ def test_no_rows_give_no_rows(spark):
 def test_the_query_gives_unsigned_hex_fingerprints(spark):
     data_dir = sample_data("sf0.001")
     stored = tuples(load_corpus_table(spark, data_dir, "documents"))
-    expected = [(own, f"{value:016x}", smallest_id(stored, group)) for own, value, group in brute_force(stored)]
+    expected = [(n, f"{value:016x}", smallest_id(stored, group)) for n, value, group in brute_force(stored)]
     assert_rows(simhash_groups(spark, data_dir), expected)

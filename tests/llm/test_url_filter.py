@@ -32,10 +32,12 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    odd_rules = [("TIE.org", None, "allow"), ("tie.org", "", "block"), (None, "/", "block"), ("com", "/E", None)]
+    odd_rules = [("TIE.org", None, "allow"), ("tie.org", "", "block")]
+    odd_rules += [(None, "/", "block"), ("com", "/E", None)]
     pages = with_clashes(table(spark, SCHEMAS["pages"], [(None, case[0]) for case in cases]), "rules", "Host")
     judged = filter_urls(pages, table(spark, RULES, [*URL_RULES, *URL_RULES, *odd_rules]))
-    assert_rows(judged.select("url", "host", "path", "rule", "verdict", "rules"), [(*c, "mine") for c in cases])
+    expected = [(*case, "mine") for case in cases]
+    assert_rows(judged.select("url", "host", "path", "rule", "verdict", "rules"), expected)
 
 
 def test_hosts_are_judged_by_the_company_they_keep(spark):
@@ -48,7 +50,7 @@ def test_hosts_are_judged_by_the_company_they_keep(spark):
         "victim.test": [],
         "worse.test": [],
     }
-    rows = [(1, f"http://{host}/", "".join(f'<a href="//{to}">' for to in own)) for host, own in links.items()]
+    rows = [(1, f"http://{host}/", "".join(f'<a href="//{to}">' for to in links[host])) for host in links]
     rules = [("bad.test", "/", "block"), ("worse.test", "/", "block"), ("good.test", "/", "allow")]
     judged = filter_urls(table(spark, SCHEMAS["pages"], rows), table(spark, RULES, rules))
     blocked = {row.host for row in judged.collect() if row.verdict == "block"}
@@ -67,9 +69,10 @@ def test_propagation_solves_both_personalised_walks_around_a_hub(spark, beyond_b
     rng, count = random.Random(0), 80
     pairs = {(rng.randrange(count), rng.randrange(count)) for _ in range(60)} | {(n, 0) for n in range(1, 70)}
     seeds = np.array([[n % 7 == 0, n % 11 == 0] for n in range(count)], float)
+    named_seeds = [(str(n), *seeds[n]) for n in range(count)]
     scores = propagate(
         table(spark, "src string, dst string", [map(str, pair) for pair in pairs]),
-        table(spark, "host string, trust double, distrust double", [(str(n), *seeds[n]) for n in range(count)]),
+        table(spark, "host string, trust double, distrust double", named_seeds),
         damping=0.5,
         tolerance=1e-4,
     )
@@ -98,4 +101,5 @@ def test_the_query_judges_every_page_by_its_longest_rule(spark):
             if f".{page.host}".endswith(f".{host}") and page.path.startswith(path)
         }
         assert page.rule == max(fitting, key=len, default=None)
-        assert page.verdict == fitting.get(page.rule, "block" if page.distrust - page.trust > 0.5 else "allow")
+        by_scores = "block" if page.distrust - page.trust > 0.5 else "allow"
+        assert page.verdict == fitting.get(page.rule, by_scores)

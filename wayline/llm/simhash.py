@@ -140,7 +140,7 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Return each ``fingerprint``, its first ``document``, and the first of its component as ``leader``."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("document").alias("document"))).frame
     components = connected_components(near_links(distinct, max_distance))
-    linked = materialize(components.withColumnRenamed("id", "fingerprint").join(distinct, "fingerprint")).frame
+    linked = materialize(components.join(distinct, F.col("id") == F.col("fingerprint"))).frame
     firsts = materialize(linked.groupBy("component_id").agg(F.min("document").alias("leader"))).frame
     led = join_skewed(linked, firsts, ["component_id"]).select("fingerprint", "leader")
     leaders = distinct.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "document"))

@@ -7,12 +7,11 @@ those that link to them (Krishnan and Raj, "Web spam detection with anti-trust r
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out
+from wayline.functions.text import lower_ascii
 from wayline.llm.frames import Input
 from wayline.operators.frames import union_all
 from wayline.operators.graph.adjacency import Adjacency
@@ -53,7 +52,7 @@ def filter_urls(
     source = Input(pages)
     url = F.coalesce(source["url"], F.lit(""))
     located = source.rows.withColumns(
-        {"host": _lower_ascii(F.regexp_extract(url, _URL, 1)), "path": F.regexp_extract(url, _URL, 2)}
+        {"host": lower_ascii(F.regexp_extract(url, _URL, 1)), "path": F.regexp_extract(url, _URL, 2)}
     )
     hosts = materialize(located.select("host").distinct().where("host != ''")).frame
 
@@ -88,7 +87,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
     host = F.col("host")
     linked = F.array_distinct(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINKED_HOST)))
-    links = F.transform(linked, lambda target: edge(host, _lower_ascii(target)))
+    links = F.transform(linked, lambda target: edge(host, lower_ascii(target)))
     from_domain = edge(F.regexp_extract(host, r"^[^.]*\.([^.]+\..*)", 1), host)
     edges = pages.select(F.inline(F.array_append(links, from_domain)))
     return edges.where("src != '' AND src != dst").distinct()
@@ -147,13 +146,9 @@ def _advance(state: DataFrame, adjacency: Adjacency) -> DataFrame:
     return parts.groupBy("id").agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """List the ``rules`` of each host and of the domains above it; the greatest that fits decides."""
-    domain, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+    domain, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     name, blocks = F.concat(domain, path), F.col("verdict") == BLOCK
     rule = F.struct(F.length(name), blocks.alias("blocks"), name.alias("name"), path.alias("path"))
     known = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
