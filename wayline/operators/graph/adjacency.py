@@ -32,8 +32,10 @@ class Adjacency:
                 "spark.sql.shuffle.partitions": str(partitions),
                 # Lets equal steps share one compiled class.
                 "spark.sql.codegen.useIdInClassName": "false",
-                # Keys are never null here, and deriving that anew for every step takes long.
+                # These would find nothing here, and searching every step for it takes long.
                 "spark.sql.constraintPropagation.enabled": "false",
+                "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false",
+                "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
             },
         )
         self._salting = Salting.detect(edges.frame, ["src"], partitions, at_most=edges.rows)

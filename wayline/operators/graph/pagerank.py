@@ -106,7 +106,7 @@ def _take_steps(adjacency: Adjacency, state: DataFrame, reset: float) -> DataFra
     reuses each one's shuffle when it sets them side by side.
     """
     score = F.expr(f"{reset}D + {1 - reset}D * sum(score * share) AS score")
-    states = [state]
+    states = [state.repartition("id")]
     for _ in range(STEPS):
         states.append(adjacency.outgoing(states[-1]).groupBy(F.expr("dst AS id")).agg(score))
     numbered = (scores.selectExpr("id", "score", f"{step} AS step") for step, scores in enumerate(states))

@@ -84,19 +84,20 @@ def fit_logistic_groups(
 
     A model learns from the ``rows`` that equal it in the columns ``on``, under the elastic net of
     its own ``penalty`` and ``l1_share``; several models may share rows. ``rows`` are read in every
-    pass, so they should be a written table with standardised ``features``.
+    pass, so they should be a written table with standardised ``features``. If ``models`` has a
+    column ``start``, the fits begin at those weights instead of 0.
 
     A model is finished, and leaves the passes, once a whole and exactly solved Newton step moves no
     weight by more than ``tolerance``; the error left is about the square of that. So is a model
     whose objective falls below that square, as with one label only, where the intercept would grow
-    for ever. Without rows its weights stay 0. If a model is unfinished after ``max_passes``, this
+    for ever. Without rows it stays at its start. If a model is unfinished after ``max_passes``, this
     raises :class:`NotConvergedError`.
     """
-    zeros = F.array_repeat(F.lit(0.0), len(features) + 1)
-    start = {"accepted": zeros, "objective": F.lit(float("inf")), "trial": zeros, "finished": F.lit(False)}
-    # ``_point`` names the sums that a model needs. All start at 0, so those of the same rows share theirs.
+    first = F.col("start") if "start" in models.columns else F.array_repeat(F.lit(0.0), len(features) + 1)
+    start = {"accepted": first, "objective": F.lit(float("inf")), "trial": first, "finished": F.lit(False)}
+    # ``_point`` names the sums that a model needs; those with the same rows and start share the first.
     numbered = models.withColumns({"_model": F.monotonically_increasing_id(), **start})
-    state = materialize(numbered.withColumn("_point", F.min("_model").over(Window.partitionBy(*on))))
+    state = materialize(numbered.withColumn("_point", F.min("_model").over(Window.partitionBy(*on, "trial"))))
 
     # Only the rows are many. Unless they have to be shuffled, a pass is one small plan and one job.
     partitions = str(partitions_for(rows.sparkSession, state.rows * DESCENT_SWEEPS))

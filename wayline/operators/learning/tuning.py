@@ -22,6 +22,8 @@ def cross_validate(
 ) -> DataFrame:
     """Return ``penalty``, ``l1_share``, ``mean_auc``, ``mean_log_loss`` and ``best`` per candidate.
 
+    ``start`` adds the weights of its first fold's model, from which a fit to all rows is quick.
+
     ``rows`` should be a written table with standardised ``features`` and a ``fold`` from 0 to
     ``folds - 1``. Each fold is scored by a model of the others. The best candidate has the highest
     mean area; ties go to the stronger penalty, and then to the larger L1 share.
@@ -39,14 +41,15 @@ def cross_validate(
     scored = scored.withColumn("log_odds", F.expr(log_odds_sql(features)))
     quality = evaluate_binary(scored, label, by=grid.columns)
 
-    # The grid keeps the candidates that no fold could judge; the window sees one row for each.
+    # The models keep the candidates that no fold could judge; the window sees one row for each.
     preference = Window.orderBy(F.desc("mean_auc"), F.desc("penalty"), F.desc("l1_share"))
     return (
-        quality.unionByName(grid, allowMissingColumns=True)
+        quality.unionByName(models, allowMissingColumns=True)
         .groupBy("penalty", "l1_share")
         .agg(
             F.round(F.avg("auc"), AUC_DECIMALS).alias("mean_auc"),
             F.avg("log_loss").alias("mean_log_loss"),
+            F.min_by("weights", F.when(F.isnotnull("weights"), F.col("held_out"))).alias("start"),
         )
         .withColumn("best", F.row_number().over(preference) == 1)
     )

@@ -133,8 +133,12 @@ def tune_subscriber_model(
     )
     rows = materialize_for(rows, uses_per_row=len(candidates) * (folds - 1)).frame
     figures = materialize(cross_validate(rows, FEATURES, LABEL, folds, candidates)).frame
-    best = Penalty(*figures.where("best").select("penalty", "l1_share").first())
-    return figures, SubscriberModel(encoder, fit_logistic(rows, FEATURES, LABEL, best))
+    best = figures.where("best").select("best", "penalty", "l1_share", "start")
+    refitted = fit_logistic_groups(rows.withColumn("best", F.lit(True)), best, ["best"], FEATURES, LABEL)
+    intercept, *weights = refitted.first().weights
+    has_both_labels = rows.select(varies(LABEL)).first()[0]
+    logistic = LogisticModel(dict(zip(FEATURES, weights)), intercept, degenerate=not has_both_labels)
+    return figures.drop("start"), SubscriberModel(encoder, logistic)
 
 
 def subscriber_models_by_country(
