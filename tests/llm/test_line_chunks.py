@@ -70,6 +70,12 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, beyond_broad
     assert_rows(remove_repeated_chunks(documents(spark, rows)).select(*RESULT), expected)
 
 
+def test_a_text_of_very_many_lines_is_cleaned_whole(spark):
+    text = "\n".join(map(str, range(200_000)))
+    rows = [(1, text), (2, f"title\n{text}")]
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select(*RESULT), brute_force(rows))
+
+
 def test_chunks_that_merely_share_a_hash_stay(spark, monkeypatch):
     hashed = F.xxhash64
 

@@ -47,7 +47,9 @@ def line_chunks(text: Column, window: int = 2, min_lines: int = 2) -> Column:
     def chunks(lines: Column) -> Column:
         def between(at: Column) -> Column:
             def chunk(stop: Column, number: Column) -> Column:
-                return F.array_join(F.slice(lines, at[number] + 1, stop - at[number]), "\n")
+                # Spark's ``slice`` would copy all lines of the text for every chunk.
+                own = F.transform(F.sequence(at[number], stop - 1), lambda line: lines[line])
+                return F.array_join(own, "\n")
 
             return F.transform(F.slice(at, 2, F.size(at)), chunk)
 
