@@ -62,7 +62,7 @@ def test_the_flight_report_writes_every_answer_and_a_rerun_replaces_it(spark, tm
     summary = run(as_line(cancelled, "flights"), as_line(flight(distance=738), "flights"), "broken")
 
     assert summary == (2, 1, 2, 1, None, 1, 2, 2, 1, 719.0, None, 0.0, 0.0, 1)
-    assert len(list((tmp_path / "out").iterdir())) == 11 + 3 + 1, "answers, rejects and summary"
+    assert len(list((tmp_path / "out").iterdir())) == 11 + 2 + 3 + 1, "answers, lookups, rejects and summary"
     assert_rows(read("flights_per_aircraft"), [("NEW", 1), (None, 1)])
     assert_rows(read("route_carrier_counts"), [("Able", 2), ("Alias", 2)])
     assert_rows(read("airport_cancellation_rate"), [("Desert, Intl", "Sand", 0.5)])
