@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.arrays import cut, edges_of, ranges, stable_order
+from wayline.llm.arrays import cut, edges_of, ranges, stable_order, text_portions
 from wayline.llm.bin_completion import pack_bins
 from wayline.llm.frames import Input
 from wayline.llm.tokenizing import Encoder, bytes_per_token
 from wayline.storage.scratch import materialize
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+# The text within which a word is encoded only once. More saves time and costs memory.
+ENCODED_TOGETHER_BYTES = 2**24
 
 
 def pack_documents(
@@ -49,7 +51,12 @@ def pack_documents(
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        portions = (
+            batch[portion]
+            for batch in batches
+            for portion in text_portions(batch["text"], ENCODED_TOGETHER_BYTES)
+        )
+        for batch in portions:
             encoder = encoder or Encoder(*tokenizer.value)
             for part, ids, edges in encoder.encode(batch["text"]):
                 ended = np.insert(ids, edges[1:], end_id)
@@ -59,7 +66,8 @@ def pack_documents(
     is_short = F.col("length") < capacity
     # Each piece starts out as a sequence of its own. Writing the table fixes the numbers for any retry.
     alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")}
-    table = materialize(texts.mapInArrow(cut_documents, PIECES).withColumns(alone), short=F.count_if(is_short))
+    numbered = texts.mapInArrow(cut_documents, PIECES).withColumns(alone)
+    table = materialize(numbered, short=F.count_if(is_short))
 
     pieces, groups = table.frame, table.metrics["short"] // pieces_per_group + 1
     packed = (

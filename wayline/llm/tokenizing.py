@@ -8,6 +8,7 @@ which gives the same ids several times faster. Other tokenizers get the texts wh
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -56,6 +57,8 @@ class Encoder:
     """A tokenizer inside a task; ``token_bytes`` is the result of :func:`bytes_per_token`."""
 
     def __init__(self, definition: str, token_bytes: np.ndarray | None):
+        # A task has one core, and each further thread would hold on to memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -83,7 +86,8 @@ class Encoder:
         is_break = ~_safe_cuts(data)[edges]
         is_break[::PARTS_PER_CALL] = True
         ids, _ = self._encode_each(data, edges[is_break])
-        return cut(ids, np.searchsorted(edges_of(self._token_bytes[ids]), edges))
+        token_ends = np.cumsum(self._token_bytes[ids], dtype=np.int32)
+        return cut(ids, np.searchsorted(token_ends, edges.astype(np.int32), "right"))
 
     def _encode_each(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = cut(data, edges).view(pa.string())
