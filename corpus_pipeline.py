@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of the documents.
+last return the columns of the documents. Any other columns are dropped, whatever their names, texts
+of any length are handled whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,13 +21,21 @@ from wayline.storage.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or too unlike their language."""
+    """Drop the documents that are too short, too repetitive or too unlike their language.
+
+    Null and empty texts are too short. A null ``lang`` is compared with the nearest language, and
+    repeated rows fare alike.
+    """
     docs = occupy_cores(as_documents(docs))
     return as_documents(judge_quality(docs, fit_references(docs)).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the chunks of lines that occur earlier, and drop the documents that this empties."""
+    """Cut out the chunks of lines that occur earlier, and drop the documents that this empties.
+
+    ``n_chars`` follows the new text. A text that was null or empty before stays as it is, a null
+    ``doc_id`` comes last, and repeated rows are one document and fare alike.
+    """
     was_cut = F.col("n_removed_chunks") > 0
     cleaned = remove_repeated_chunks(as_documents(docs)).where(~was_cut | F.col("text").rlike(r"\S"))
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
@@ -34,18 +43,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and wordless texts form one group, a null ``doc_id`` comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(as_documents(docs), shingle_words=3, max_distance=2)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, so that each source has its share of words."""
+    """Leave out or repeat documents, up to three times, so that each source has its share of words.
+
+    A null ``source`` is the last source. Null and empty texts are never taken, and repeated rows are
+    sampled one by one.
+    """
     docs = as_documents(docs)
     return mix_sources(docs, usual_weights(docs), budget=1.0, max_copies=3)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in sequences of 1024 tokens; a row per piece, with its ids."""
+    """Place every copy of every document in sequences of 1024 tokens; a row per piece, with its ids.
+
+    A null or empty text is just the end token, and a null ``doc_id`` is packed like any other.
+    """
     pieces = pack_documents(docs, usual_tokenizer_file(), END_OF_DOCUMENT_ID, capacity=1024)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
