@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -48,6 +49,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert Counter(np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4").tolist()) == tokens
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.keep_good_documents, [3, 3, None]),
+        (corpus_pipeline.remove_repeated_lines, [1, 2, 3, 3, None]),
+        (corpus_pipeline.keep_one_of_each_group, [1, 3]),
+        (corpus_pipeline.mix_to_weights, [3, 3, None]),
+        (corpus_pipeline.pack_into_sequences, [1, 2, 3, 3, None, None]),
+    ],
+)
+def test_each_stage_has_a_result_for_nulls_and_repeated_rows(spark, stage, expected):
+    text = prose(random.Random(0), 60)
+    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (None, None)]
+    result = stage(spark, with_clashes(documents(spark, rows), "TEXT", "size"), "unused")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected)
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
