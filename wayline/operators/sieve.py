@@ -14,7 +14,7 @@ from wayline.storage.scratch import materialize
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 4
 # The most rows that are ever broadcast. More keys only let more strangers through.
-MAX_WORDS = 2**22
+MAX_WORDS = 2**21
 
 
 class Sieve:
