@@ -125,3 +125,39 @@ def player_matrix(players: list[dict], countries: dict) -> tuple[np.ndarray, np.
         for p in players
     ]
     return np.array(x, float), np.array([flag(p["paid_subscriber"], "yes") for p in players])
+
+
+def undirected(links):
+    """Return the pairs of different users that are linked in either direction."""
+    return {(min(pair), max(pair)) for pair in links if None not in pair and pair[0] != pair[1]}
+
+
+def modularity(pairs, community):
+    """Return the share of ``pairs`` inside a community, less the share that chance would put there."""
+    volumes = Counter(community[user] for pair in pairs for user in pair)
+    inside = sum(community[a] == community[b] for a, b in pairs)
+    return inside / len(pairs) - sum((volume / (2 * len(pairs))) ** 2 for volume in volumes.values())
+
+
+def greedy_communities(pairs):
+    """Move one vertex at a time while that raises the modularity, then merge them and go on."""
+    ends = [*sorted(pairs), *((b, a) for a, b in sorted(pairs))]
+    vertex_of = {user: user for user, _ in ends}
+    while True:
+        adjacent = defaultdict(list)
+        for a, b in ends:
+            adjacent[vertex_of[a]].append(vertex_of[b])
+        community = {vertex: vertex for vertex in adjacent}
+        volume = {vertex: len(others) for vertex, others in adjacent.items()}
+        before = None
+        while community != before:
+            before = dict(community)
+            for vertex, others in adjacent.items():
+                volume[community[vertex]] -= len(others)
+                ties = Counter(community[other] for other in others if other != vertex)
+                options = [community[vertex], *ties]
+                community[vertex] = max(options, key=lambda c: ties[c] * len(ends) - volume[c] * len(others))
+                volume[community[vertex]] += len(others)
+        if len(set(community.values())) == len(adjacent):
+            return vertex_of
+        vertex_of = {user: community[vertex] for user, vertex in vertex_of.items()}

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wayline.functions.rows import fan_out
 from wayline.operators.graph.adjacency import Adjacency
+from wayline.operators.graph.edges import both_ways_with_loops
 from wayline.operators.joins import join_skewed
 from wayline.storage.scratch import ScratchTable, materialize
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not isinstance(edges.schema["src"].dataType, IntegralType):
         raise TypeError("connected components need integer ids")
 
-    graph = _undirected(edges)
+    graph = materialize(both_ways_with_loops(edges))
     merged = _merge_neighbours(graph, FIRST_STEPS)
     members = merged.withColumn("depth", F.lit(0))
     depth = 0
@@ -48,13 +48,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labelled.select("id", "component_id", "component_size")
 
 
-def _undirected(edges: DataFrame) -> ScratchTable:
-    """Write each edge in both directions, and an edge from each vertex to itself."""
-    ends = [F.col(name).cast("bigint") for name in ("src", "dst")]
-    pairs = ({"src": source, "dst": target} for source in ends for target in ends)
-    return materialize(edges.select(fan_out(*pairs)).distinct())
-
-
 def _merge_neighbours(graph: ScratchTable, steps: int) -> DataFrame:
     """Give each ``id`` the smallest hash within ``steps`` edges as its ``label``.
 
@@ -75,7 +68,7 @@ def _contract(graph: ScratchTable, merged: DataFrame) -> ScratchTable:
     for end in ("src", "dst"):
         labelled = join_skewed(edges, merged.withColumnRenamed("id", end), [end])
         edges = labelled.drop(end).withColumnRenamed("label", end)
-    contracted = _undirected(edges.where("src != dst"))
+    contracted = materialize(both_ways_with_loops(edges.where("src != dst")))
     graph.discard()
     return contracted
 

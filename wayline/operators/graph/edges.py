@@ -20,6 +20,13 @@ def weighted_edges(links: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
+def both_ways_with_loops(edges: DataFrame) -> DataFrame:
+    """Return each edge between integers once in each direction, and one from each vertex to itself."""
+    ends = [F.col(name).cast("bigint") for name in ("src", "dst")]
+    pairs = ({"src": source, "dst": target} for source in ends for target in ends)
+    return edges.select(fan_out(*pairs)).distinct()
+
+
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Return the ``id`` at each end of each edge."""
     return edges.select(F.explode(F.array("src", "dst")).alias("id"))

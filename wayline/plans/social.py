@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out
 from wayline.operators.graph import neighbourhoods, paths
+from wayline.operators.graph.communities import communities
 from wayline.operators.graph.components import connected_components
 from wayline.operators.graph.edges import degrees, top_out_degree, weighted_edges
 from wayline.operators.graph.pagerank import pagerank, top_pagerank
@@ -23,6 +24,10 @@ def _by_user(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("id", "user_id")
 
 
+def _pairs(links: DataFrame) -> DataFrame:
+    return links.select(*LINK_ENDS).dropna().toDF("src", "dst")
+
+
 def social_edges(links: DataFrame) -> DataFrame:
     """Return ``src``, ``dst`` and the number of links behind each edge as ``weight``."""
     return weighted_edges(links, *LINK_ENDS)
@@ -70,8 +75,12 @@ def highest_pagerank_user(links: DataFrame) -> DataFrame:
 
 def social_components(links: DataFrame) -> DataFrame:
     """Return every user's connected group: ``component_id`` and ``component_size``."""
-    pairs = links.select(*LINK_ENDS).dropna().toDF("src", "dst")
-    return _by_user(connected_components(pairs))
+    return _by_user(connected_components(_pairs(links)))
+
+
+def social_communities(links: DataFrame) -> DataFrame:
+    """Return every user's densely linked circle: ``community_id`` and ``community_size``."""
+    return _by_user(communities(_pairs(links)))
 
 
 def hops_from_most_active_user(links: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def approx_two_hop_reach(links: DataFrame) -> DataFrame:
 
 def user_triangles(links: DataFrame) -> DataFrame:
     """Return every user's ``neighbours``, the ``triangles`` among them, and their share as ``clustering``."""
-    counts = neighbourhoods.triangles(links.select(*LINK_ENDS).dropna().toDF("src", "dst"))
+    counts = neighbourhoods.triangles(_pairs(links))
     possible = F.col("neighbours") / 2 * (F.col("neighbours") - 1)
     return _by_user(counts.withColumn("clustering", F.zeroifnull(F.try_divide("triangles", possible))))
 

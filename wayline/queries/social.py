@@ -69,6 +69,11 @@ def social_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.social_components(load_table(spark, data_dir, "social_links"))
 
 
+def social_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the users into circles that are linked more densely within than with the rest."""
+    return social.social_communities(load_table(spark, data_dir, "social_links"))
+
+
 def hops_from_most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many links away every user is from the most active one."""
     return social.hops_from_most_active_user(load_table(spark, data_dir, "social_links"))
