@@ -10,7 +10,7 @@ communities by a hash and allows moves in one direction only, and the next pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -30,8 +30,9 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     Ids must be integers. Direction, repeats and self-links of the edges are ignored, and the result
     does not depend on their order or partitioning. Every community is connected by its own edges.
 
-    Moving ends once a pass in each direction has raised the modularity by less than ``min_gain``,
-    and merging once a whole level has. Modularity is below 1, which bounds the passes at any size.
+    Moving ends once a pass in each direction has raised the modularity by less than ``min_gain``, or
+    all moves together promise less. Merging ends once a whole level gains less. Modularity is below
+    1, which bounds the passes at any size. The search is greedy and need not find the best division.
     """
     if not isinstance(edges.schema["src"].dataType, IntegralType):
         raise TypeError("communities need integer ids")
@@ -72,28 +73,35 @@ def _divide(graph: DataFrame, min_gain: float) -> tuple[ScratchTable, float]:
         return start, 0.0
 
     links = materialize(join_skewed(graph, start.frame.selectExpr("id AS dst", "degree"), ["dst"]))
-    modularity = F.expr(f"sum(bigint(surplus / {total} * {UNITS})) / {UNITS}")
+    figures = {"modularity": _exact_sum(f"surplus / {total}"), "hoped": _exact_sum(f"2 * lure / {total}")}
     state, best, records = start, start, []
     with Adjacency(links) as adjacency:
         while len(records) < 3 or records[-1] - records[-3] >= min_gain:
             earlier = {table.path: table for table in (state, best)}
-            state = materialize(_choose(state, adjacency, total, len(records)), modularity=modularity)
+            state = materialize(_choose(state, adjacency, total, len(records)), **figures)
             if not records or state.metrics["modularity"] > records[-1]:
                 best = state
             records.append(best.metrics["modularity"])
             for path in earlier.keys() - {best.path}:
                 earlier[path].discard()
+            if state.metrics["hoped"] < min_gain:
+                break
     links.discard()
     if state is not best:
         state.discard()
     return best, records[-1] - records[0]
 
 
+def _exact_sum(share: str) -> Column:
+    return F.expr(f"sum(bigint({share} * {UNITS})) / {UNITS}")
+
+
 def _choose(state: ScratchTable, adjacency: Adjacency, total: int, number: int) -> DataFrame:
     """Put each vertex in the ``community`` it chose last, and let it choose the ``next``.
 
-    Its ``surplus`` is the weight that ties it to its community, less what chance would give it.
-    Ties are summed and choices compared before each shuffle, so a hub is never gathered whole.
+    Its ``surplus`` is the weight that ties it to its community, less what chance would give it, and
+    its ``lure`` is how much more the best community offers. Ties are summed and choices compared
+    before each shuffle, so a hub is never gathered whole.
     """
     members = state.read(adjacency.session).selectExpr("id", "next AS community", "degree")
     volumes = members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
@@ -107,13 +115,15 @@ def _choose(state: ScratchTable, adjacency: Adjacency, total: int, number: int)
     # What a vertex adds by itself goes with it wherever it moves.
     appeal = f"{surplus} - coalesce(loop - degree / {total} * degree, 0)"
     priority = f"xxhash64({number // 2}, community) ^ {-(number % 2)}L AS priority"
+    option = f"struct({appeal} AS appeal, {is_own}, {priority}, community)"
     chosen = options.groupBy("id", "degree").agg(
-        F.expr(f"max(struct({appeal}, {is_own}, {priority}, community)) AS best"),
-        F.expr(f"max(if({is_own}, struct({priority}, community), NULL)) AS own"),
+        F.expr(f"max({option}) AS best"),
+        F.expr(f"max(if({is_own}, {option}, NULL)) AS own"),
         F.expr(f"max(if({is_own}, {surplus}, NULL)) AS surplus"),
     )
     next_community = "if(best.priority > own.priority, best.community, own.community) AS next"
-    return chosen.selectExpr("id", "degree", "own.community", "surplus", next_community)
+    lure = "best.appeal - own.appeal AS lure"
+    return chosen.selectExpr("id", "degree", "own.community", "surplus", lure, next_community)
 
 
 def _with_communities(graph: DataFrame, members: DataFrame) -> DataFrame:
