@@ -51,6 +51,28 @@ def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     return df.select("*", *(F.lit("mine").alias(name) for name in (*names, "_input_0", "a.b", "a.b")))
 
 
+def hot_rows(seed: int = 0) -> list[tuple]:
+    """Documents of which a third are one repeated row, and many others share one id or have none."""
+    rng = random.Random(seed)
+    passage = prose(rng, 90)
+    rows = [(n, f"{prose(rng, 24)}\n{passage if n % 3 else ''}", "en", f"s{n % 2}") for n in range(60)]
+    rows += [(100, f"{prose(rng, 24)}\n{passage}", "en", "s0")] * 60
+    rows += [(101, prose(rng, 40), "en", "s1") for _ in range(30)]
+    return rows + [(None, passage, "en", "s1")] * 30
+
+
+def record_results(monkeypatch, module, name: str) -> list:
+    """Return a list that receives whatever the function ``name`` of ``module`` returns from now on."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
 def prose(rng: random.Random, words: int, lang: str = "en", line_words: int = 12) -> str:
     """Make a text with the word frequencies of a language."""
 

@@ -6,10 +6,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests import brute_force
-from tests.llm.corpus import documents, odd_rows, table, with_clashes
+from tests.llm.corpus import documents, hot_rows, odd_rows, record_results, table, with_clashes
 from tests.support import assert_rows, sample_data
+from wayline.llm import cross_entropy
 from wayline.llm.cross_entropy import cross_entropy_difference
 from wayline.llm.tables import load_corpus_table
 
@@ -56,6 +58,24 @@ def test_odd_rows_get_the_losses_of_both_models(spark):
     assert_rows(scores, scores_by_counting(rows, target_ids, 1e-4, 20))
 
 
+@pytest.mark.parametrize(("block_tokens", "is_crowded"), [(1000, True), (2**19, False)])
+def test_hot_ids_are_spread_over_the_blocks_and_stay_targets(spark, monkeypatch, block_tokens, is_crowded):
+    dealt = record_results(monkeypatch, cross_entropy, "deal_by_position")
+    rows, target_ids = hot_rows(), {1, 2, 101}
+    listed = table(spark, "doc_id bigint", zip(target_ids))
+    scores = cross_entropy_difference(documents(spark, rows), listed, 1e-4, 20, block_tokens)
+    assert_rows(scores, scores_by_counting(rows, target_ids, 1e-4, 20))
+    assert bool(dealt) == is_crowded
+    assert all(size < 40 for blocks in dealt for _, size in blocks.groupBy("block").count().collect())
+
+
+def test_targets_meet_their_documents_among_many_blocks(spark):
+    rows, target_ids = hot_rows()[:60], set(range(0, 60, 4))
+    listed = table(spark, "doc_id bigint", zip(target_ids))
+    scores = cross_entropy_difference(documents(spark, rows), listed, 1e-4, 20, block_tokens=500)
+    assert_rows(scores, scores_by_counting(rows, target_ids, 1e-4, 20))
+
+
 def test_without_a_target_nothing_is_closer(spark):
     scores = cross_entropy_difference(documents(spark, [(1, "a b"), (2, None)]), documents(spark, []))
     uniform = math.log2(5)

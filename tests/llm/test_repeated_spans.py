@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, with_clashes
+from tests.llm.corpus import documents, hot_rows, odd_rows, record_results, with_clashes
 from tests.support import assert_rows, sample_data, tuples
 from wayline.llm import repeated_spans
 from wayline.llm.arrays import stable_order
@@ -88,6 +88,12 @@ def test_crowded_anchors_are_split_without_losing_a_match(spark, monkeypatch):
     assert_exact(spark, rows, 14, 3000)
 
 
+def test_a_row_that_repeats_very_often_is_spread_over_the_blocks(spark, monkeypatch):
+    dealt = record_results(monkeypatch, repeated_spans, "deal_by_position")
+    assert_exact(spark, hot_rows(), 50, 8000)
+    assert max(rows for _, rows in dealt[0].groupBy("block").count().collect()) < 40
+
+
 def test_other_columns_pass_through_whatever_their_names(spark):
     docs = with_clashes(documents(spark, [(1, "x")]), "block", "address", "KEPT_bytes")
     (row,) = remove_repeated_spans(docs).collect()

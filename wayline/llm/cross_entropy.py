@@ -27,9 +27,12 @@ from wayline.llm.arrays import (
     text_portions,
     text_slices,
 )
+from wayline.llm.blocks import deal_by_key, deal_by_position, weigh
 from wayline.llm.frames import Input, settle
 from wayline.llm.parcels import answers, consult
 from wayline.llm.words import count_words, split_words
+from wayline.operators.joins import join_skewed
+from wayline.storage.scratch import materialize
 
 SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 
@@ -68,7 +71,11 @@ def cross_entropy_difference(
     words, corpus_words = _vocabulary(texts, min_word_share)
     size = _FIRST_WORD + len(words)
     vocabulary = docs.sparkSession.sparkContext.broadcast(words)
-    block_count = (corpus_words + texts.count()) // block_tokens + 1
+    # A word takes at least two bytes with its separator.
+    most_tokens = F.ceil(F.zeroifnull(F.octet_length("text")) / 2) + 1
+    key = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+    load = weigh(texts, key, most_tokens)
+    block_count = (corpus_words + load.rows) // block_tokens + 1
 
     @F.arrow_udf("binary")
     def encode(batch: pa.Array) -> pa.Array:
@@ -76,9 +83,14 @@ def cross_entropy_difference(
 
     # A target id joins its document's block as a row without tokens, which spares a join of the texts.
     marks = Input(target_ids).select(doc_id="bigint").dropna().distinct()
-    rows = texts.select("doc_id", encode("text").alias("tokens")).unionByName(marks, allowMissingColumns=True)
-    spread = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("tokens")))
-    blocks = rows.withColumn("block", F.pmod(spread, F.lit(block_count))).groupBy("block")
+    tokens = encode("text").alias("tokens")
+    if load.heaviest_group > block_tokens:
+        rows = deal_by_position(texts.select("doc_id", tokens), block_count)
+        marks = materialize(join_skewed(rows.drop("tokens"), marks, ["doc_id"], "left_semi").distinct()).frame
+    else:
+        rows = deal_by_key(texts, key, block_count).select("doc_id", tokens, "block")
+        marks = deal_by_key(marks, F.xxhash64("doc_id"), block_count)
+    blocks = rows.unionByName(marks, allowMissingColumns=True).groupBy("block")
 
     totals = consult(blocks, lambda block: _Block(block, size, block_count).questions(), _SEEN, _add_up)
     return blocks.cogroup(totals).applyInArrow(

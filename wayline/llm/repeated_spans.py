@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wayline.llm.arrays import cut, edges_of, flat_bytes, per_item, ranges, run_edges, stable_order
+from wayline.llm.blocks import deal_by_key, deal_by_position, weigh
 from wayline.llm.fragments import Fragments
 from wayline.llm.frames import Input
 from wayline.llm.parcels import PARCELS, answers, consult, pack, unpack
@@ -56,17 +57,22 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, block_bytes: int
     an empty one, and no rows give no rows. Repeats within one ``doc_id`` stay, so repeated rows
     are treated alike. A null ``doc_id`` comes after all others.
 
-    A task needs memory of some 50 times ``block_bytes``, or the longest text if that is larger.
-    A passage that occurs everywhere sends one fragment per block to its shard, so choose blocks
-    large enough that there are no more than about a million.
+    A task needs memory of some 50 times ``block_bytes``, or the longest text if that is larger,
+    however often a row repeats. A passage that occurs everywhere sends one fragment per block to its
+    shard, so choose blocks large enough that there are no more than about a million.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     source = Input(docs)
     id_column, text_column = source.name_of("doc_id"), source.name_of("text")
     row_bytes = F.zeroifnull(F.octet_length(text_column)).cast("bigint") + 8 * len(docs.columns)
-    block_count = (source.rows.select(F.sum(row_bytes)).first()[0] or 0) // block_bytes + 1
-    numbered = source.rows.withColumn("block", F.pmod(F.xxhash64(id_column, text_column), F.lit(block_count)))
+    key = F.xxhash64(id_column, text_column)
+    load = weigh(source.rows, key, row_bytes)
+    block_count = load.size // block_bytes + 1
+    if load.heaviest_group > block_bytes:
+        numbered = deal_by_position(source.rows, block_count)
+    else:
+        numbered = deal_by_key(source.rows, key, block_count)
     blocks = numbered.groupBy("block")
 
     def read(rows: pa.Table) -> _Block:
