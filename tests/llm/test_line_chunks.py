@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import documents, hot_rows, odd_rows, prose, with_clashes
 from tests.support import assert_rows, sample_data, tuples
 from wayline.llm.line_chunks import line_chunks, remove_repeated_chunks
 from wayline.llm.queries import line_chunk_removal
@@ -70,6 +71,14 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, beyond_broad
     assert_rows(remove_repeated_chunks(documents(spark, rows)).select(*RESULT), expected)
 
 
+def test_a_row_that_repeats_very_often_is_salted(spark, beyond_broadcast, capsys):
+    rows = hot_rows()
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert_rows(cleaned.select(*RESULT), brute_force(rows))
+    cleaned.explain()
+    assert re.search(r"Join \[row_key#\w+, _salt#", capsys.readouterr().out)
+
+
 def test_a_text_of_very_many_lines_is_cleaned_whole(spark):
     text = "\n".join(map(str, range(200_000)))
     rows = [(1, text), (2, f"title\n{text}")]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.llm.frames import Input, let, settle
-from wayline.operators.joins import join_skewed
+from wayline.operators.joins import SALT, Salting, join_skewed
 from wayline.storage.scratch import materialize
 
 
@@ -72,7 +72,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     one document and get the same result; different texts under one id are ordered by a hash. No rows
     give no rows.
 
-    Chunks are counted before they are shuffled, and the occurrences of a hot one are salted.
+    Chunks are counted before they are shuffled. The occurrences of a hot one are salted, and so are
+    the repeats of a hot row.
     """
     source = Input(docs)
     doc_id, text = source["doc_id"], source["text"]
@@ -96,7 +97,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
         join_skewed(places.frame, repeated.frame, ["chunk_hash"])
         .where("place > first_place")
         .groupBy("place.row_key")
-        .agg(F.collect_list(_numbered(F.col("chunk"), F.col("place.position"))).alias("suspects"))
+        .agg(F.collect_set(_numbered(F.col("chunk"), F.col("place.position"))).alias("suspects"))
     )
 
     def cleaned(own: Column) -> Column:
@@ -109,7 +110,12 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
 
     untouched = F.when(F.isnull("suspects"), _outcome(text, F.lit(0), F.lit(0)))
     outcome = untouched.otherwise(let(F.transform(chunks, _numbered), cleaned))
-    joined = rows.join(suspects, "row_key", "left").select("*", F.inline(F.array(outcome)))
+    key = ["row_key"]
+    salting = Salting.detect(places.frame.select("place.row_key"), key, at_most=places.rows)
+    if salting.hot:
+        rows, suspects = salting.spread(rows, F.spark_partition_id()), salting.replicate(suspects)
+        key = [*key, SALT]
+    joined = rows.join(suspects, key, "left").select("*", F.inline(F.array(outcome)))
     return source.restore(joined, "text", "n_removed_chunks", "n_removed_lines")
 
 
