@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.corpus import documents, odd_rows, prose, table, with_clashes
+from tests.llm.corpus import documents, hot_rows, odd_rows, prose, table, with_clashes
 from tests.support import assert_rows, sample_data, tuples
 from wayline.llm import simhash
 from wayline.llm.queries import simhash_groups
@@ -86,6 +86,12 @@ def test_exactly_one_row_of_each_component_stays(spark, rows):
     assert_rows(kept.select("doc_id", "document"), expected)
 
 
+def test_one_repeat_of_a_salted_row_stays(spark, beyond_broadcast):
+    rows = hot_rows()
+    expected = [(smallest_id(rows, group),) for group in {row[2] for row in brute_force(rows)}]
+    assert_rows(drop_near_duplicates(documents(spark, rows).repartition(4)).select("doc_id"), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

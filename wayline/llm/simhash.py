@@ -111,11 +111,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`.
 
-    It is the one with the smallest ``doc_id``, null last, and among those the smallest hash.
+    It is the one with the smallest ``doc_id``, null last, and among those the smallest hash. A row
+    that repeats very often is salted, and each task passes on only one of its repeats.
     """
     source = Input(docs)
     kept = _leaders(_fingerprints(source, shingle_words), max_distance).where("leader = document")
-    rows = source.rows.withColumn("document", _identity(source)).join(kept, "document", "left_semi")
+    identified = source.rows.withColumn("document", _identity(source))
+    rows = join_skewed(identified, kept.select("document"), ["document"], "left_semi")
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return source.restore(rows.withColumn("copy", copy).where("copy = 1"))
 
