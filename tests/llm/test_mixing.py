@@ -8,8 +8,9 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, table, with_clashes
+from tests.llm.corpus import documents, hot_rows, odd_rows, record_results, table, with_clashes
 from tests.support import assert_rows, sample_data, tuples
+from wayline.llm import mixing
 from wayline.llm.mixing import mix_sources, plan_mix
 from wayline.llm.queries import source_mix, usual_weights
 
@@ -62,6 +63,16 @@ def test_a_hot_source_is_mixed_alike_however_it_is_partitioned(spark, beyond_bro
     assert Counter(tuples(mixed)) == Counter({row[:5]: row.copies for row in plan})
 
 
+def test_numbering_a_crowded_cell_in_parts_changes_nothing(spark, monkeypatch):
+    docs = documents(spark, hot_rows()).repartition(6)
+    whole = plan_mix(docs, usual_weights(docs)).collect()
+    monkeypatch.setattr(mixing, "CROWDED_CELL_ROWS", 20)
+    parts = record_results(monkeypatch, mixing, "_starts_of_parts")
+    assert Counter(plan_mix(docs, usual_weights(docs)).collect()) == Counter(whole)
+    assert max(Counter(row.lot for row in parts[0].collect()).values()) == 6
+    assert_mix(whole)
+
+
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, usual_weights(docs)).collect() == []

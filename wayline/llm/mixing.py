@@ -19,6 +19,8 @@ from wayline.storage.scratch import materialize
 
 # The documents of one source and size are dealt into this many cells, so that none is hot.
 CELLS_PER_SIZE = 4096
+# Repeated rows share a cell. One with more rows than this is numbered in parts.
+CROWDED_CELL_ROWS = 50_000
 
 
 def plan_mix(
@@ -60,13 +62,17 @@ def _with_copies(source: Input, weights: DataFrame, budget: float, max_copies: i
     )
     rows = rows.withColumn("cell", F.col("size") * CELLS_PER_SIZE + F.pmod("lot", F.lit(CELLS_PER_SIZE)))
     cell = ["source_key", "cell"]
-    cells = materialize(rows.groupBy(cell).agg(F.count("*").alias("rows"), F.sum("size").alias("words")))
+    counted = rows.groupBy(cell).agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
+    cells = materialize(counted, crowded=F.count_if(F.col("rows") > CROWDED_CELL_ROWS))
 
     sizes = cells.frame.groupBy("source_key").agg(F.sum("words").alias("source_size"))
     targets = materialize(_targets(sizes, weights, budget, max_copies))
     starts = running_totals(cells.frame, "cell", ["rows"], ["source_key"])
     starts = starts.select(*cell, (F.col("rows_running") - F.col("rows")).alias("rows_before"))
     starts = join_skewed(starts, targets.frame, ["source_key"])
+    if cells.metrics["crowded"]:
+        rows = materialize(rows.withColumn("part", F.spark_partition_id())).frame
+        starts, cell = _starts_of_parts(rows, starts, cell), [*cell, "lot", "part"]
     rank = F.col("rows_before") + F.row_number().over(Window.partitionBy(cell).orderBy("lot"))
     ranked = rows.join(starts, cell, "left").withColumn("rank", rank)
 
@@ -79,6 +85,13 @@ def _with_copies(source: Input, weights: DataFrame, budget: float, max_copies: i
     return ranked.withColumn("copies", F.when(F.col("size") > 0, F.floor(expected) + crossed).otherwise(0))
 
 
+def _starts_of_parts(rows: DataFrame, starts: DataFrame, cell: list[str]) -> DataFrame:
+    """Refine ``rows_before`` from each cell to each ``lot`` and ``part`` in it, which changes no rank."""
+    parts = rows.groupBy(*cell, "lot", "part").count().join(starts, cell)
+    earlier = F.sum("count").over(Window.partitionBy(cell).orderBy("lot", "part")) - F.col("count")
+    return parts.withColumn("rows_before", F.col("rows_before") + earlier).drop("count")
+
+
 def _key_of(source: Column) -> Column:
     """A name for each source, null included, that plain equality can join on."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
