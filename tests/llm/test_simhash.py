@@ -92,6 +92,12 @@ def test_one_repeat_of_a_salted_row_stays(spark, beyond_broadcast):
     assert_rows(drop_near_duplicates(documents(spark, rows).repartition(4)).select("doc_id"), expected)
 
 
+def test_the_texts_are_shuffled_only_once(spark, beyond_broadcast, capsys):
+    drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])).explain()
+    above_join, _ = capsys.readouterr().out.split("LeftSemi")
+    assert "Window" in above_join and "Exchange" not in above_join
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -116,7 +116,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     source = Input(docs)
     kept = _leaders(_fingerprints(source, shingle_words), max_distance).where("leader = document")
-    identified = source.rows.withColumn("document", _identity(source))
+    # With the very same type on both sides, the window below can reuse the shuffle of the join.
+    identified = source.rows.withColumn("document", _identity(source).cast(kept.schema["document"].dataType))
     rows = join_skewed(identified, kept.select("document"), ["document"], "left_semi")
     copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return source.restore(rows.withColumn("copy", copy).where("copy = 1"))
