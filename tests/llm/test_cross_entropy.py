@@ -21,10 +21,9 @@ def shape(word):
     return bare.isupper(), bare.isalpha()
 
 
-def scores_by_counting(rows, target_ids, min_share, prior_weight):
+def scores_by_counting(rows, target_ids, least, prior_weight):
     texts = [(row[1] or "").encode().split() for row in rows]
     uses = Counter(word for words in texts for word in words)
-    least = max(2, min_share * uses.total())
     size = 5 + sum(count >= least for count in uses.values())
     tokens = [[*(word if uses[word] >= least else shape(word) for word in words), "end"] for words in texts]
     bigrams = [list(zip(["end", *own], own)) for own in tokens]
@@ -49,13 +48,28 @@ def scores_by_counting(rows, target_ids, min_share, prior_weight):
         yield row[0], len(pairs), *losses, losses[0] - losses[1]
 
 
-def test_odd_rows_get_the_losses_of_both_models(spark):
+@pytest.mark.parametrize("least", [2, 4])
+def test_odd_rows_get_the_losses_of_both_models(spark, least):
     rows = odd_rows()
     target_ids = {row[0] for row in rows[:30:2]}
     listed = table(spark, "doc_id bigint", [(n,) for n in [*target_ids, *target_ids, None, *range(900, 960)]])
     docs = with_clashes(documents(spark, rows), "score", "tokens", "block")
-    scores = cross_entropy_difference(docs, listed, min_word_share=1e-4, prior_weight=20, block_tokens=1500)
-    assert_rows(scores, scores_by_counting(rows, target_ids, 1e-4, 20))
+    scores = cross_entropy_difference(docs, listed, min_word_count=least, prior_weight=20, block_tokens=1500)
+    assert_rows(scores, scores_by_counting(rows, target_ids, least, 20))
+
+
+def test_a_word_used_twice_keeps_its_identity_among_millions(spark):
+    rows = [(1, "near"), (2, "near"), (3, "away"), (4, "away")]
+    filler = [(n, "a " * 100_000) for n in range(10, 35)]
+    scores = cross_entropy_difference(documents(spark, rows + filler), documents(spark, [(1,)]))
+    loss = {row.doc_id: row.target_loss for row in scores.collect()}
+    assert loss[2] < loss[3] == loss[4]
+
+
+def test_blocks_without_any_word_are_scored(spark):
+    rows = [(n, [None, "", " \n"][n % 3]) for n in range(12)] + [(12, "a b a")]
+    scores = cross_entropy_difference(documents(spark, rows), documents(spark, [(0,), (12,)]), 2, 20, 2)
+    assert_rows(scores, scores_by_counting(rows, {0, 12}, 2, 20))
 
 
 @pytest.mark.parametrize(("block_tokens", "is_crowded"), [(1000, True), (2**19, False)])
@@ -63,8 +77,8 @@ def test_hot_ids_are_spread_over_the_blocks_and_stay_targets(spark, monkeypatch,
     dealt = record_results(monkeypatch, cross_entropy, "deal_by_position")
     rows, target_ids = hot_rows(), {1, 2, 101}
     listed = table(spark, "doc_id bigint", zip(target_ids))
-    scores = cross_entropy_difference(documents(spark, rows), listed, 1e-4, 20, block_tokens)
-    assert_rows(scores, scores_by_counting(rows, target_ids, 1e-4, 20))
+    scores = cross_entropy_difference(documents(spark, rows), listed, 2, 20, block_tokens)
+    assert_rows(scores, scores_by_counting(rows, target_ids, 2, 20))
     assert bool(dealt) == is_crowded
     assert all(size < 40 for blocks in dealt for _, size in blocks.groupBy("block").count().collect())
 
@@ -72,8 +86,8 @@ def test_hot_ids_are_spread_over_the_blocks_and_stay_targets(spark, monkeypatch,
 def test_targets_meet_their_documents_among_many_blocks(spark):
     rows, target_ids = hot_rows()[:60], set(range(0, 60, 4))
     listed = table(spark, "doc_id bigint", zip(target_ids))
-    scores = cross_entropy_difference(documents(spark, rows), listed, 1e-4, 20, block_tokens=500)
-    assert_rows(scores, scores_by_counting(rows, target_ids, 1e-4, 20))
+    scores = cross_entropy_difference(documents(spark, rows), listed, 2, 20, block_tokens=500)
+    assert_rows(scores, scores_by_counting(rows, target_ids, 2, 20))
 
 
 def test_without_a_target_nothing_is_closer(spark):

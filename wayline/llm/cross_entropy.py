@@ -3,9 +3,9 @@
 After Moore and Lewis, "Intelligent selection of language model training data", 2010. Both models
 are bigram models over one vocabulary, with a Dirichlet prior that falls back on their unigrams.
 
-The counts grow with the corpus and are never gathered in one place. Documents are shuffled once, as
-token ids, into blocks. Each block sends its own count of every n-gram to that n-gram's shard and
-gets the totals back, so even the most frequent one costs a single record per block.
+The vocabulary and the counts grow with the corpus and are never gathered in one place. Documents are
+dealt into blocks and turned into token ids. Each block sends its own count of every n-gram to that
+n-gram's shard and gets the totals back, so even the most frequent one costs a single record per block.
 """
 
 from __future__ import annotations
@@ -16,28 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.arrays import (
-    HASH_MULTIPLIER,
-    cut,
-    edges_of,
-    flat_bytes,
-    per_item,
-    run_edges,
-    stable_order,
-    text_portions,
-    text_slices,
-)
+from wayline.llm.arrays import HASH_MULTIPLIER, edges_of, flat_bytes, per_item, run_edges, stable_order
 from wayline.llm.blocks import deal_by_key, deal_by_position, weigh
-from wayline.llm.frames import Input, settle
-from wayline.llm.parcels import answers, consult
-from wayline.llm.words import count_words, split_words
+from wayline.llm.frames import Input
+from wayline.llm.parcels import answers, consult, inflate
+from wayline.llm.vocabulary import ID_LIMIT, encode_texts
+from wayline.llm.words import word_count
 from wayline.operators.joins import join_skewed
 from wayline.storage.scratch import materialize
 
 SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 
-# The first ids: the token that ends a document and precedes its first word, then four for rare words.
-_BOUNDARY, _FIRST_SHAPE, _FIRST_WORD = 0, 1, 5
 _SEEN = np.dtype([("gram", "<i8"), ("target", "<u4"), ("background", "<u4")])
 _TOTALS = np.dtype([("target", "<i8"), ("background", "<i8")])
 
@@ -45,7 +34,7 @@ _TOTALS = np.dtype([("target", "<i8"), ("background", "<i8")])
 def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
-    min_word_share: float = 1e-6,
+    min_word_count: int = 2,
     prior_weight: float = 500.0,
     block_tokens: int = 2**19,
 ) -> DataFrame:
@@ -55,8 +44,7 @@ def cross_entropy_difference(
     model from all. Losses are bits per token, and ``score`` is the first less the second, so lower
     means closer to the target.
 
-    The vocabulary holds the words that occur twice and make up ``min_word_share`` of the corpus.
-    There can be no more than the inverse of that share, which bounds what is broadcast. All other
+    The vocabulary holds every word that occurs ``min_word_count`` times in the corpus. All other
     words count by their shape: in capitals or not, and of letters only or not. The background's
     counts are scaled to the size of the target, so that ``prior_weight`` smooths both alike. A
     document's own counts are left out of the models that score it, so those of the target have no
@@ -68,63 +56,29 @@ def cross_entropy_difference(
     no rows.
     """
     texts = Input(docs).select(doc_id="bigint", text="string").withColumn("text", F.make_valid_utf8("text"))
-    words, corpus_words = _vocabulary(texts, min_word_share)
-    size = _FIRST_WORD + len(words)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(words)
-    # A word takes at least two bytes with its separator.
-    most_tokens = F.ceil(F.zeroifnull(F.octet_length("text")) / 2) + 1
     key = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    load = weigh(texts, key, most_tokens)
-    block_count = (corpus_words + load.rows) // block_tokens + 1
-
-    @F.arrow_udf("binary")
-    def encode(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_encode(batch[part], vocabulary.value) for part in text_portions(batch)])
+    load = weigh(texts, key, word_count(F.col("text")) + 1)
+    block_count = load.size // block_tokens + 1
+    is_crowded = load.heaviest_group > block_tokens
+    dealt = deal_by_position(texts, block_count) if is_crowded else deal_by_key(texts, key, block_count)
+    rows, size = encode_texts(dealt, block_count, min_word_count)
 
     # A target id joins its document's block as a row without tokens, which spares a join of the texts.
     marks = Input(target_ids).select(doc_id="bigint").dropna().distinct()
-    tokens = encode("text").alias("tokens")
-    if load.heaviest_group > block_tokens:
-        rows = deal_by_position(texts.select("doc_id", tokens), block_count)
+    if is_crowded:
         marks = materialize(join_skewed(rows.drop("tokens"), marks, ["doc_id"], "left_semi").distinct()).frame
     else:
-        rows = deal_by_key(texts, key, block_count).select("doc_id", tokens, "block")
         marks = deal_by_key(marks, F.xxhash64("doc_id"), block_count)
     blocks = rows.unionByName(marks, allowMissingColumns=True).groupBy("block")
 
-    totals = consult(blocks, lambda block: _Block(block, size, block_count).questions(), _SEEN, _add_up)
+    totals = consult(
+        blocks, lambda block: _Block(block, size, block_count).questions(), _SEEN, _add_up, compress=True
+    )
     return blocks.cogroup(totals).applyInArrow(
-        lambda block, replies: _Block(block, size, block_count).scores(replies, prior_weight), SCORES
+        lambda block, replies: _Block(block, size, block_count).scores(inflate(replies), prior_weight), SCORES
     )
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> tuple[pa.Array, int]:
-    """Return the frequent words in order, and the number of all words of the corpus."""
-    if min_share <= 0:
-        raise ValueError("min_word_share must be positive, because it bounds the vocabulary")
-    counts = settle(count_words(texts.select(F.lit("").alias("group"), "text")), total=F.sum("count"))
-    total = counts.metrics["total"] or 0
-    frequent = counts.frame.where(F.col("count") >= max(2, min_share * total)).select("word").toArrow()
-    counts.discard()
-    return frequent["word"].combine_chunks().sort(), total
-
-
-def _encode(texts: pa.Array, vocabulary: pa.Array) -> pa.BinaryArray:
-    """Turn each text into the 32-bit ids of its words and of the boundary."""
-    words, lengths = [], []
-    for part in text_slices(texts):
-        found, owner = split_words(texts[part])
-        words.append(found)
-        lengths.append(np.bincount(owner, minlength=part.stop - part.start))
-    lengths = np.concatenate(lengths)
-    words = pa.chunked_array(words)
-    tokens = pc.index_in(words, vocabulary).fill_null(-1).to_numpy() + _FIRST_WORD
-    is_rare = tokens < _FIRST_WORD
-    rare = pc.ascii_rtrim(words.filter(is_rare), ".,")
-    tokens[is_rare] = _FIRST_SHAPE + 2 * pc.utf8_is_upper(rare).to_numpy() + pc.utf8_is_alpha(rare).to_numpy()
-    return cut(np.insert(tokens, np.cumsum(lengths), _BOUNDARY), edges_of(lengths + 1))
-
-
 def _add_up(seen: np.ndarray) -> np.ndarray:
     """Answer each block's counts of an n-gram with the counts of all blocks."""
     order = stable_order(seen["gram"])
@@ -169,7 +123,7 @@ class _Block:
 
         # One numbering for three orders: the empty n-gram, which counts all tokens, unigrams and bigrams.
         # Rolling puts a boundary before each first word, since every document ends in one.
-        bigrams = (np.roll(tokens, 1) + 1) * size + tokens + 1
+        bigrams = (np.roll(tokens, 1) + 1) * ID_LIMIT + tokens + 1
         self._tallies = [_Tally(np.zeros_like(tokens)), _Tally(tokens + 1), _Tally(bigrams)]
         grams = np.concatenate([tally.grams for tally in self._tallies]).astype(np.uint64)
         self._shards = (grams * HASH_MULTIPLIER >> 32) % shard_count

@@ -7,6 +7,7 @@ another, so Spark still does the partitioning, shuffling and retrying.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -17,6 +18,9 @@ from wayline.llm.arrays import cut, flat_bytes, run_edges, stable_order
 
 PARCELS = "address bigint, sender bigint, records binary"
 
+# What precedes compressed records: their number, and the bytes of each.
+_SHAPE = "<IH"
+
 
 def pack(records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
     """Make one parcel per address, in rising order, keeping the order of its records."""
@@ -38,11 +42,34 @@ def unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind), edges // kind.itemsize
 
 
+def deflate(parcels: pa.Table, kind: np.dtype) -> pa.Table:
+    """Compress each parcel: the first bytes of all its records, then the second ones, and so on.
+
+    The high bytes of small numbers thus form long runs, which cost next to nothing.
+    """
+    codec, records = pa.Codec("zstd"), []
+    for plain in parcels["records"].to_pylist():
+        matrix = np.frombuffer(plain, np.uint8).reshape(-1, kind.itemsize)
+        records.append(struct.pack(_SHAPE, *matrix.shape) + codec.compress(matrix.T.tobytes(), asbytes=True))
+    return parcels.drop_columns("records").append_column("records", pa.array(records, pa.binary()))
+
+
+def inflate(parcels: pa.Table) -> pa.Table:
+    """Undo :func:`deflate`."""
+    codec, records = pa.Codec("zstd"), []
+    for packed in parcels["records"].to_pylist():
+        count, width = struct.unpack_from(_SHAPE, packed)
+        planes = np.frombuffer(codec.decompress(packed[struct.calcsize(_SHAPE) :], count * width), np.uint8)
+        records.append(planes.reshape(width, count).T.tobytes())
+    return parcels.drop_columns("records").append_column("records", pa.array(records, pa.binary()))
+
+
 def consult(
     blocks: GroupedData,
     ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
     question: np.dtype,
     answer: Callable[[np.ndarray], np.ndarray],
+    compress: bool = False,
 ) -> GroupedData:
     """Let blocks of rows learn something that depends on all blocks.
 
@@ -50,15 +77,20 @@ def consult(
     ``answer`` sees all questions to one shard and returns one record for each. The result is to
     be cogrouped with ``blocks`` and read by :func:`answers`. It does not repeat the questions, so
     a block must be able to ask again in the same order, whatever the order of its rows.
+
+    With ``compress``, parcels travel deflated both ways, and the result needs :func:`inflate` first.
     """
 
     def send(key, rows):
-        return pack(*ask(rows), key[0].as_py())
+        parcels = pack(*ask(rows), key[0].as_py())
+        return deflate(parcels, question) if compress else parcels
 
     def reply(parcels):
-        questions, edges = unpack(parcels, question)
-        records = cut(answer(questions), edges)
-        return pa.table({"address": parcels["sender"], "sender": parcels["address"], "records": records})
+        questions, edges = unpack(inflate(parcels) if compress else parcels, question)
+        answered = answer(questions)
+        records = cut(answered, edges)
+        replies = pa.table({"address": parcels["sender"], "sender": parcels["address"], "records": records})
+        return deflate(replies, answered.dtype) if compress else replies
 
     shards = blocks.applyInArrow(send, PARCELS).groupBy("address")
     return shards.applyInArrow(reply, PARCELS).groupBy("address")
