@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, hot_rows, odd_rows, prose, with_clashes
@@ -18,40 +18,46 @@ from wayline.llm.tables import load_corpus_table
 RESULT = ("doc_id", "text", "n_removed_chunks", "n_removed_lines")
 
 
-def chunks_of(text, window=2, min_lines=2):
-    lines = text.split("\n")
-    rolling = [0] * len(lines)
-    for number, line in enumerate(lines):
-        value = xxhash.xxh64_intdigest(line.encode(), 42)
-        for back in range(min(window, len(lines) - number)):
-            rolling[number + back] ^= (value << back | value >> 64 - back) % 2**64
-    signed = [value - (value >> 63 << 64) for value in rolling]
-    starts = [
-        at
-        for at in range(min_lines, len(lines) - min_lines + 1)
-        if all(signed[at] < signed[at + step] for step in range(1 - min_lines, min_lines) if step)
-    ]
-    return ["\n".join(lines[start:stop]) for start, stop in zip([0, *starts], [*starts, None])]
-
-
-def brute_force(rows, window=2, min_lines=2):
+def brute_force(rows, min_lines=2):
     seen, results = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
-        kept, removed = [], []
-        for chunk in chunks_of(text or "", window, min_lines):
-            (removed if chunk in seen else kept).append(chunk)
-            if chunk.count("\n") + 1 >= min_lines and chunk.encode().strip():
+        lines, repeats, removed = (text or "").split("\n"), 0, set()
+        for start in range(len(lines) - min_lines + 1):
+            chunk = "\n".join(lines[start : start + min_lines])
+            if chunk in seen:
+                repeats += 1
+                removed.update(range(start, start + min_lines))
+            if chunk.encode().strip():
                 seen.add(chunk)
-        lines = sum(chunk.count("\n") + 1 for chunk in removed)
-        results[doc_id, text] = doc_id, text and "\n".join(kept), len(removed), lines
+        kept = [line for number, line in enumerate(lines) if number not in removed]
+        results[doc_id, text] = doc_id, text and "\n".join(kept), repeats, len(removed)
     return [results[row[:2]] for row in rows]
 
 
-@pytest.mark.parametrize(("window", "min_lines"), [(2, 2), (3, 4)])
-def test_odd_rows_keep_the_first_occurrence_of_each_chunk(spark, window, min_lines):
+@pytest.mark.parametrize("min_lines", [2, 4])
+def test_odd_rows_keep_the_first_occurrence_of_each_chunk(spark, min_lines):
     rows = odd_rows()
-    cleaned = remove_repeated_chunks(documents(spark, rows), window, min_lines)
-    assert_rows(cleaned.select(*RESULT), brute_force(rows, window, min_lines))
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines=min_lines)
+    assert_rows(cleaned.select(*RESULT), brute_force(rows, min_lines))
+
+
+def test_short_passages_go_whole_whatever_surrounds_them(spark):
+    rng, rows, expected = random.Random(2), [], []
+    for length in range(2, 6):
+        passage = [prose(rng, 30, line_words=30) for _ in range(length)]
+        for copy, sides in enumerate(product((2, 0, 1, 3), repeat=2)):
+            before, after = ([prose(rng, 12) for _ in range(count)] for count in sides)
+            doc_id, text = len(rows), "\n".join(before + passage + after)
+            rows.append((doc_id, text))
+            expected.append((doc_id, "\n".join(before + after), length) if copy else (doc_id, text, 0))
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected)
+
+
+def test_a_run_repeated_within_a_text_goes_and_a_lone_line_stays(spark):
+    rows = [(1, "a\nb\nc\na\nb"), (2, "x\nb\ny"), (3, "z\nz\nz\nz"), (4, "\n\n\n")]
+    expected = [(1, "a\nb\nc", 1, 2), (2, "x\nb\ny", 0, 0), (3, "z", 2, 3), (4, "\n\n\n", 0, 0)]
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select(*RESULT), expected)
 
 
 def test_boundaries_survive_a_shift(spark):

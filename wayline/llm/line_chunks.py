@@ -1,7 +1,7 @@
 """Removing runs of lines that occur earlier in the corpus, with built-in functions only.
 
-Chunks of a fixed number of lines would miss a passage that has moved by a line. Here the lines
-themselves choose the boundaries, so a passage falls into the same chunks wherever it stands.
+Chunks laid end to end would miss a passage unless two of their boundaries fell on it. Here a chunk
+starts at every line, so the chunks within a repeated passage cover all of it, whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -14,77 +14,45 @@ from wayline.operators.joins import SALT, Salting, join_skewed
 from wayline.storage.scratch import materialize
 
 
-def line_chunks(text: Column, window: int = 2, min_lines: int = 2) -> Column:
-    """Cut a text at line feeds into an array of chunks, which joined by line feeds are the text.
-
-    A hash rolls over the hashes of the last ``window`` lines. A chunk starts at each line where it
-    is lower than at the ``min_lines - 1`` lines on either side. Unless the text itself is shorter,
-    a chunk thus has at least ``min_lines`` lines, and on average one less than twice as many.
-    """
-    if not 1 <= window <= 64 or min_lines < 2:
-        raise ValueError("window must be from 1 to 64, and min_lines at least 2")
-    neighbours = [step for step in range(1 - min_lines, min_lines) if step]
-
-    def rolled(hashes: Column) -> Column:
-        def window_hash(rolling: Column, line: Column) -> Column:
-            for back in range(1, window):
-                earlier = F.zeroifnull(F.get(hashes, line - back))
-                rotated = F.shiftleft(earlier, back).bitwiseOR(F.shiftrightunsigned(earlier, 64 - back))
-                rolling = rolling.bitwiseXOR(rotated)
-            return rolling
-
-        return F.transform(hashes, window_hash)
-
-    def edges(rolling: Column) -> Column:
-        count = F.size(rolling)
-
-        def is_edge(line: Column) -> Column:
-            is_lowest = F.get(rolling, line) < F.least(*(F.get(rolling, line + step) for step in neighbours))
-            return (line == 0) | (line == count) | (line.between(min_lines, count - min_lines) & is_lowest)
-
-        return F.filter(F.sequence(F.lit(0), count), is_edge)
+def line_chunks(text: Column, min_lines: int = 2) -> Column:
+    """List every run of ``min_lines`` lines of a text, in order; a shorter text has none."""
+    if min_lines < 2:
+        raise ValueError("min_lines must be at least 2")
 
     def chunks(lines: Column) -> Column:
-        def between(at: Column) -> Column:
-            def chunk(stop: Column, number: Column) -> Column:
-                # Spark's ``slice`` would copy all lines of the text for every chunk.
-                own = F.transform(F.sequence(at[number], stop - 1), lambda line: lines[line])
-                return F.array_join(own, "\n")
-
-            return F.transform(F.slice(at, 2, F.size(at)), chunk)
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(let(hashes, rolled), edges), between)
+        starts = F.filter(_line_numbers(lines), lambda start: start + min_lines <= F.size(lines))
+        return F.transform(starts, lambda start: _chunk_at(lines, start, min_lines))
 
     return let(F.split(text, "\n"), chunks)
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """Keep each chunk of lines (see :func:`line_chunks`) only where it first occurs.
+def remove_repeated_chunks(docs: DataFrame, *, min_lines: int = 2) -> DataFrame:
+    """Cut out every run of ``min_lines`` or more lines that occurs earlier.
 
     Returns every row of ``docs`` with what remains as ``text``, and with ``n_removed_chunks`` and
-    ``n_removed_lines``, which replace columns of the same names. First means in the smallest
-    ``doc_id``, null last, and then earliest in the text. Hashes only find the candidates: a chunk
-    goes if its bytes equal those of the first occurrence.
-
-    Texts of fewer than ``min_lines`` lines and chunks of mere white space stay. A null text stays
-    null, and a text that loses everything becomes empty. Rows with the same ``doc_id`` and text are
-    one document and get the same result; different texts under one id are ordered by a hash. No rows
-    give no rows.
-
-    Chunks are counted before they are shuffled. The occurrences of a hot one are salted, and so are
-    the repeats of a hot row.
+    ``n_removed_lines``, which replace columns of the same names. Chunks overlap (see
+    :func:`line_chunks`), and a line in several removed ones counts once. Earlier means in a smaller
+    ``doc_id``, null last, or starting earlier in the same text, so the first occurrence of a line
+    always stays. Hashes only find the candidates: a chunk goes if its bytes equal those of the first
+    occurrence.
+
+    Texts of fewer than ``min_lines`` lines stay, and a chunk of mere white space is no repeat. A null
+    text stays null, and a text that loses everything becomes empty. Rows with the same ``doc_id`` and
+    text are one document and get the same result; different texts under one id are ordered by a hash.
+    No rows give no rows.
+
+    Chunks are counted before they are shuffled, which moves a line up to ``min_lines`` times. The
+    occurrences of a hot chunk are salted, and so are the repeats of a hot row.
     """
     source = Input(docs)
     doc_id, text = source["doc_id"], source["text"]
-    chunks = line_chunks(text, window, min_lines)
+    chunks = line_chunks(text, min_lines)
     rows = source.rows.withColumn("row_key", F.xxhash64(doc_id, text))
 
-    is_long_enough = F.substring_index("chunk", "\n", min_lines - 1) != F.col("chunk")
     place = F.struct(doc_id.isNull().alias("has_no_id"), doc_id, "row_key", "position")
     occurrences = (
         rows.select(doc_id, "row_key", F.posexplode(chunks).alias("position", "chunk"))
-        .where(is_long_enough & F.col("chunk").rlike(r"\S"))
+        .where(F.col("chunk").rlike(r"\S"))
         .select(F.xxhash64("chunk").alias("chunk_hash"), "chunk", place.alias("place"))
     )
     repeated = settle(
@@ -97,19 +65,28 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
         join_skewed(places.frame, repeated.frame, ["chunk_hash"])
         .where("place > first_place")
         .groupBy("place.row_key")
-        .agg(F.collect_set(_numbered(F.col("chunk"), F.col("place.position"))).alias("suspects"))
+        .agg(F.collect_set(_placed(F.col("chunk"), F.col("place.position"))).alias("suspects"))
     )
 
-    def cleaned(own: Column) -> Column:
-        def summary(kept: Column) -> Column:
-            unnumbered = F.transform(kept, lambda chunk: F.substr(chunk, F.instr(chunk, ":") + 1))
-            lost_lines = _line_count(F.array_except(own, kept))
-            return _outcome(F.array_join(unnumbered, "\n"), F.size(own) - F.size(kept), lost_lines)
+    def cleaned(lines: Column) -> Column:
+        def is_repeat(suspect: Column) -> Column:
+            return _chunk_at(lines, suspect["position"], min_lines) == suspect["chunk"]
+
+        def covered(repeat: Column) -> Column:
+            return F.sequence(repeat["position"], repeat["position"] + min_lines - 1)
 
-        return let(F.array_except(own, "suspects"), summary)
+        def without(repeats: Column) -> Column:
+            def summary(kept: Column) -> Column:
+                rest = F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
+                return _outcome(rest, F.size(repeats), F.size(lines) - F.size(kept))
+
+            lost = F.flatten(F.transform(repeats, covered))
+            return let(F.array_except(_line_numbers(lines), lost), summary)
+
+        return let(F.filter("suspects", is_repeat), without)
 
     untouched = F.when(F.isnull("suspects"), _outcome(text, F.lit(0), F.lit(0)))
-    outcome = untouched.otherwise(let(F.transform(chunks, _numbered), cleaned))
+    outcome = untouched.otherwise(let(F.split(text, "\n"), cleaned))
     key = ["row_key"]
     salting = Salting.detect(places.frame.select("place.row_key"), key, at_most=places.rows)
     if salting.hot:
@@ -119,13 +96,17 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     return source.restore(joined, "text", "n_removed_chunks", "n_removed_lines")
 
 
-def _numbered(chunk: Column, position: Column) -> Column:
-    """A chunk's position and bytes as one string, so that one comparison covers both."""
-    return F.concat(position.cast("string"), F.lit(":"), chunk)
+def _line_numbers(lines: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(lines) - 1)
+
+
+def _chunk_at(lines: Column, start: Column, length: int) -> Column:
+    # Spark's ``slice`` would copy all lines of the text for every chunk.
+    return F.concat_ws("\n", *(F.get(lines, start + step) for step in range(length)))
 
 
-def _line_count(chunks: Column) -> Column:
-    return F.aggregate(chunks, F.lit(0), lambda count, chunk: count + F.size(F.split(chunk, "\n")))
+def _placed(chunk: Column, position: Column) -> Column:
+    return F.struct(position.alias("position"), chunk.alias("chunk"))
 
 
 def _outcome(text: Column, chunks: Column, lines: Column) -> Column:
