@@ -57,6 +57,24 @@ def test_hosts_are_judged_by_the_company_they_keep(spark):
     assert blocked == {"bad.test", "worse.test", "feeder.test", "second.test"}
 
 
+def test_all_that_link_only_to_a_blocked_hub_are_blocked(spark):
+    feeders = {f"feeder{n}.test": ["hub.test"] for n in range(2000)}
+    guilty = {"hub.test": [], "www.bad.test": [], "sole.test": ["www.bad.test"], "far.test": ["feeder0.test"]}
+    innocent = {
+        "good.test": ["vouched.test"],
+        "vouched.test": ["hub.test"],
+        "portal.test": ["hub.test", "a.test", "b.test", "c.test"],
+        "www.sole.test": [],
+    }
+    links = feeders | guilty | innocent
+    rows = [(1, f"http://{host}/", "".join(f'<a href="//{to}">' for to in links[host])) for host in links]
+    rules = [("hub.test", "/", "block"), ("bad.test", "/", "block"), ("good.test", "/", "allow")]
+    judged = filter_urls(table(spark, SCHEMAS["pages"], rows), table(spark, RULES, rules)).collect()
+    assert {row.host for row in judged if row.verdict == "block"} == {*feeders, *guilty}
+    expected = {"feeder7.test": 0.85, "sole.test": 0.85, "far.test": 0.85**2, "portal.test": 0.85 / 4}
+    assert {row.host: row.exposure for row in judged if row.host in expected} == pytest.approx(expected)
+
+
 def test_edges_come_from_hyperlinks_and_subdomains(spark):
     html = """<A class=x HREF='HTTPS://B.test/p'><a href=//c.test><a href="/own"><img src="http://d.test">
         <a data-href="http://e.test"><a href="http://www.a.test/self"><a href="http://b.test?again">"""

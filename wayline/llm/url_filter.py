@@ -3,6 +3,9 @@
 Good hosts seldom link to bad ones. Trust therefore flows from allowed hosts along their links
 (Gyöngyi et al., "Combating web spam with TrustRank", 2004), and distrust from blocked hosts back to
 those that link to them (Krishnan and Raj, "Web spam detection with anti-trust rank", 2006).
+
+A blocked host's distrust is divided among all that link to it, so each of many gets next to none.
+Exposure is not divided that way: it depends only on where a host's own links lead.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from wayline.llm.frames import Input
 from wayline.operators.frames import union_all
 from wayline.operators.graph.adjacency import Adjacency
 from wayline.operators.joins import join_skewed
-from wayline.storage.scratch import materialize
+from wayline.storage.scratch import ScratchTable, materialize
 
 ALLOW, BLOCK = "allow", "block"
 STEPS_PER_JOB = 4
@@ -36,18 +39,18 @@ def filter_urls(
 ) -> DataFrame:
     """Judge the ``url`` of every page, following the links in ``html``.
 
-    Adds ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``, in place of columns
-    of the same names. The host is what follows the first ``://``, with A-Z in lower case. Host and
-    path are empty if the URL is null or has no ``://``.
+    Adds ``host``, ``path``, ``rule``, ``verdict``, ``trust``, ``distrust`` and ``exposure``, in place
+    of columns of the same names. The host is what follows the first ``://``, with A-Z in lower case.
+    Host and path are empty if the URL is null or has no ``://``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     URL's path starts with its own. The longest that fits decides, and ``block`` wins a tie. Rules
     without a host or a known verdict are ignored, and a null path fits every path.
 
-    A page that no rule fits is blocked if its host's distrust exceeds its trust by more than
-    ``max_distrust``. A host is a seed for either by the share of its pages that the rules allow or
-    block; see :func:`host_edges` and :func:`propagate`. Pages without a host are allowed, a null
-    ``html`` has no links, repeated rows each count, and no rows give no rows.
+    A page that no rule fits is blocked if its host's distrust or exposure exceeds its trust by more
+    than ``max_distrust``. A host is a seed by the share of its pages that the rules allow or block;
+    see :func:`host_edges`, :func:`propagate` and :func:`exposure`. Pages without a host are allowed,
+    a null ``html`` has no links, repeated rows each count, and no rows give no rows.
     """
     source = Input(pages)
     url = F.coalesce(source["url"], F.lit(""))
@@ -61,25 +64,29 @@ def filter_urls(
     ruled = ruled.withColumn("deciding", F.array_max(fitting)).drop("rules")
     blocks = F.col("deciding.blocks")
 
-    seeds = ruled.groupBy("host").agg(
+    ruled_shares = ruled.groupBy("host").agg(
         (F.count_if(~blocks) / F.count("*")).alias("trust"),
         (F.count_if(blocks) / F.count("*")).alias("distrust"),
     )
-    edges = host_edges(located.select("host", source["html"].alias("html")))
-    scores = materialize(propagate(edges, seeds, damping, tolerance)).frame
-    scored = join_skewed(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-
-    is_blocked = F.coalesce(blocks, F.col("distrust") - F.col("trust") > max_distrust)
+    seeds = materialize(ruled_shares).frame
+    linking = located.select("host", source["html"].alias("html"))
+    links = materialize(host_edges(linking, subdomains=False)).frame
+    edges = links.union(host_edges(hosts.withColumn("html", F.lit("")))).distinct()
+    ranks, exposed = propagate(edges, seeds, damping, tolerance), exposure(links, seeds, damping, tolerance)
+    scores = materialize(ranks.join(exposed, "host", "full")).frame
+    scored = join_skewed(ruled, scores, ["host"], "left").fillna(0.0, ["trust", "distrust", "exposure"])
+
+    is_blocked = F.coalesce(blocks, F.greatest("distrust", "exposure") - F.col("trust") > max_distrust)
     verdict = F.when(is_blocked, BLOCK).otherwise(ALLOW)
     judged = scored.withColumns({"rule": F.col("deciding.name"), "verdict": verdict})
-    return source.restore(judged, "host", "path", "rule", "verdict", "trust", "distrust")
+    return source.restore(judged, "host", "path", "rule", "verdict", "trust", "distrust", "exposure")
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
+def host_edges(pages: DataFrame, subdomains: bool = True) -> DataFrame:
     """Turn ``host`` and ``html`` into the distinct edges ``src``, ``dst`` between different hosts.
 
-    A host vouches for the hosts that its pages link to, and a domain below the top level for its
-    direct subdomains.
+    A host vouches for the hosts that its pages link to. With ``subdomains``, a domain below the top
+    level also vouches for its direct subdomains.
     """
 
     def edge(src: Column, dst: Column) -> Column:
@@ -89,7 +96,7 @@ def host_edges(pages: DataFrame) -> DataFrame:
     linked = F.array_distinct(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINKED_HOST)))
     links = F.transform(linked, lambda target: edge(host, lower_ascii(target)))
     from_domain = edge(F.regexp_extract(host, r"^[^.]*\.([^.]+\..*)", 1), host)
-    edges = pages.select(F.inline(F.array_append(links, from_domain)))
+    edges = pages.select(F.inline(F.array_append(links, from_domain) if subdomains else links))
     return edges.where("src != '' AND src != dst").distinct()
 
 
@@ -103,8 +110,7 @@ def propagate(
     that neither reaches are left out. The loop ends when a step adds no more than ``tolerance``
     anywhere; what is passed on shrinks by ``damping`` in each.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must be from 0 to below 1, and tolerance positive")
+    _require_convergence(damping, tolerance)
 
     def vertex(sign: str, host: str) -> Column:
         return F.concat(F.lit(sign), host)
@@ -118,13 +124,7 @@ def propagate(
 
     trusted = {"id": vertex("+", "host"), "score": F.col("trust").cast("double")}
     distrusted = {"id": vertex("-", "host"), "score": F.col("distrust").cast("double")}
-    start = seeds.select(fan_out(trusted, distrusted)).where("score > 0").withColumn("fresh", F.col("score"))
-    state = materialize(start, moved=F.max("fresh"))
-    with Adjacency(graph) as adjacency:
-        while (state.metrics["moved"] or 0) > tolerance:
-            earlier = state
-            state = materialize(_advance(earlier.read(adjacency.session), adjacency), moved=F.max("fresh"))
-            earlier.discard()
+    state = _spread(seeds.select(fan_out(trusted, distrusted)), graph, tolerance)
     for table in (both, shares, graph):
         table.discard()
 
@@ -135,6 +135,45 @@ def propagate(
     return by_host.agg(total("+").alias("trust"), total("-").alias("distrust"))
 
 
+def exposure(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Return each ``host``'s ``exposure``, the chance that a walk from it ends on a blocked page.
+
+    In ``seeds``, ``trust`` and ``distrust`` are the shares of a host's pages that are allowed and
+    blocked, and the walk ends on either kind. From any other page it follows, with the chance
+    ``damping``, one of the host's distinct ``links``. A host without rules that links only to blocked
+    hosts thus gets ``damping``, however many others link to them. Hosts without exposure are left
+    out, and the loop ends as that of :func:`propagate`.
+    """
+    _require_convergence(damping, tolerance)
+    degrees = links.groupBy(F.expr("src AS host")).count().join(seeds, "host")
+    share = damping * (1 - F.col("trust") - F.col("distrust")) / F.col("count")
+    shares = materialize(degrees.select(F.expr("host AS dst"), share.alias("share")).where("share > 0"))
+    graph = materialize(join_skewed(links.selectExpr("dst AS src", "src AS dst"), shares.frame, ["dst"]))
+
+    scores = seeds.selectExpr("host AS id", "double(distrust) AS score").where("score > 0")
+    if graph.rows:
+        scores = _spread(scores, graph, tolerance).read(links.sparkSession)
+    for table in (shares, graph):
+        table.discard()
+    return scores.selectExpr("id AS host", "score AS exposure")
+
+
+def _require_convergence(damping: float, tolerance: float) -> None:
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be from 0 to below 1, and tolerance positive")
+
+
+def _spread(seeds: DataFrame, graph: ScratchTable, tolerance: float) -> ScratchTable:
+    """Pass each seed's ``score`` along ``graph`` until a step adds no more than ``tolerance`` anywhere."""
+    state = materialize(seeds.where("score > 0").withColumn("fresh", F.col("score")), moved=F.max("fresh"))
+    with Adjacency(graph) as adjacency:
+        while (state.metrics["moved"] or 0) > tolerance:
+            earlier = state
+            state = materialize(_advance(earlier.read(adjacency.session), adjacency), moved=F.max("fresh"))
+            earlier.discard()
+    return state
+
+
 def _advance(state: DataFrame, adjacency: Adjacency) -> DataFrame:
     """Pass what is ``fresh`` a few steps on, adding it to the ``score`` of each vertex on the way."""
     waves = [state.where("fresh > 0").select("id", "fresh")]
