@@ -114,3 +114,25 @@ def final_plan(df: DataFrame) -> str:
     """Run ``df`` and return the physical plan that adaptive execution settled on."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(df: DataFrame) -> list[tuple[int, int]]:
+    """Run ``df`` and return the rows that each of its shuffles wrote, and the rows read from it."""
+    df.collect()
+    found, waiting = {}, [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            if node.id() in found:
+                continue
+            counters = (node.metrics().apply(name) for name in ("shuffleRecordsWritten", "recordsRead"))
+            found[node.id()] = tuple(counter.value() for counter in counters)
+        elif kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind == "InMemoryTableScanExec":
+            waiting.append(node.relation().cachedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return list(found.values())

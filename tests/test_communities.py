@@ -8,8 +8,9 @@ from itertools import combinations
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, shuffled_rows, tuples
 from tests.test_graph import hub_links, links_frame, stored_edges
+from wayline.operators.graph import communities
 from wayline.plans import social
 from wayline.queries.catalog import QUERIES
 
@@ -69,3 +70,18 @@ def test_neither_repeats_nor_direction_nor_split_hubs_change_the_result(spark, r
     request.getfixturevalue("beyond_broadcast")
     shuffled = links_frame(spark, [*((b, a) for a, b in links), *links[::3]]).repartition(5)
     assert_rows(social.social_communities(shuffled), rows)
+
+
+def test_a_pass_shuffles_each_offer_once(spark, beyond_broadcast, monkeypatch):
+    passes, choose = [], communities._choose
+
+    def count_and_choose(*arguments):
+        passes.append(sorted(written for written, _ in shuffled_rows(choose(*arguments))))
+        return choose(*arguments)
+
+    monkeypatch.setattr(communities, "_choose", count_and_choose)
+    cliques = [pair for first in range(0, 30, 10) for pair in combinations(range(first, first + 10), 2)]
+    found = social.social_communities(links_frame(spark, cliques))
+    assert_rows(found, [(user, user - user % 10, 10) for user in range(30)])
+    # Only the layout of the edges and the offers along them take more than a row per user.
+    assert [rows for rows in passes[0] if rows > 30] == [300, 300]

@@ -21,9 +21,11 @@ class Adjacency:
 
     Re-planning between stages would undo that layout. The loop therefore runs in ``session``,
     which has adaptive execution switched off, and must read its starting values there.
+
+    Each partition keeps its edges in the ``order`` of one column, if that is given.
     """
 
-    def __init__(self, edges: WrittenTable):
+    def __init__(self, edges: WrittenTable, order: str | None = None):
         partitions = partitions_for(edges.spark, edges.rows)
         self.session = child_session(
             edges.spark,
@@ -46,6 +48,8 @@ class Adjacency:
             rows = self._salting.spread(rows, F.hash("dst"))
             self._keys.append(SALT)
         self._edges = rows.repartition(partitions, *self._keys)
+        if order:
+            self._edges = self._edges.sortWithinPartitions(order)
 
     def __enter__(self) -> Adjacency:
         self._edges.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -54,9 +58,28 @@ class Adjacency:
     def __exit__(self, *error) -> None:
         self._edges.unpersist()
 
+    def degrees(self) -> DataFrame:
+        """Return the ``weight`` of all edges that leave each ``id`` as its ``degree``."""
+        return self._edges.groupBy(F.expr("src AS id")).agg(F.expr("sum(weight) AS degree"))
+
     def outgoing(self, values: DataFrame) -> DataFrame:
         """Return the edges that leave each ``id`` of ``values``, with its other columns."""
         values = values.withColumnRenamed("id", "src")
         if self._salting.hot:
             values = self._salting.replicate(values)
         return self._edges.join(values.hint("shuffle_hash"), self._keys)
+
+    def deliver(self, messages: DataFrame, values: DataFrame) -> list[DataFrame]:
+        """Give ``messages`` the ``values`` of the ``id`` they go to, in a graph with edges both ways.
+
+        The first frame is partitioned by ``id``, so grouping within a vertex needs no further
+        shuffle. Messages to hubs stay where they are, in a second frame, and can be combined before
+        they move. Only the hubs' values are broadcast, and hubs are fewer than partitions.
+        """
+        if not self._salting.hot:
+            return [messages.join(values.hint("shuffle_hash"), "id")]
+        is_hub = self._salting.is_hot("id")
+        return [
+            messages.where(~is_hub).join(values.hint("shuffle_hash"), "id"),
+            messages.where(is_hub).join(F.broadcast(values.where(is_hub)), "id"),
+        ]

@@ -10,10 +10,11 @@ communities by a hash and allows moves in one direction only, and the next pass
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from wayline.operators.frames import union_all
 from wayline.operators.graph.adjacency import Adjacency
 from wayline.operators.graph.components import connected_components
 from wayline.operators.graph.edges import both_ways_with_loops
@@ -40,15 +41,17 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         raise ValueError("min_gain must be positive")
 
     original = materialize(both_ways_with_loops(edges).withColumn("weight", F.expr("bigint(src != dst)")))
-    graph, levels, gain = original.frame, [], min_gain
+    graph, levels, gain = original, [], min_gain
     written = [original]
     while gain >= min_gain:
-        if levels:
-            written.append(materialize(_merged(graph, levels[-1])))
-            graph = written[-1].frame
-        division, gain = _divide(graph, min_gain)
-        written.append(division)
-        levels.append(division.read(edges.sparkSession).select("id", "community"))
+        # The offers of one vertex differ only in their address, and compress well side by side.
+        with Adjacency(graph, order="src") as adjacency:
+            division, gain = _divide(adjacency, min_gain)
+            written.append(division)
+            levels.append(division.read(edges.sparkSession).select("id", "community"))
+            if gain >= min_gain:
+                graph = materialize(_merged(adjacency, division))
+                written.append(graph)
 
     members = levels.pop()
     for level in reversed(levels):
@@ -64,50 +67,57 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     return found
 
 
-def _divide(graph: DataFrame, min_gain: float) -> tuple[ScratchTable, float]:
+def _divide(adjacency: Adjacency, min_gain: float) -> tuple[ScratchTable, float]:
     """Return the best ``community`` found for each ``id``, and what it gains over leaving all alone."""
-    alone = graph.groupBy(F.expr("src AS id")).agg(F.expr("sum(weight) AS degree"))
-    start = materialize(alone.selectExpr("*", "id AS community", "id AS next"), total=F.sum("degree"))
+    alone = adjacency.degrees().selectExpr("*", "id AS community", "id AS next")
+    start = materialize(alone, total=F.sum("degree"))
     total = start.metrics["total"]
     if not total:
         return start, 0.0
 
-    links = materialize(join_skewed(graph, start.frame.selectExpr("id AS dst", "degree"), ["dst"]))
-    figures = {"modularity": _exact_sum(f"surplus / {total}"), "hoped": _exact_sum(f"2 * lure / {total}")}
+    figures = (_exact_sum(f"surplus / {total}", "modularity"), _exact_sum(f"2 * lure / {total}", "hoped"))
     state, best, records = start, start, []
-    with Adjacency(links) as adjacency:
-        while len(records) < 3 or records[-1] - records[-3] >= min_gain:
-            earlier = {table.path: table for table in (state, best)}
-            state = materialize(_choose(state, adjacency, total, len(records)), **figures)
-            if not records or state.metrics["modularity"] > records[-1]:
-                best = state
-            records.append(best.metrics["modularity"])
-            for path in earlier.keys() - {best.path}:
-                earlier[path].discard()
-            if state.metrics["hoped"] < min_gain:
-                break
-    links.discard()
+    while len(records) < 3 or records[-1] - records[-3] >= min_gain:
+        earlier = {table.path: table for table in (state, best)}
+        measured = Observation()
+        choices = _choose(state, adjacency, total, len(records)).observe(measured, *figures)
+        state = materialize(choices.drop("surplus", "lure"))
+        if not records or measured.get["modularity"] > records[-1]:
+            best = state
+        records.append(max([*records, measured.get["modularity"]]))
+        for path in earlier.keys() - {best.path}:
+            earlier[path].discard()
+        if measured.get["hoped"] < min_gain:
+            break
     if state is not best:
         state.discard()
     return best, records[-1] - records[0]
 
 
-def _exact_sum(share: str) -> Column:
-    return F.expr(f"sum(bigint({share} * {UNITS})) / {UNITS}")
+def _exact_sum(share: str, name: str) -> Column:
+    return F.expr(f"sum(bigint({share} * {UNITS})) / {UNITS} AS {name}")
 
 
 def _choose(state: ScratchTable, adjacency: Adjacency, total: int, number: int) -> DataFrame:
     """Put each vertex in the ``community`` it chose last, and let it choose the ``next``.
 
     Its ``surplus`` is the weight that ties it to its community, less what chance would give it, and
-    its ``lure`` is how much more the best community offers. Ties are summed and choices compared
-    before each shuffle, so a hub is never gathered whole.
+    its ``lure`` is how much more the best community offers. An offer is shuffled once, to the
+    vertex that weighs it. A hub's ties are summed and its choices compared before each shuffle
+    instead, so it is never gathered whole.
     """
     members = state.read(adjacency.session).selectExpr("id", "next AS community", "degree")
     volumes = members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     offers = adjacency.outgoing(join_skewed(members.drop("degree"), volumes, ["community"]))
-    options = offers.groupBy(F.expr("dst AS id"), "degree", "community", "volume").agg(
-        F.expr("sum(weight) AS ties"), F.expr("max(if(src = dst, weight, NULL)) AS loop")
+    offers = offers.selectExpr("dst AS id", "community", "volume", "weight", "src = dst AS is_loop")
+    received = adjacency.deliver(offers, adjacency.degrees())
+    return union_all(_weigh(some, total, number) for some in received)
+
+
+def _weigh(offers: DataFrame, total: int, number: int) -> DataFrame:
+    """Reduce all offers to each ``id`` to its choice in the pass of that ``number``."""
+    options = offers.groupBy("id", "degree", "community", "volume").agg(
+        F.expr("sum(weight) AS ties"), F.expr("max(if(is_loop, weight, NULL)) AS loop")
     )
 
     is_own = "loop IS NOT NULL"
@@ -132,7 +142,16 @@ def _with_communities(graph: DataFrame, members: DataFrame) -> DataFrame:
     return graph
 
 
-def _merged(graph: DataFrame, members: DataFrame) -> DataFrame:
-    """Make each community one vertex, whose loop weighs as much as the edges inside it."""
-    between = _with_communities(graph, members).groupBy(F.expr("of_src AS src"), F.expr("of_dst AS dst"))
-    return between.agg(F.expr("sum(weight) AS weight"))
+def _merged(adjacency: Adjacency, division: ScratchTable) -> DataFrame:
+    """Make each community one vertex, whose loop weighs as much as the edges inside it.
+
+    An edge travels in one direction only, with the ``mutual`` weight of both, and is then mirrored.
+    """
+    members = division.read(adjacency.session).select("id", "community")
+    halves = adjacency.outgoing(members).where("src <= dst")
+    halves = halves.selectExpr("dst AS id", "community AS other", "if(src = dst, 1, 2) * weight AS mutual")
+    ends = (F.expr("least(community, other) AS low"), F.expr("greatest(community, other) AS high"))
+    between = union_all(adjacency.deliver(halves, members)).groupBy(*ends).agg(F.sum("mutual").alias("mutual"))
+    mirrored = between.selectExpr("*", "explode(array_distinct(array(low, high))) AS src")
+    weight = "mutual div if(low = high, 1, 2) AS weight"
+    return mirrored.selectExpr("src", "if(src = low, high, low) AS dst", weight)
