@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import sample_data, write_data_dir
+from tests.support import sample_data, shuffled_rows, write_data_dir
 from wayline.operators import joins
 from wayline.session import build_session, scoped_settings
+from wayline.storage import output
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +52,16 @@ def beyond_broadcast(spark, monkeypatch):
     monkeypatch.setattr("wayline.session.MIN_ROWS_PER_TASK", 50)
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def shuffles_by_table(monkeypatch):
+    """Collect, for each table that is written, the rows that its shuffles wrote and read."""
+    found, write = [], output._write
+
+    def count_and_write(df, *arguments):
+        found.append(shuffled_rows(df))
+        return write(df, *arguments)
+
+    monkeypatch.setattr(output, "_write", count_and_write)
+    return found

@@ -12,7 +12,7 @@ from wayline.operators.errors import NotConvergedError
 from wayline.operators.graph import paths
 from wayline.operators.graph.adjacency import Adjacency
 from wayline.operators.graph.edges import vertices
-from wayline.operators.graph.pagerank import pagerank
+from wayline.operators.graph.pagerank import STEPS, pagerank
 from wayline.plans import social
 from wayline.queries import duckdb_sql
 from wayline.queries.catalog import QUERIES
@@ -102,6 +102,14 @@ def test_ranks_do_not_depend_on_where_they_start(spark):
     assert dict(tuples(ranks.select("id", "pagerank"))) == pytest.approx(expected, rel=RANK_ERROR)
 
 
+def test_ranking_reads_each_message_once_and_leaves_nothing_cached(spark, shuffles_by_table):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    ranks = dict(tuples(social.user_pagerank(links_frame(spark, STAR))))
+    assert ranks == pytest.approx(brute_force.pagerank(brute_force.edge_weights(STAR)), rel=RANK_ERROR)
+    assert sum(read == written for written, read in shuffles_by_table[-1]) >= STEPS
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_unfinished_ranks_are_an_error(spark):
     chain = links_frame(spark, [(n, n + 1) for n in range(40)])
     with pytest.raises(NotConvergedError):

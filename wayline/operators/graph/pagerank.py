@@ -11,6 +11,7 @@ PageRank computations", 2008), which about halves the passes over the edges.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement
@@ -58,11 +59,12 @@ def pagerank(
     if start is not None:
         vertices = materialize(vertices.frame.select("id").join(start, "id", "left"))
     first_score = "1D" if start is None else "coalesce(score, 1D)"
-    with Adjacency(links) as adjacency:
+    # The messages to one vertex then follow each other, so summing them does not jump about in memory.
+    with Adjacency(links, order="dst") as adjacency:
         state = vertices.read(adjacency.session).selectExpr("id", f"{first_score} AS score")
         for _ in range(0, max_steps, STEPS):
-            with saved.draft() as path:
-                scores = _take_steps(adjacency, state, reset)
+            with saved.draft() as path, ExitStack() as caches:
+                scores = _take_steps(adjacency, state, reset, caches)
                 steps = create_table(scores, path, products=_products())
             saved.drop_superseded()
             estimate = _best_estimate(steps)
@@ -86,29 +88,31 @@ def top_pagerank(ranks: DataFrame) -> DataFrame:
 def _with_shares(edges: DataFrame, weight: Column) -> tuple[ScratchTable, ScratchTable]:
     """Return the vertices, and the edges with the ``share`` of its score that a vertex sends along each.
 
-    A loop of share 0 at every vertex keeps those without incoming edges in each step's result.
+    A vertex without incoming edges gets a loop of share 0, which keeps it in each step's result.
     """
     moves = materialize(edges.select("src", "dst", weight.cast("double").alias("weight")))
-    leaving = {"id": F.col("src"), "weight": F.col("weight")}
-    ends = fan_out(leaving, {"id": F.col("dst"), "weight": F.lit(0.0)})
-    vertices = materialize(moves.frame.select(ends).groupBy("id").agg(F.sum("weight").alias("outflow")))
-    shared = join_skewed(moves.frame, vertices.frame.withColumnRenamed("id", "src"), ["src"])
-    loops = vertices.frame.selectExpr("id AS src", "id AS dst", "0D AS share")
+    leaving = {"id": F.col("src"), "weight": F.col("weight"), "receives": F.lit(False)}
+    ends = fan_out(leaving, {"id": F.col("dst"), "weight": F.lit(0.0), "receives": F.col("src").isNotNull()})
+    totals = (F.sum("weight").alias("outflow"), F.bool_or("receives").alias("receives"))
+    vertices = materialize(moves.frame.select(ends).groupBy("id").agg(*totals))
+    shared = join_skewed(moves.frame, vertices.frame.selectExpr("id AS src", "outflow"), ["src"])
+    loops = vertices.frame.where("NOT receives").selectExpr("id AS src", "id AS dst", "0D AS share")
     links = materialize(shared.selectExpr("src", "dst", "weight / outflow AS share").union(loops))
     moves.discard()
     return vertices, links
 
 
-def _take_steps(adjacency: Adjacency, state: DataFrame, reset: float) -> DataFrame:
+def _take_steps(adjacency: Adjacency, state: DataFrame, reset: float, caches: ExitStack) -> DataFrame:
     """Return the ``score`` of ``state`` as ``s0``, and those after each further step as ``s1``, ``s2``, ...
 
-    A step shuffles one number per message. The steps' results are all partitioned alike, and Spark
-    reuses each one's shuffle when it sets them side by side.
+    A step shuffles one number per message. The steps' results are all partitioned alike, and stay
+    cached until ``caches`` closes, so setting them side by side reads no message a second time.
     """
     score = F.expr(f"{reset}D + {1 - reset}D * sum(score * share) AS score")
     states = [state.repartition("id")]
     for _ in range(STEPS):
-        states.append(adjacency.outgoing(states[-1]).groupBy(F.expr("dst AS id")).agg(score))
+        states.append(adjacency.outgoing(states[-1]).groupBy(F.expr("dst AS id")).agg(score).persist())
+        caches.callback(states[-1].unpersist)
     numbered = (scores.selectExpr("id", "score", f"{step} AS step") for step, scores in enumerate(states))
     columns = (F.expr(f"max(if(step = {step}, score, NULL)) AS s{step}") for step in range(STEPS + 1))
     return reduce(lambda some, more: some.union(more), numbered).groupBy("id").agg(*columns)
