@@ -1,4 +1,4 @@
-"""Journeys over the timetable, against a search for every start date on its own."""
+"""Journeys and connections over the timetable, against plain searches and joins."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, run_duckdb, write_data_dir
 from wayline.plans.timetable import earliest_arrivals
+from wayline.queries import duckdb_sql
+from wayline.queries.catalog import QUERIES
 from wayline.sources import schemas
+from wayline.storage.scratch import materialize
 
 
 def random_flights(count: int, airports: int) -> list[dict]:
@@ -54,3 +57,25 @@ def test_earliest_arrivals_and_their_fewest_legs_are_exact(spark, count, airport
     flights = random_flights(count, airports)
     unusable = [{**flights[0], "day_of_month": 32}, {**flights[1], "crs_dep_time": 1260}, {}]
     assert_rows(earliest_arrivals(frame(spark, schemas.FLIGHTS, flights + unusable)), plain_search(flights))
+
+
+def test_connections_are_exact_and_shuffle_few_rows_per_flight(spark, tmp_path, shuffles_by_table):
+    rng = random.Random(7)
+    flights = [
+        {
+            **flight,
+            "unique_carrier": rng.choice(["AA", "BB"]),
+            "flight_num": 1,
+            "crs_dep_time": rng.randrange(24) * 100 + rng.randrange(60),
+            "dep_delay": rng.randint(-20, 90),
+            "arr_delay": rng.randint(-20, 200),
+        }
+        for flight in random_flights(4000, 2)
+    ]
+    flights += [{**flight, "flight_num": rng.choice([1, 2])} for flight in flights[:400]]
+    data_dir = write_data_dir(tmp_path, {"flights": flights})
+    found = materialize(QUERIES["missed_connections"](spark, data_dir)).frame
+    columns, rows = run_duckdb(duckdb_sql("missed_connections"), data_dir)
+    assert found.columns == columns
+    assert_rows(found, rows)
+    assert sum(written for table in shuffles_by_table for written, _ in table) < 4 * len(flights)

@@ -9,59 +9,74 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.rows import fan_out
 from wayline.session import partitions_for
-from wayline.storage.scratch import materialize
 
+# Wider buckets cut fewer ranges in two, and narrower ones spread a hot key better.
+RANGES_PER_BUCKET = 3
+# Python holds one batch at a time, and many of them fill the partitions evenly.
+BATCHES_PER_PARTITION = 16
 
-def count_followers(first: DataFrame, second: DataFrame, by: Sequence[str], low: int, high: int) -> DataFrame:
+
+def count_followers(
+    first: DataFrame, second: DataFrame, by: Sequence[str], low: int, high: int, unlike: str | None = None
+) -> DataFrame:
     """Count, per ``by``, the ``pairs`` in which a row of ``second`` follows one of ``first``.
 
     Both tables have the integers ``time`` and ``value``. Following means being ``low`` to ``high``
-    later, and ``lower`` counts the pairs in which the follower has the smaller value. Null keys
-    equal each other, and keys without a pair get no row.
+    later, and ``lower`` counts the pairs in which the follower has the smaller value. Rows that
+    agree in the column ``unlike`` make no pair. Nulls equal each other, and keys without a pair get
+    no row. The rows are counted first, so both sides should be tables rather than long plans.
 
-    Time is cut into buckets as wide as that range, which spreads a hot key. Each range is then the
-    end of one bucket and the start of the next, and is answered from sorted running totals over
+    Time is cut into buckets a few ranges wide, which spreads a hot key. A row is shuffled once, to
+    each bucket that it touches, and a range is answered there from sorted running totals over
     stretches of 1, 2, 4, ... times. The work follows the rows, however many pairs they make.
     """
     width = high - low + 1
-    levels, keys = width.bit_length(), list(by)
+    span, keys, tags = RANGES_PER_BUCKET * width, list(by), [unlike] if unlike else []
 
-    def placed(rows: DataFrame, shift: int) -> DataFrame:
-        time = F.col("time") + shift
-        return rows.withColumns({"bucket": F.floor(time / width), "offset": F.pmod(time, F.lit(width))})
+    def placed(rows: DataFrame, shift: int, length: int, follows: bool) -> DataFrame:
+        start = F.col("time") + shift
+        touched = F.sequence(F.floor(start / span), F.floor((start + length - 1) / span))
+        offset = (start - F.col("bucket") * span).alias("offset")
+        copies = rows.withColumns({"follows": F.lit(follows), "bucket": F.explode(touched)})
+        return copies.select(*keys, *tags, "bucket", offset, "value", "follows")
 
     def count_in_buckets(rows: pd.DataFrame) -> pd.DataFrame:
-        bucket = rows.groupby([*keys, "bucket"], dropna=False, sort=False).ngroup().to_numpy()
-        values, rank = np.unique(rows["value"], return_inverse=True)
-        place, weight = bucket << levels | rows["offset"].to_numpy(), rows["weight"].to_numpy()
-        follows, found = rows["follows"].to_numpy(), np.zeros((2, len(rows)), np.int64)
-        for level in range(levels):
-            entries = (place[follows] >> level) * len(values) + rank[follows]
-            order = np.argsort(entries)
-            entries, totals = entries[order], np.append(0, weight[follows][order].cumsum())
-            asks = np.flatnonzero(~follows & (place >> level & 1 == 1))
-            stretch = ((place[asks] >> level) - 1) * len(values)
-            reached = totals[np.searchsorted(entries, [stretch, stretch + len(values), stretch + rank[asks]])]
-            found[:, asks] += (reached[1:] - reached[0]) * weight[asks]
+        found = _followers_among_equals(rows, [*keys, "bucket"], width, span)
+        if unlike:
+            found -= _followers_among_equals(rows, [*keys, "bucket", unlike], width, span)
         counted = rows[keys].assign(pairs=found[0], lower=found[1])
         return counted.groupby(keys, dropna=False, sort=False, as_index=False).sum()
 
-    # A row of ``first`` asks for the followers before an offset, and adds or subtracts the answer.
-    bucket, offset = F.col("bucket"), F.col("offset")
-    questions = fan_out(
-        {"bucket": bucket, "offset": F.lit(width), "weight": F.lit(1)},
-        {"bucket": bucket, "offset": offset, "weight": F.lit(-1)},
-        {"bucket": bucket + 1, "offset": offset, "weight": F.lit(1)},
-    )
-    asking = placed(first, low).select(*by, "value", questions, F.lit(False).alias("follows"))
-    following = placed(second, 0).select(*by, "value", "bucket", "offset", F.lit(1), F.lit(True))
-    both = asking.union(following).groupBy(*by, "bucket", "offset", "value", "follows")
-    table = materialize(both.agg(F.sum("weight").alias("weight")))
-
-    group = F.pmod(F.xxhash64(*by, "bucket"), F.lit(4 * partitions_for(table.spark, table.rows)))
-    schema = table.frame.selectExpr(*by, "weight AS pairs", "weight AS lower").schema
-    counts = table.frame.groupBy(group).applyInPandas(lambda rows: count_in_buckets(rows), schema)
+    partitions = partitions_for(first.sparkSession, first.count() + second.count())
+    batch = F.pmod(F.xxhash64(*keys, "bucket"), F.lit(BATCHES_PER_PARTITION * partitions))
+    both = placed(first, low, width, False).union(placed(second, 0, 1, True)).withColumn("batch", batch)
+    folded = both.repartition(partitions, "batch").groupBy(*both.columns).agg(F.count("*").alias("weight"))
+
+    schema = folded.selectExpr(*keys, "weight AS pairs", "weight AS lower").schema
+    counts = folded.groupBy("batch").applyInPandas(lambda rows: count_in_buckets(rows), schema)
     totals = (F.sum(name).alias(name) for name in ("pairs", "lower"))
-    return counts.groupBy(*by).agg(*totals).where("pairs > 0")
+    return counts.groupBy(*keys).agg(*totals).where("pairs > 0")
+
+
+def _followers_among_equals(rows: pd.DataFrame, equal: list[str], width: int, span: int) -> np.ndarray:
+    """Give each row's pairs, and its pairs with a lower value, among the rows that agree in ``equal``.
+
+    They are the followers before the end of the row's range, less those before its start.
+    """
+    levels = span.bit_length()
+    base = rows.groupby(equal, dropna=False, sort=False).ngroup().to_numpy() << levels
+    values, rank = np.unique(rows["value"], return_inverse=True)
+    offset, weight, follows = (rows[name].to_numpy() for name in ("offset", "weight", "follows"))
+    start, end = base + offset.clip(min=0), base + (offset + width).clip(max=span)
+    found = np.zeros((2, len(rows)), np.int64)
+    for level in range(levels):
+        entries = (start[follows] >> level) * len(values) + rank[follows]
+        order = np.argsort(entries)
+        entries, totals = entries[order], np.append(0, weight[follows][order].cumsum())
+        for place, sign in ((end, 1), (start, -1)):
+            asks = np.flatnonzero(~follows & (place >> level & 1 == 1))
+            stretch = ((place[asks] >> level) - 1) * len(values)
+            reached = totals[np.searchsorted(entries, [stretch, stretch + len(values), stretch + rank[asks]])]
+            found[:, asks] += sign * (reached[1:] - reached[0]) * weight[asks]
+    return found

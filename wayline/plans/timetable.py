@@ -79,24 +79,19 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     distinct = materialize(reports.groupBy(*_FLIGHT, "departure").agg(*largest)).frame
 
     def at(airport: str, other: str, time: str, lateness: str) -> DataFrame:
-        """Each flight counts once among all flights, under a null ``other``, and once with its far end."""
-        ends = (f"{airport} AS airport", f"explode(array(NULL, {other})) AS other")
+        ends = (f"{airport} AS airport", f"{other} AS other")
         times = (f"{time} AS time", f"{time} + {lateness} AS value")
         return distinct.selectExpr("unique_carrier", *ends, *times)
 
     counts = count_followers(
         at("dest", "origin", "departure + crs_elapsed_time", f"arr_delay + {RUNNING_MINUTES}"),
         at("origin", "dest", "departure", "dep_delay"),
-        ["airport", "unique_carrier", "other"],
+        ["airport", "unique_carrier"],
         SHORTEST_CHANGE_MINUTES,
         LONGEST_CHANGE_MINUTES,
+        unlike="other",
     )
-    sign = F.when(F.isnull("other"), 1).otherwise(-1)
-    return (
-        counts.groupBy("airport", "unique_carrier")
-        .agg(F.sum(sign * F.col("pairs")).alias("connections"), F.sum(sign * F.col("lower")).alias("missed"))
-        .where("connections > 0")
-    )
+    return counts.withColumnsRenamed({"pairs": "connections", "lower": "missed"})
 
 
 def earliest_arrivals(flights: DataFrame, origin: str = "LAS") -> DataFrame:
