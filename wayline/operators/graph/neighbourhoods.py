friend_suggestions: size tasks by the paths they count

Symptom: Suggestions spilled to disk on large graphs, because each task held more candidate pairs the larger the graph was.
Evidence: On 1 million links, 12 tasks expanded the friendships into 12.1 million pairs and held up to 285 MB each; 11.0 million candidates were then written, read back and sorted.
Fix: Deal the pairs out by user, to as many tasks as their number needs, then count them and keep the best ten in the same task. Pairs carry their shared hubs along, and oversized users and circles are split.
Effect: at 1 GB of input CPU 884 -> 615 s, shuffle 2.66 -> 1.75 GB, spill 0.80 -> 0.00 GB, read 1.63 -> 0.68 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 839 -> 203 MB; at 6 GB of input CPU 3843 -> 2454 s, shuffle 19.19 -> 11.29 GB, spill 6.95 -> 0.00 GB, read 10.03 -> 4.09 GB, longest task 150 -> 10 s, peak JVM execution memory of a task 1644 -> 403 MB; with hot keys, at 1 GB of input CPU 384 -> 353 s, shuffle 1.08 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.48 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 570 -> 212 MB.

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.rows import fan_out, sum_or_zero
 from wayline.operators.cumulative import number_rows
 from wayline.operators.frames import union_all
-from wayline.operators.joins import join_skewed
+from wayline.operators.joins import SALT, Salting, join_skewed
 from wayline.operators.ranking import top_per_group
+from wayline.session import partitions_for
+from wayline.storage.output import WrittenTable
 from wayline.storage.scratch import materialize
 
+# A task holds each of its pairs up to three times: in both steps of the count, and in the sort.
+PAIRS_PER_TASK = 400_000
+
 
 def _pairs(edges: DataFrame) -> DataFrame:
     """Fold edges into unordered pairs ``low``, ``high``, which are ``mutual`` if linked both ways."""
@@ -60,6 +65,9 @@ def suggest_friends(edges: DataFrame, k: int) -> DataFrame:
     Paths through ordinary friends are listed. Those through hubs are not: the vertices that have
     the same hubs as friends share one ranking of those hubs' friends, of which each reads only as
     many as its own links could rule out, and ``k`` more.
+
+    Paths far outnumber friendships, so tasks are sized by the paths. Those of one vertex are
+    counted and cut to the best ``k`` in one task, or in several if they would overfill it.
     """
     friendships = materialize(_both_ways(_pairs(edges).where("mutual")).toDF("friend", "id"))
     friends = friendships.frame
@@ -67,35 +75,61 @@ def suggest_friends(edges: DataFrame, k: int) -> DataFrame:
     hubs = materialize(friends.groupBy("friend").count().where(is_hub).select("friend")).frame
     of_hubs = materialize(join_skewed(friends, hubs, ["friend"], "left_semi")).frame
     own_hubs = F.sort_array(F.collect_list("friend")).alias("hubs")
-    hub_sets = materialize(of_hubs.groupBy("id").agg(own_hubs)).frame
+    hub_sets = materialize(of_hubs.groupBy("id").agg(own_hubs))
 
-    circles = join_skewed(friends, hubs, ["friend"], "left_anti").groupBy("friend")
-    paths = (
-        circles.agg(F.collect_list("id").alias("circle"))
-        .withColumn("id", F.explode("circle"))
-        .select("id", F.explode("circle").alias("other"), F.lit(1).alias("common"))
-    )
+    ordinary = join_skewed(friends, hubs, ["friend"], "left_anti")
+    members = join_skewed(ordinary, hub_sets.frame, ["id"], "left")
+    size = F.count("*").over(Window.partitionBy("friend"))
+    circles = materialize(members.withColumn("size", size), paths=sum_or_zero("size"))
     ruled_out = edges.selectExpr("src AS id", "dst AS other", "true AS is_linked")
-    candidates = materialize(
-        union_all([paths, _best_through_hubs(of_hubs, hub_sets, edges, k), ruled_out])
-        .where("id != other")
-        .groupBy("id", "other")
-        .agg(sum_or_zero("common").alias("common"), F.count("is_linked").alias("links"))
+    pairs = union_all([_paths(circles), _best_through_hubs(of_hubs, hub_sets.frame, edges, k), ruled_out])
+
+    # A link rules out one pair, and may draw one more from the ranking of the hubs.
+    most_pairs = circles.metrics["paths"] + 2 * edges.count() + (k + 1) * hub_sets.rows
+    partitions = max(partitions_for(edges.sparkSession, most_pairs), math.ceil(most_pairs / PAIRS_PER_TASK))
+    path_starts = circles.frame.selectExpr("id", "explode(sequence(1, size))")
+    salting = Salting.detect(union_all([path_starts, ruled_out]), ["id"], partitions, at_most=most_pairs)
+    return _best_candidates(pairs.where("id != other"), k, partitions, salting)
+
+
+def _paths(circles: WrittenTable) -> DataFrame:
+    """Pair each ``id`` with every ``other`` in the circle of a ``friend``, and count their ``shared_hubs``.
+
+    A circle whose ``size`` makes too many pairs for one task is paired in several parts.
+    """
+    partitions, keys = partitions_for(circles.spark, circles.metrics["paths"]), ["friend", "part"]
+    parts = F.ceil(F.col("size") * F.col("size") / PAIRS_PER_TASK)
+    starts = circles.frame.withColumn("part", F.pmod(F.hash("id"), parts))
+    ends = circles.frame.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    ends = ends.selectExpr(*keys, "id AS other", "hubs AS other_hubs")
+    paired = starts.repartition(partitions, *keys).join(ends.repartition(partitions, *keys), keys)
+    shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "other_hubs")))
+    return paired.select("id", "other", F.lit(1).alias("common"), shared_hubs.alias("shared_hubs"))
+
+
+def _best_candidates(pairs: DataFrame, k: int, partitions: int, salting: Salting) -> DataFrame:
+    """Total the ``pairs`` that are not linked and rank them for each ``id``, after one shuffle."""
+    keys, best_first = ["id"], [F.desc("common"), "other"]
+    if salting.hot:
+        pairs = salting.spread(pairs, F.hash("other"))
+        keys.append(SALT)
+    common = sum_or_zero("common") + F.max("shared_hubs")
+    candidates = (
+        pairs.repartition(partitions, *keys)
+        .groupBy(*keys, "other")
+        .agg(common.alias("common"), F.count("is_linked").alias("links"))
         .where("links = 0")
-    ).frame
-    for end in ("other", "id"):
-        candidates = join_skewed(candidates, hub_sets.toDF(end, f"{end}_hubs"), [end], "left")
-    shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("id_hubs", "other_hubs")))
-    scored = candidates.select("id", "other", (F.col("common") + shared_hubs).alias("common"))
-    return top_per_group(scored, ["id"], [F.desc("common"), "other"], k, "rank")
+    )
+    best = top_per_group(candidates.drop("links"), keys, best_first, k, "rank")
+    return top_per_group(best.drop(SALT), ["id"], best_first, k, "rank") if salting.hot else best
 
 
 def _best_through_hubs(of_hubs: DataFrame, hub_sets: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    """Return for each ``id`` enough of the ``other`` vertices that share most hubs with it."""
+    """Return for each ``id`` enough of the ``other`` vertices with which it has most ``shared_hubs``."""
     members = hub_sets.select("hubs").distinct().withColumn("friend", F.explode("hubs"))
     shared = join_skewed(of_hubs.toDF("friend", "other"), materialize(members).frame, ["friend"])
     in_order = shared.groupBy("hubs", "other").count().orderBy("hubs", F.desc("count"), "other")
-    ranking = number_rows(in_order.drop("count"), "place")
+    ranking = number_rows(in_order.withColumnRenamed("count", "shared_hubs"), "place")
     ends = F.min("place").alias("first"), F.max("place").alias("last")
     spans = materialize(ranking.groupBy("hubs").agg(*ends))
 
@@ -103,4 +137,4 @@ def _best_through_hubs(of_hubs: DataFrame, hub_sets: DataFrame, edges: DataFrame
     needed = F.sequence("first", F.least("last", F.col("first") + F.col("count") + k))
     readers = join_skewed(hub_sets, spans.frame, ["hubs"]).join(links, "id")
     places = materialize(readers.select("id", F.explode(needed).alias("place"))).frame
-    return join_skewed(places, ranking.select("place", "other"), ["place"]).drop("place")
+    return join_skewed(places, ranking.drop("hubs"), ["place"]).drop("place")
