@@ -118,6 +118,11 @@ def final_plan(df: DataFrame) -> str:
 
 def shuffled_rows(df: DataFrame) -> list[tuple[int, int]]:
     """Run ``df`` and return the rows that each of its shuffles wrote, and the rows read from it."""
+    return shuffle_metrics(df, "shuffleRecordsWritten", "recordsRead")
+
+
+def shuffle_metrics(df: DataFrame, *names: str) -> list[tuple[int, ...]]:
+    """Run ``df`` and return the named metrics of each of its shuffles."""
     df.collect()
     found, waiting = {}, [df._jdf.queryExecution().executedPlan()]
     while waiting:
@@ -126,7 +131,7 @@ def shuffled_rows(df: DataFrame) -> list[tuple[int, int]]:
         if kind == "ShuffleExchangeExec":
             if node.id() in found:
                 continue
-            counters = (node.metrics().apply(name) for name in ("shuffleRecordsWritten", "recordsRead"))
+            counters = (node.metrics().apply(name) for name in names)
             found[node.id()] = tuple(counter.value() for counter in counters)
         elif kind == "AdaptiveSparkPlanExec":
             waiting.append(node.executedPlan())

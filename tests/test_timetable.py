@@ -8,11 +8,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, frame, run_duckdb, write_data_dir
+from tests.support import assert_rows, frame, run_duckdb, shuffle_metrics, write_data_dir
 from wayline.plans.timetable import earliest_arrivals
 from wayline.queries import duckdb_sql
 from wayline.queries.catalog import QUERIES
 from wayline.sources import schemas
+from wayline.storage import output
 from wayline.storage.scratch import materialize
 
 
@@ -79,3 +80,62 @@ def test_connections_are_exact_and_shuffle_few_rows_per_flight(spark, tmp_path,
     assert found.columns == columns
     assert_rows(found, rows)
     assert sum(written for table in shuffles_by_table for written, _ in table) < 4 * len(flights)
+
+
+def report(day: int, time: int, route: str = "AB", **others) -> dict:
+    return {
+        "flight_year": 2024,
+        "flight_month": 1,
+        "day_of_month": day,
+        "crs_dep_time": time,
+        "unique_carrier": "AA",
+        "flight_num": 1,
+        "origin": route[0],
+        "dest": route[1],
+        "crs_elapsed_time": 60,
+        "dep_delay": 0,
+        "arr_delay": 0,
+        "cancelled": 0,
+        **others,
+    }
+
+
+def hourly_flights() -> list[dict]:
+    return [report(day, 100 * n, route) for day in range(1, 21) for n in range(24) for route in ("AB", "BC")]
+
+
+def assert_matches_sql(spark, folder, name: str, flights: list[dict]) -> list[tuple]:
+    data_dir = write_data_dir(folder, {"flights": flights})
+    found = materialize(QUERIES[name](spark, data_dir)).frame
+    columns, rows = run_duckdb(duckdb_sql(name), data_dir)
+    assert found.columns == columns
+    assert_rows(found, rows)
+    return rows
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """Collect the rows and the uncompressed bytes of every shuffle behind a written table."""
+    found, write = [], output._write
+
+    def measure_and_write(df, *arguments):
+        found.extend(shuffle_metrics(df, "shuffleRecordsWritten", "dataSize"))
+        return write(df, *arguments)
+
+    monkeypatch.setattr(output, "_write", measure_and_write)
+    return found
+
+
+def test_connections_tell_both_midnights_apart_and_fold_revised_reports(spark, tmp_path):
+    midnights = [report(1, 2400), report(1, 2400), report(2, 0)]
+    revised = [report(2, 10, crs_elapsed_time=1, arr_delay=2**31 - 1), report(2, 10)]
+    onward = [report(2, 200, "BC"), report(2, 200, "BC", dep_delay=-(2**31)), report(2, 200, "BA")]
+    incomplete = [{**report(2, 5), name: None} for name in report(2, 5) if name != "cancelled"]
+    flights = [*midnights, *revised, *onward, *incomplete, report(32, 5), report(2, 60), {}]
+    assert assert_matches_sql(spark, tmp_path, "missed_connections", flights) == [("B", "AA", 3, 1)]
+
+
+def test_connections_shuffle_narrow_rows(spark, tmp_path, shuffles):
+    flights = hourly_flights()
+    assert_matches_sql(spark, tmp_path, "missed_connections", flights)
+    assert sum(size for _, size in shuffles) < 320 * len(flights)

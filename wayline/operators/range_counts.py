@@ -30,16 +30,19 @@ def count_followers(
     Time is cut into buckets a few ranges wide, which spreads a hot key. A row is shuffled once, to
     each bucket that it touches, and a range is answered there from sorted running totals over
     stretches of 1, 2, 4, ... times. The work follows the rows, however many pairs they make.
+
+    The shuffle carries one time per row, and the value as its excess over that time, which
+    compresses well where both are times. Batch, bucket and offset are worked out behind it.
     """
     width = high - low + 1
     span, keys, tags = RANGES_PER_BUCKET * width, list(by), [unlike] if unlike else []
 
     def placed(rows: DataFrame, shift: int, length: int, follows: bool) -> DataFrame:
-        start = F.col("time") + shift
-        touched = F.sequence(F.floor(start / span), F.floor((start + length - 1) / span))
-        offset = (start - F.col("bucket") * span).alias("offset")
-        copies = rows.withColumns({"follows": F.lit(follows), "bucket": F.explode(touched)})
-        return copies.select(*keys, *tags, "bucket", offset, "value", "follows")
+        start = F.col("time").cast("bigint") + shift
+        steps = F.sequence(F.lit(0), F.floor((start + length - 1) / span) - F.floor(start / span))
+        excess = (F.col("value") - start).alias("excess")
+        copies = rows.withColumns({"follows": F.lit(follows), "step": F.explode(steps)})
+        return copies.select(*keys, *tags, "follows", "step", start.alias("start"), excess)
 
     def count_in_buckets(rows: pd.DataFrame) -> pd.DataFrame:
         found = _followers_among_equals(rows, [*keys, "bucket"], width, span)
@@ -49,12 +52,16 @@ def count_followers(
         return counted.groupby(keys, dropna=False, sort=False, as_index=False).sum()
 
     partitions = partitions_for(first.sparkSession, first.count() + second.count())
-    batch = F.pmod(F.xxhash64(*keys, "bucket"), F.lit(BATCHES_PER_PARTITION * partitions))
-    both = placed(first, low, width, False).union(placed(second, 0, 1, True)).withColumn("batch", batch)
-    folded = both.repartition(partitions, "batch").groupBy(*both.columns).agg(F.count("*").alias("weight"))
+    bucket = F.floor(F.col("start") / span) + F.col("step")
+    batch = F.pmod(F.xxhash64(*keys, bucket), F.lit(BATCHES_PER_PARTITION * partitions))
+    both = placed(first, low, width, False).union(placed(second, 0, 1, True))
+    dealt = both.repartition(partitions, batch).withColumn("batch", batch)
+    folded = dealt.groupBy(*dealt.columns).agg(F.count("*").alias("weight"))
+    derived = {"bucket": bucket, "offset": F.col("start") - bucket * span, "value": F.expr("start + excess")}
+    bucketed = folded.withColumns(derived).drop("start", "step", "excess")
 
     schema = folded.selectExpr(*keys, "weight AS pairs", "weight AS lower").schema
-    counts = folded.groupBy("batch").applyInPandas(lambda rows: count_in_buckets(rows), schema)
+    counts = bucketed.groupBy("batch").applyInPandas(lambda rows: count_in_buckets(rows), schema)
     totals = (F.sum(name).alias(name) for name in ("pairs", "lower"))
     return counts.groupBy(*keys).agg(*totals).where("pairs > 0")
 

@@ -24,6 +24,9 @@ RUNNING_MINUTES = 30
 _ROUTE = ("origin", "dest")
 # The reports that agree in these are of one flight.
 _FLIGHT = ("date", "crs_dep_time", "unique_carrier", "flight_num", *_ROUTE)
+# The same in fewer bytes: a departure fixes date and time, once 2400 is told from the next day's 0000.
+_SHORT_FLIGHT = (*_ROUTE, "unique_carrier", "ends_day", "departure", "flight_num")
+_ENDS_DAY = "crs_dep_time = 2400"
 
 
 def scheduled(flights: DataFrame, *required: str) -> DataFrame:
@@ -76,7 +79,8 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     figures = ("dep_delay", "arr_delay", "crs_elapsed_time")
     reports = scheduled(flights.where("crs_elapsed_time > 0"), "unique_carrier", "flight_num", *figures)
     largest = (F.max(name).alias(name) for name in figures)
-    distinct = materialize(reports.groupBy(*_FLIGHT, "departure").agg(*largest)).frame
+    by_flight = reports.withColumn("ends_day", F.expr(_ENDS_DAY)).groupBy(*_SHORT_FLIGHT)
+    distinct = materialize(by_flight.agg(*largest).drop("ends_day", "flight_num")).frame
 
     def at(airport: str, other: str, time: str, lateness: str) -> DataFrame:
         ends = (f"{airport} AS airport", f"{other} AS other")
