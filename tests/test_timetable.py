@@ -1,4 +1,4 @@
-"""Journeys and connections over the timetable, against plain searches and joins."""
+"""Journeys, connections and rebookings over the timetable, against plain searches and joins."""
 
 from __future__ import annotations
 
@@ -139,3 +139,45 @@ def test_connections_shuffle_narrow_rows(spark, tmp_path, shuffles):
     flights = hourly_flights()
     assert_matches_sql(spark, tmp_path, "missed_connections", flights)
     assert sum(size for _, size in shuffles) < 320 * len(flights)
+
+
+def test_rebooking_shuffles_most_reports_once(spark, tmp_path, shuffles):
+    flights = [{**flight, "cancelled": int(n % 45 == 0)} for n, flight in enumerate(hourly_flights())]
+    assert_matches_sql(spark, tmp_path, "cancelled_flight_rebooking", flights)
+    assert sum(rows for rows, _ in shuffles) < 1.3 * len(flights)
+
+
+def test_rebooking_folds_the_copies_of_a_hot_report_early(spark, tmp_path, shuffles, beyond_broadcast):
+    flights = [report(1, 900, cancelled=1), *[report(1, 1000)] * 2000, report(1, 900, "BC", cancelled=1)]
+    assert_matches_sql(spark, tmp_path, "cancelled_flight_rebooking", flights)
+    assert max(rows for rows, _ in shuffles) < 20
+
+
+def test_rebooking_is_exact_over_every_midnight(spark, tmp_path):
+    flights = []
+    for day in range(1, 31):
+        for route, cancelled in (("AB", 0), ("BC", 1)):
+            flights.append(report(day, 2400, route, cancelled=cancelled))
+            flights.append(report(day + 1, 0, route, cancelled=1 - cancelled))
+            flights += [report(day + 1, time, route) for time in (5, 6)]
+    rows = assert_matches_sql(spark, tmp_path, "cancelled_flight_rebooking", flights)
+    assert [row[-1] for row in rows] == [5] * 60
+
+
+@pytest.mark.parametrize("crowd", [0, 1500])
+def test_rebooking_is_exact_among_ties_revisions_and_odd_rows(spark, tmp_path, beyond_broadcast, crowd):
+    rng = random.Random(3)
+    crowded = {"origin": "LAS", "dest": "A0", "flight_year": 2024, "flight_month": 2}
+    flights = [
+        {
+            **flight,
+            "flight_month": rng.choice([1, 2, 3, 9]),
+            "unique_carrier": rng.choice(["AA", "aa", "B", "", None]),
+            "flight_num": rng.choice([1, 2, 10, None]),
+            **(crowded if n < crowd else {}),
+        }
+        for n, flight in enumerate(random_flights(5000, 2))
+    ]
+    flights += [{**flight, "cancelled": rng.choice([0, 0, 2])} for flight in flights[::4]]
+    flights += [report(32, 900, cancelled=1), report(1, 960, cancelled=1), report(1, 900, cancelled=-1), {}]
+    assert_matches_sql(spark, tmp_path, "cancelled_flight_rebooking", flights)

cancelled_flight_rebooking: drop unneeded flights early

Symptom: Finding replacements shuffled three and a half times the size of the flight table.
Evidence: All 2 million flights (38 MB) went through three shuffles of 54, 42 and 33 MB, to serve 41,000 cancelled ones.
Fix: Shuffle narrow reports once, by route and 30-day period, and pass on only the cancelled flights and those that could replace one. A period too large for a task is still spread by flight.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 446 -> 316 s, shuffle 1.37 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1792 -> 853 s, shuffle 7.95 -> 1.96 GB, spill 1.29 -> 0.00 GB, read 3.17 -> 1.36 GB, longest task 51 -> 21 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 444 -> 322 s, shuffle 1.37 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.dates import is_bad_clock, is_real_date
+from wayline.operators.frames import union_all
 from wayline.operators.graph import journeys
-from wayline.operators.joins import join_skewed
+from wayline.operators.joins import Salting, join_skewed
 from wayline.operators.range_counts import count_followers
 from wayline.plans.flights import FLIGHT_DATE, is_cancelled
 from wayline.storage.scratch import materialize
@@ -20,6 +21,8 @@ DAY_MINUTES = 1440
 # The timetable offers a connection for a gap in this range, and passengers need this long to make it.
 SHORTEST_CHANGE_MINUTES, LONGEST_CHANGE_MINUTES = 45, 180
 RUNNING_MINUTES = 30
+# Shorter periods spread a busy route better, and longer ones keep fewer flights for being their first.
+PERIOD_MINUTES = 30 * DAY_MINUTES
 
 _ROUTE = ("origin", "dest")
 # The reports that agree in these are of one flight.
@@ -48,10 +51,10 @@ def cancelled_flight_rebooking(flights: DataFrame) -> DataFrame:
 
     A flight is cancelled if any of its reports says so. Among equally early replacements the
     smallest ``next_carrier`` and ``next_flight_num`` win; without one, all three are null. The
-    window sees one row per route and minute, however many flights leave then.
+    window over a whole route sees at most one row per minute, however many flights leave then.
     """
-    reports = scheduled(flights, "unique_carrier", "flight_num", "cancelled").groupBy(*_FLIGHT, "departure")
-    distinct = materialize(reports.agg(F.bool_or(is_cancelled()).alias("is_cancelled"))).frame
+    reports = scheduled(flights, "unique_carrier", "flight_num", "cancelled")
+    distinct = materialize(_cancelled_and_following(reports)).frame
 
     ran = F.when(~F.col("is_cancelled"), F.struct("departure", "unique_carrier", "flight_num"))
     backwards = Window.partitionBy(*_ROUTE).orderBy(F.desc("departure"))
@@ -70,6 +73,36 @@ def cancelled_flight_rebooking(flights: DataFrame) -> DataFrame:
     )
 
 
+def _cancelled_and_following(reports: DataFrame) -> DataFrame:
+    """Fold reports into flights, and keep those that are cancelled or may replace one that is.
+
+    In the order of a route's reports, a replacement comes right after one whose minute has a
+    cancellation. Each period of a route is searched on its own, so its first flight stays too.
+    A period that would overfill a task is not searched: it is spread by flight and kept whole.
+    """
+    group, order = [*_ROUTE, "period"], ["departure", "unique_carrier", "flight_num", "ends_day"]
+    period = F.floor(F.col("departure") / PERIOD_MINUTES).alias("period")
+    # The result shows date and time only of cancelled flights, so other reports travel without them.
+    cancellation = F.when(is_cancelled(), F.struct("date", "crs_dep_time", "departure")).alias("cancellation")
+    reports = reports.withColumn("ends_day", F.expr(_ENDS_DAY)).select(cancellation, period, *_SHORT_FLIGHT)
+    is_crowded = Salting.detect(reports, group).is_hot(*group)
+
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_cancelled = F.last("cancellation", ignorenulls=True).over(so_far)
+    searched = (
+        reports.where(~is_crowded)
+        .withColumns({"previous": F.lag("departure").over(in_order), "last_cancelled": last_cancelled})
+        .where("previous IS NULL OR last_cancelled.departure >= previous")
+    )
+    folded = union_all(
+        part.groupBy(*group, *order).agg(F.max("cancellation").alias("cancellation"))
+        for part in (searched, reports.where(is_crowded))
+    )
+    shown = ("cancellation.date", "cancellation.crs_dep_time", "cancellation IS NOT NULL AS is_cancelled")
+    return folded.selectExpr(*_ROUTE, "departure", "unique_carrier", "flight_num", *shown)
+
+
 def missed_connections(flights: DataFrame) -> DataFrame:
     """Count per ``airport`` and airline the ``connections`` on offer, and those ``missed`` by delay.
 
